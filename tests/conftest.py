@@ -36,3 +36,10 @@ def sf_tiny(data_root):
 @pytest.fixture(scope="session")
 def odd_dir(data_root):
     return os.path.join(data_root, "odd")
+
+os.environ["TZ"] = "UTC"
+try:
+    import time as _time
+    _time.tzset()
+except AttributeError:
+    pass
