@@ -237,3 +237,34 @@ SELECT f.source_file, coalesce(agg.months, 0) AS months, s.summary_km, agg.sum_k
        coalesce(abs(s.summary_km - agg.sum_km) <= 0.01, false) AS matches
 FROM f LEFT JOIN agg USING (source_file) LEFT JOIN s USING (source_file)
 """
+
+
+# ---------------------------------------------------------------- layouts
+
+# Export columns in file order, and their types once read.
+EXPORT_COLUMNS = ["source_file", "line_no", "time_period", "activities", "total_distance",
+                  "average_distance", "max_distance", "total_activity_time", "activity_calories",
+                  "total_ascent", "average_speed", "average_pace", "average_heart_rate",
+                  "average_run_cadence"]
+
+# CSV options that keep text exactly: no trimming, quoted fields may span
+# lines, and NULL is spelled \N so that it differs from an empty string.
+CSV_TEXT_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false",
+                    "ignoreTrailingWhiteSpace": "false", "multiLine": "true", "escape": '"',
+                    "nullValue": "\\N"}
+
+
+def stack_layouts(spark: SparkSession, folders) -> DataFrame:
+    """Stack export CSV files that use different header layouts.
+
+    Each folder holds files of one layout and is read with its own header;
+    the layouts are aligned by column name, so a column absent from a layout
+    is NULL there instead of shifting its neighbours.  Columns come back in
+    the export's order with line_no as a number.
+    """
+    parts = [spark.read.options(**CSV_TEXT_OPTIONS).csv(f) for f in folders]
+    stacked = union_by_name(parts)
+    cols = [F.col(c).cast("bigint").alias(c) if c == "line_no" else
+            (F.col(c) if c in stacked.columns else F.lit(None).cast("string").alias(c))
+            for c in EXPORT_COLUMNS]
+    return stacked.select(cols)
