@@ -4,17 +4,20 @@ values per key, as in run-length coding.
 Keys can be very unequal in size (one device may hold a third of all
 readings), so no step puts a whole key on one task:
 
-1. Readings are deduplicated on (key, order) and cut into buckets of at most
-   ``span`` consecutive order values; windows run per (key, bucket), so each
-   window partition holds at most ``span`` rows.
-2. A per-bucket summary (first value, last value, changes inside the bucket)
-   is small: one row per bucket.  A window over it per key links each bucket
-   to the previous non-empty one and turns change counts into run-number
-   offsets.
-3. Rows get their run number from the offset plus the running change count
-   inside their bucket; runs are then aggregated per (key, run number), with
-   map-side partial aggregation, so even one enormous run is reduced before
-   the shuffle.
+1. Rows are cut into buckets of at most ``span`` consecutive order values and
+   one window pass per (key, bucket) flags value changes and drops resent
+   copies of a reading (equal key and order value).  The rows then collapse
+   into bucket-local segments, each a maximal stretch inside one bucket.
+   Every window partition holds at most ``span`` readings.
+2. The segments (far fewer than rows) are checkpointed to the shared
+   checkpoint folder, so the rows are scanned, shuffled and sorted once.
+3. A one-row-per-bucket summary links each bucket to the previous non-empty
+   one: if the bucket's first segment continues the previous bucket's last
+   run, they share a run number.  Running sums over that summary give each
+   bucket's run-number offset.
+4. Segments get their run numbers and merge into runs per (key, run number)
+   with map-side partial aggregation, so even one enormous run is reduced
+   before the shuffle.
 
 Values compare exactly and NULL equals NULL, so NULLs form runs of their own;
 a value that returns starts a new run.
@@ -25,53 +28,67 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.session import ensure_checkpoint_dir
+
 DEFAULT_SPAN = 1 << 16
 
 
-def number_runs(df: DataFrame, keys, order: str, value: str, span: int = DEFAULT_SPAN) -> DataFrame:
-    """Readings (one per key and order value) with ``run_no``, the 1-based
-    run number within the key."""
+def run_segments(df: DataFrame, keys, order: str, value: str, span: int = DEFAULT_SPAN,
+                 track=()) -> DataFrame:
+    """Bucket-local segments: keys, ``_bucket``, ``_seg`` (0-based within the
+    bucket), the value, first and last order value, readings, and for every
+    ``track`` column its first and last non-NULL value in order."""
     keys = list(keys)
     bucket = F.floor(F.col(order) / F.lit(span)).cast("bigint")
-    readings = (df.withColumn("_bucket", bucket)
-                .repartition(*keys, "_bucket")
-                .dropDuplicates(keys + [order]))
     in_bucket = Window.partitionBy(*keys, "_bucket").orderBy(order)
     running = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    prev = F.lag(value).over(in_bucket)
-    position = F.row_number().over(in_bucket)
-    flagged = (readings
-               .withColumn("_pos", position)
-               .withColumn("_change", F.when((F.col("_pos") > 1) & ~prev.eqNullSafe(F.col(value)), 1)
+    prev_order = F.lag(order).over(in_bucket)
+    prev_value = F.lag(value).over(in_bucket)
+    flagged = (df.withColumn("_bucket", bucket)
+               .repartition(*keys, "_bucket")
+               .withColumn("_copy", F.coalesce(prev_order == F.col(order), F.lit(False)))
+               .withColumn("_change", F.when(prev_order.isNotNull() & ~prev_value.eqNullSafe(F.col(value)), 1)
                            .otherwise(0)))
-    flagged = flagged.withColumn("_inner", F.sum("_change").over(running))
-
-    summary = flagged.groupBy(*keys, "_bucket").agg(
-        F.min_by(value, order).alias("_first"),
-        F.max_by(value, order).alias("_last"),
-        F.sum("_change").alias("_changes"))
-    by_bucket = Window.partitionBy(*keys).orderBy("_bucket")
-    earlier = by_bucket.rowsBetween(Window.unboundedPreceding, -1)
-    starts = F.when(F.lag("_bucket").over(by_bucket).isNull(), 1).when(
-        ~F.lag("_last").over(by_bucket).eqNullSafe(F.col("_first")), 1).otherwise(0)
-    summary = (summary.withColumn("_starts", starts)
-               .withColumn("_flags", F.col("_starts") + F.col("_changes")))
-    summary = summary.withColumn("_offset", F.coalesce(F.sum("_flags").over(earlier), F.lit(0)))
-
-    joined = flagged.join(summary.select(*keys, "_bucket", "_starts", "_offset"), keys + ["_bucket"])
-    run_no = (F.col("_offset") + F.col("_starts") + F.col("_inner")).cast("bigint")
-    return joined.withColumn("run_no", run_no).drop("_bucket", "_pos", "_change", "_inner", "_starts", "_offset")
+    flagged = flagged.withColumn("_seg", F.sum("_change").over(running)).where(~F.col("_copy"))
+    aggs = [F.first(value).alias(value), F.min(order).alias("_start"), F.max(order).alias("_end"),
+            F.count(F.lit(1)).alias("_length")]
+    for c in track:
+        seen = F.when(F.col(c).isNotNull(), F.col(order))
+        aggs += [F.min_by(c, seen).alias(f"_first_{c}"), F.max_by(c, seen).alias(f"_last_{c}"),
+                 F.min(seen).alias(f"_first_at_{c}"), F.max(seen).alias(f"_last_at_{c}")]
+    return flagged.groupBy(*keys, "_bucket", "_seg").agg(*aggs)
 
 
 def collapse_runs(df: DataFrame, keys, order: str, value: str, span: int = DEFAULT_SPAN,
-                  extra: dict[str, Column] | None = None) -> DataFrame:
-    """One row per run: keys, run_no, value, start and end order value,
-    length, and any ``extra`` aggregates over the run's readings."""
+                  track=()) -> DataFrame:
+    """One row per run: keys, run_no (1-based in order), the value, start and
+    end order value (``start_<order>``, ``end_<order>``), ``length``, and for
+    every ``track`` column ``first_<c>`` and ``last_<c>``, its first and last
+    non-NULL value within the run."""
     keys = list(keys)
-    numbered = number_runs(df, keys, order, value, span)
-    aggs = [F.first(value).alias(value), F.min(order).alias("start_" + order),
-            F.max(order).alias("end_" + order), F.count(F.lit(1)).alias("length")]
-    aggs += [c.alias(name) for name, c in (extra or {}).items()]
+    segments = run_segments(df, keys, order, value, span, track)
+    segments = segments.checkpoint(eager=True) if ensure_checkpoint_dir(df.sparkSession) else segments
+
+    summary = segments.groupBy(*keys, "_bucket").agg(
+        F.count(F.lit(1)).alias("_nseg"),
+        F.min_by(value, "_seg").alias("_head"),
+        F.max_by(value, "_seg").alias("_tail"))
+    by_bucket = Window.partitionBy(*keys).orderBy("_bucket")
+    earlier = by_bucket.rowsBetween(Window.unboundedPreceding, -1)
+    continues = F.when(F.lag("_bucket").over(by_bucket).isNotNull()
+                       & F.lag("_tail").over(by_bucket).eqNullSafe(F.col("_head")), 1).otherwise(0)
+    summary = summary.withColumn("_continues", continues)
+    summary = summary.withColumn(
+        "_offset", F.coalesce(F.sum(F.col("_nseg") - F.col("_continues")).over(earlier), F.lit(0)))
+
+    numbered = segments.join(summary.select(*keys, "_bucket", "_continues", "_offset"), keys + ["_bucket"])
+    run_no = (F.col("_offset") + F.col("_seg") + 1 - F.col("_continues")).cast("bigint")
+    numbered = numbered.withColumn("run_no", run_no)
+    aggs = [F.first(value).alias(value), F.min("_start").alias("start_" + order),
+            F.max("_end").alias("end_" + order), F.sum("_length").alias("length")]
+    for c in track:
+        aggs += [F.min_by(f"_first_{c}", f"_first_at_{c}").alias(f"first_{c}"),
+                 F.max_by(f"_last_{c}", f"_last_at_{c}").alias(f"last_{c}")]
     return numbered.groupBy(*keys, "run_no").agg(*aggs)
 
 

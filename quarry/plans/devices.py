@@ -20,11 +20,7 @@ RUN_COLUMNS = ["device_id", "run_no", "state", "start_seq", "end_seq", "length"]
 
 def device_runs(readings: DataFrame, with_times: bool = False) -> DataFrame:
     """Maximal runs of equal states per device in seq order."""
-    extra = None
-    if with_times:
-        seen = F.when(F.col("read_at").isNotNull(), F.col("seq"))
-        extra = {"first_read_at": F.min_by("read_at", seen), "last_read_at": F.max_by("read_at", seen)}
-    runs = collapse_runs(readings, ["device_id"], "seq", "state", extra=extra)
+    runs = collapse_runs(readings, ["device_id"], "seq", "state", track=["read_at"] if with_times else ())
     return runs.select(*RUN_COLUMNS, *(["first_read_at", "last_read_at"] if with_times else []))
 
 
