@@ -161,22 +161,21 @@ def category_rows(df: DataFrame) -> DataFrame:
 
 
 def train_category_model(rows: DataFrame, seed: int = 7, test_fraction: float = 0.2):
-    """Fit a text classifier (tokens, hashed term frequencies, IDF, multinomial
-    logistic regression) on a seeded random split; returns (model, train, test).
-    Every stage is a distributed Spark ML transformer or estimator."""
+    """Fit a text classifier on a seeded random split; returns (model, train,
+    test).  Tokens are hashed into term counts and a multinomial naive Bayes
+    model is fitted in one distributed aggregation pass, so training cost
+    grows linearly with the rows and needs no iterations."""
     from pyspark.ml import Pipeline
-    from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import IDF, HashingTF, IndexToString, RegexTokenizer, StringIndexer
+    from pyspark.ml.classification import NaiveBayes
+    from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StringIndexer
 
     train, test = rows.randomSplit([1.0 - test_fraction, test_fraction], seed=seed)
     indexer = StringIndexer(inputCol="category", outputCol="label", handleInvalid="keep").fit(train)
     pipeline = Pipeline(stages=[
         indexer,
         RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"\W+", minTokenLength=2),
-        HashingTF(inputCol="tokens", outputCol="tf", numFeatures=1 << 16),
-        IDF(inputCol="tf", outputCol="features", minDocFreq=2),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01,
-                           family="multinomial"),
+        HashingTF(inputCol="tokens", outputCol="features", numFeatures=1 << 18),
+        NaiveBayes(featuresCol="features", labelCol="label", modelType="multinomial", smoothing=1.0),
         IndexToString(inputCol="prediction", outputCol="predicted_category", labels=indexer.labels)])
     return pipeline.fit(train), train, test
 
