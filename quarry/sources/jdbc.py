@@ -1,0 +1,5 @@
+"""Reading from relational databases over JDBC."""
+
+from quarry.sinks.jdbc import read_query
+
+__all__ = ["read_query"]
