@@ -41,3 +41,20 @@ def batch_label(c: Column | str) -> Column:
 def as_text(c: Column | str) -> Column:
     """A timestamp as yyyy-MM-dd HH:mm:ss text."""
     return F.date_format(col_of(c), LOAD_TIME_FORMAT)
+
+
+def utc_instant(wall_clock: Column | str) -> Column:
+    """A UTC wall-clock time (TIMESTAMP_NTZ, or text) as an instant, whatever
+    the session time zone."""
+    ntz = col_of(wall_clock).cast("timestamp_ntz")
+    return F.convert_timezone(F.lit("UTC"), F.current_timezone(), ntz).cast("timestamp")
+
+
+def utc_wall_clock(instant: Column | str) -> Column:
+    """An instant as its UTC wall-clock time (TIMESTAMP_NTZ)."""
+    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), col_of(instant).cast("timestamp_ntz"))
+
+
+def seconds_between(start: Column | str, end: Column | str) -> Column:
+    """``end - start`` in seconds with fractions, for wall-clock timestamps."""
+    return F.timestamp_diff("MICROSECOND", col_of(start), col_of(end)) / F.lit(1e6)

@@ -17,7 +17,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from quarry.functions.masking import mask_columns
 from quarry.functions.stamps import (as_text, batch_label as label_of, latest_stamp,
-                                     parse_crm_stamp, version_time)
+                                     parse_crm_stamp, utc_instant, utc_wall_clock, version_time)
 from quarry.functions.text import split_list
 from quarry.operators.versions import latest_per_key
 from quarry.session import read_table, scratch_path
@@ -153,7 +153,12 @@ def changed_since(df: DataFrame, mark, created: str = "CreatedDate",
                   modified: str = "LastModifiedDate") -> DataFrame:
     """Rows modified or created strictly after ``mark``; a row at the mark, or
     with neither stamp, is not kept."""
-    mark_col = F.lit(mark).cast("timestamp") if not hasattr(mark, "_jc") else mark
+    if hasattr(mark, "_jc"):
+        mark_col = mark
+    elif isinstance(mark, str):
+        mark_col = utc_instant(F.lit(mark))
+    else:
+        mark_col = F.lit(mark).cast("timestamp")
     return df.where((parse_crm_stamp(modified) > mark_col) | (parse_crm_stamp(created) > mark_col))
 
 
@@ -494,7 +499,7 @@ def monthly_changes(records: DataFrame) -> DataFrame:
     busy owner is spread over many tasks."""
     changed = records.withColumn("change_at", version_time("LastModifiedDate", "CreatedDate"))
     return (changed.where(F.col("change_at").isNotNull())
-            .groupBy("OwnerId", F.trunc(F.to_date("change_at"), "month").alias("month"))
+            .groupBy("OwnerId", F.trunc(F.to_date(utc_wall_clock("change_at")), "month").alias("month"))
             .agg(F.count_distinct("Id").alias("changed_records"), F.count(F.lit(1)).alias("changes")))
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions.stamps import seconds_between
 from quarry.operators.runs import collapse_runs, run_signature, top_per_group
 from quarry.session import read_table
 
@@ -60,11 +61,10 @@ FROM ({SQL_RUNS}) GROUP BY device_id
 def run_durations(runs: DataFrame) -> DataFrame:
     """Per device and state: runs, readings and seconds spent within runs
     (last minus first known reading time of each run)."""
-    micros = F.unix_micros(F.col("last_read_at").cast("timestamp")) - \
-        F.unix_micros(F.col("first_read_at").cast("timestamp"))
+    seconds = seconds_between("first_read_at", "last_read_at")
     return (runs.groupBy("device_id", "state")
             .agg(F.count(F.lit(1)).alias("runs"), F.sum("length").cast("bigint").alias("readings"),
-                 F.coalesce(F.sum(micros / F.lit(1e6)), F.lit(0.0)).alias("run_seconds")))
+                 F.coalesce(F.sum(seconds), F.lit(0.0)).alias("run_seconds")))
 
 
 def state_run_durations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions.stamps import seconds_between, utc_instant, utc_wall_clock
 from quarry.session import scratch_path
 from quarry.streaming.common import latest_updates, run_updates, stream_paths, table_stream
 
@@ -16,7 +17,7 @@ LATE_AFTER_SECONDS = 3600
 def state_counts(readings: DataFrame, watermark: str = WATERMARK) -> DataFrame:
     """Distinct readings per (device, state).  Resent copies are dropped
     within the watermark on arrival time."""
-    unique = (readings.withColumn("_arrived", F.col("ingested_at").cast("timestamp"))
+    unique = (readings.withColumn("_arrived", utc_instant("ingested_at"))
               .withWatermark("_arrived", watermark)
               .dropDuplicatesWithinWatermark(["device_id", "seq"]))
     return unique.groupBy("device_id", "state").agg(F.count(F.lit(1)).alias("readings"))
@@ -41,8 +42,7 @@ SELECT device_id, state, count(DISTINCT seq) AS readings FROM device_states GROU
 
 
 def delay_seconds() -> F.Column:
-    micros = F.unix_micros(F.col("ingested_at").cast("timestamp")) - F.unix_micros(F.col("read_at").cast("timestamp"))
-    return micros / F.lit(1e6)
+    return seconds_between("read_at", "ingested_at")
 
 
 def late_readings(readings: DataFrame, watermark: str = WATERMARK) -> DataFrame:
@@ -50,13 +50,13 @@ def late_readings(readings: DataFrame, watermark: str = WATERMARK) -> DataFrame:
     after they were taken, and the largest delay.  The watermark on reading
     time bounds both the duplicate state and the daily windows."""
     timed = (readings.where(F.col("read_at").isNotNull())
-             .withColumn("_event", F.col("read_at").cast("timestamp"))
+             .withColumn("_event", utc_instant("read_at"))
              .withWatermark("_event", watermark))
     unique = timed.dropDuplicates(["device_id", "seq", "_event"])
     late = unique.withColumn("delay", delay_seconds()).where(F.col("delay") > LATE_AFTER_SECONDS)
     agg = (late.groupBy("device_id", F.window("_event", "1 day").alias("d"))
            .agg(F.count(F.lit(1)).alias("late_readings"), F.max("delay").alias("max_delay_seconds")))
-    return agg.select("device_id", F.to_date(F.col("d.start")).alias("read_date"), "late_readings",
+    return agg.select("device_id", F.to_date(utc_wall_clock(F.col("d.start"))).alias("read_date"), "late_readings",
                       "max_delay_seconds")
 
 

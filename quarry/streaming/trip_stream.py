@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.numbers import plain_number
+from quarry.functions.stamps import utc_instant, utc_wall_clock
 from quarry.plans.trips import PICKUP, vendor_of
 from quarry.session import scratch_path
 from quarry.streaming.common import latest_updates, run_updates, stream_paths, table_stream
@@ -19,17 +20,17 @@ COLUMNS = ["window_start", "window_end", "vendor", "trips", "fare_total"]
 def window_counts(trips: DataFrame, window: str = WINDOW, watermark: str = WATERMARK) -> DataFrame:
     """Trips and exact fare total per (tumbling pickup window, vendor), with a
     watermark on pickup time so closed windows leave the state store.  Pickup
-    wall-clock times are UTC; the session time zone must be UTC."""
+    times are UTC wall clock; windows align to UTC whatever the session zone."""
     zero = F.lit(0).cast("decimal(18,2)")
     timed = (trips.where(F.col(PICKUP).isNotNull())
-             .withColumn("_event", F.col(PICKUP).cast("timestamp"))
+             .withColumn("_event", utc_instant(PICKUP))
              .withWatermark("_event", watermark))
     agg = (timed.groupBy(F.window("_event", window).alias("w"), vendor_of().alias("vendor"))
            .agg(F.count(F.lit(1)).alias("trips"),
                 F.coalesce(F.sum(plain_number("fare_amount", "decimal(18,2)")), zero)
                 .cast("decimal(18,2)").alias("fare_total")))
-    return agg.select(F.col("w.start").cast("timestamp_ntz").alias("window_start"),
-                      F.col("w.end").cast("timestamp_ntz").alias("window_end"),
+    return agg.select(utc_wall_clock(F.col("w.start")).alias("window_start"),
+                      utc_wall_clock(F.col("w.end")).alias("window_end"),
                       "vendor", "trips", "fare_total")
 
 
