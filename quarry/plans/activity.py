@@ -268,3 +268,29 @@ def stack_layouts(spark: SparkSession, folders) -> DataFrame:
             (F.col(c) if c in stacked.columns else F.lit(None).cast("string").alias(c))
             for c in EXPORT_COLUMNS]
     return stacked.select(cols)
+
+
+def month_changes(months: DataFrame) -> DataFrame:
+    """Per file and month: distance and its change from the file's previous
+    month line (NULL for the first).  The window is per export file, which
+    holds one line per month, so its partitions stay small."""
+    from pyspark.sql import Window
+    per_month = months.groupBy("source_file", "month").agg(F.sum("total_km").cast("decimal(18,2)").alias("total_km"))
+    w = Window.partitionBy("source_file").orderBy("month")
+    prev = F.lag("total_km").over(w)
+    return per_month.select("source_file", "month", "total_km", prev.alias("previous_km"),
+                            (F.col("total_km") - prev).cast("decimal(18,2)").alias("change_km"))
+
+
+def monthly_distance_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-over-month change in distance for every athlete's export."""
+    return month_changes(activity_typed_months(spark, data_dir))
+
+
+MONTHLY_DISTANCE_CHANGE_SQL = f"""
+WITH m AS (SELECT source_file, month, CAST(sum(total_km) AS DECIMAL(18,2)) AS total_km
+           FROM ({ACTIVITY_TYPED_MONTHS_SQL}) GROUP BY ALL)
+SELECT source_file, month, total_km, lag(total_km) OVER w AS previous_km,
+       CAST(total_km - lag(total_km) OVER w AS DECIMAL(18,2)) AS change_km
+FROM m WINDOW w AS (PARTITION BY source_file ORDER BY month)
+"""

@@ -117,3 +117,28 @@ APPROX_TOP_DEVICES_SQL = """
 SELECT device_id, count(*) AS approx_readings FROM device_states
 GROUP BY device_id ORDER BY approx_readings DESC, device_id LIMIT 10
 """
+
+
+def transitions(runs: DataFrame) -> DataFrame:
+    """Counts of state changes: for every pair of consecutive runs of a
+    device, the state left and the state entered.  Consecutive runs are
+    paired by an equi-join on (device_id, run_no), so a busy device is spread
+    over many tasks."""
+    left = runs.select("device_id", "run_no", F.col("state").alias("from_state"))
+    right = runs.select("device_id", (F.col("run_no") - 1).alias("run_no"), F.col("state").alias("to_state"))
+    pairs = left.join(right, ["device_id", "run_no"])
+    return (pairs.groupBy("from_state", "to_state")
+            .agg(F.count(F.lit(1)).alias("transitions"), F.count_distinct("device_id").alias("devices")))
+
+
+def device_state_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each state is followed by each other state, across devices."""
+    return transitions(collapse_state_runs(spark, data_dir))
+
+
+DEVICE_STATE_TRANSITIONS_SQL = f"""
+WITH r AS ({COLLAPSE_STATE_RUNS_SQL})
+SELECT a.state AS from_state, b.state AS to_state, count(*) AS transitions, count(DISTINCT a.device_id) AS devices
+FROM r a JOIN r b ON a.device_id = b.device_id AND b.run_no = a.run_no + 1
+GROUP BY ALL
+"""

@@ -68,6 +68,9 @@ CASES = [
     (device_stream.stream_state_counts, device_stream.STREAM_STATE_COUNTS_SQL),
     (device_stream.stream_device_late_readings, device_stream.STREAM_DEVICE_LATE_READINGS_SQL),
     (crm_stream.stream_delta_upsert, crm_stream.STREAM_DELTA_UPSERT_SQL),
+    (devices.device_state_transitions, devices.DEVICE_STATE_TRANSITIONS_SQL),
+    (trips.trip_quarantine_summary, trips.TRIP_QUARANTINE_SUMMARY_SQL),
+    (activity.monthly_distance_change, activity.MONTHLY_DISTANCE_CHANGE_SQL),
 ]
 
 
