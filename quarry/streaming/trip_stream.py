@@ -42,6 +42,18 @@ def run_trip_windows(spark: SparkSession, trips_stream: DataFrame, root: str) ->
     return latest_updates(spark, output, KEYS, COLUMNS, counts.schema)
 
 
+def emit_closed_windows(trips_stream: DataFrame, path: str, checkpoint: str, available_now: bool = True):
+    """Production form: append each window to Parquet at ``path`` once the
+    watermark has passed its end, exactly once (file sink log).  Windows still
+    open when the input pauses are emitted by a later run."""
+    query = (window_counts(trips_stream).writeStream.outputMode("append").format("parquet")
+             .option("path", path).option("checkpointLocation", checkpoint))
+    query = query.trigger(availableNow=True) if available_now else query
+    started = query.start()
+    started.awaitTermination()
+    return started
+
+
 def stream_trip_windows(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Streaming counts and fares per vendor in 15-minute pickup windows."""
     root = root or scratch_path(spark, "stream_trip_windows")
