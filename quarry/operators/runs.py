@@ -7,17 +7,19 @@ readings), so no step puts a whole key on one task:
 1. Rows are cut into buckets of at most ``span`` consecutive order values and
    one window pass per (key, bucket) flags value changes and drops resent
    copies of a reading (equal key and order value).  The rows then collapse
-   into bucket-local segments, each a maximal stretch inside one bucket.
+   into bucket-local segments, each a maximal stretch inside one bucket, and
+   every segment learns its bucket's segment count, first and last value.
    Every window partition holds at most ``span`` readings.
-2. The segments (far fewer than rows) are checkpointed to the shared
-   checkpoint folder, so the rows are scanned, shuffled and sorted once.
-3. A one-row-per-bucket summary links each bucket to the previous non-empty
-   one: if the bucket's first segment continues the previous bucket's last
-   run, they share a run number.  Running sums over that summary give each
-   bucket's run-number offset.
-4. Segments get their run numbers and merge into runs per (key, run number)
-   with map-side partial aggregation, so even one enormous run is reduced
-   before the shuffle.
+2. The segments are written once as a Parquet table under the shared
+   checkpoint folder, which cuts the lineage: the rows are scanned, shuffled
+   and sorted exactly once.
+3. One row per bucket links each bucket to the previous non-empty one: if
+   its first segment continues the previous bucket's last run, they share a
+   run number.  Running sums over these rows give each bucket's run-number
+   offset.
+4. A segment that neither continues nor is continued across a bucket edge is
+   already a whole run.  Only edge segments (at most two per bucket) are
+   merged by (key, run number), so the final shuffle is tiny.
 
 Values compare exactly and NULL equals NULL, so NULLs form runs of their own;
 a value that returns starts a new run.
@@ -28,7 +30,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.session import ensure_checkpoint_dir
+from quarry.session import materialize
 
 DEFAULT_SPAN = 1 << 16
 
@@ -36,8 +38,10 @@ DEFAULT_SPAN = 1 << 16
 def run_segments(df: DataFrame, keys, order: str, value: str, span: int = DEFAULT_SPAN,
                  track=()) -> DataFrame:
     """Bucket-local segments: keys, ``_bucket``, ``_seg`` (0-based within the
-    bucket), the value, first and last order value, readings, and for every
-    ``track`` column its first and last non-NULL value in order."""
+    bucket), the value, first and last order value, readings, for every
+    ``track`` column its first and last non-NULL value in order, and the
+    bucket's ``_nseg``, ``_head`` and ``_tail`` (segment count, first and
+    last value)."""
     keys = list(keys)
     bucket = F.floor(F.col(order) / F.lit(span)).cast("bigint")
     in_bucket = Window.partitionBy(*keys, "_bucket").orderBy(order)
@@ -56,7 +60,12 @@ def run_segments(df: DataFrame, keys, order: str, value: str, span: int = DEFAUL
         seen = F.when(F.col(c).isNotNull(), F.col(order))
         aggs += [F.min_by(c, seen).alias(f"_first_{c}"), F.max_by(c, seen).alias(f"_last_{c}"),
                  F.min(seen).alias(f"_first_at_{c}"), F.max(seen).alias(f"_last_at_{c}")]
-    return flagged.groupBy(*keys, "_bucket", "_seg").agg(*aggs)
+    segments = flagged.groupBy(*keys, "_bucket", "_seg").agg(*aggs)
+    whole_bucket = (Window.partitionBy(*keys, "_bucket").orderBy("_seg")
+                    .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return (segments.withColumn("_nseg", F.count(F.lit(1)).over(whole_bucket))
+            .withColumn("_head", F.first(value).over(whole_bucket))
+            .withColumn("_tail", F.last(value).over(whole_bucket)))
 
 
 def collapse_runs(df: DataFrame, keys, order: str, value: str, span: int = DEFAULT_SPAN,
@@ -66,30 +75,36 @@ def collapse_runs(df: DataFrame, keys, order: str, value: str, span: int = DEFAU
     every ``track`` column ``first_<c>`` and ``last_<c>``, its first and last
     non-NULL value within the run."""
     keys = list(keys)
-    segments = run_segments(df, keys, order, value, span, track)
-    segments = segments.checkpoint(eager=True) if ensure_checkpoint_dir(df.sparkSession) else segments
+    segments = materialize(run_segments(df, keys, order, value, span, track), "run_segments")
 
-    summary = segments.groupBy(*keys, "_bucket").agg(
-        F.count(F.lit(1)).alias("_nseg"),
-        F.min_by(value, "_seg").alias("_head"),
-        F.max_by(value, "_seg").alias("_tail"))
+    buckets = segments.where(F.col("_seg") == 0).select(*keys, "_bucket", "_nseg", "_head", "_tail")
     by_bucket = Window.partitionBy(*keys).orderBy("_bucket")
     earlier = by_bucket.rowsBetween(Window.unboundedPreceding, -1)
     continues = F.when(F.lag("_bucket").over(by_bucket).isNotNull()
                        & F.lag("_tail").over(by_bucket).eqNullSafe(F.col("_head")), 1).otherwise(0)
-    summary = summary.withColumn("_continues", continues)
-    summary = summary.withColumn(
-        "_offset", F.coalesce(F.sum(F.col("_nseg") - F.col("_continues")).over(earlier), F.lit(0)))
-
-    numbered = segments.join(summary.select(*keys, "_bucket", "_continues", "_offset"), keys + ["_bucket"])
-    run_no = (F.col("_offset") + F.col("_seg") + 1 - F.col("_continues")).cast("bigint")
-    numbered = numbered.withColumn("run_no", run_no)
-    aggs = [F.first(value).alias(value), F.min("_start").alias("start_" + order),
-            F.max("_end").alias("end_" + order), F.sum("_length").alias("length")]
+    buckets = buckets.withColumn("_continues", continues)
+    buckets = (buckets
+               .withColumn("_offset", F.coalesce(F.sum(F.col("_nseg") - F.col("_continues")).over(earlier), F.lit(0)))
+               .withColumn("_continued", F.coalesce(F.lead("_continues").over(by_bucket), F.lit(0))))
+
+    numbered = segments.join(buckets.select(*keys, "_bucket", "_continues", "_continued", "_offset"),
+                             keys + ["_bucket"])
+    numbered = numbered.withColumn(
+        "run_no", (F.col("_offset") + F.col("_seg") + 1 - F.col("_continues")).cast("bigint"))
+    edge = (((F.col("_seg") == 0) & (F.col("_continues") == 1))
+            | ((F.col("_seg") == F.col("_nseg") - 1) & (F.col("_continued") == 1)))
+
+    whole = [F.col(value), F.col("_start").alias("start_" + order), F.col("_end").alias("end_" + order),
+             F.col("_length").cast("bigint").alias("length")]
+    merged = [F.first(value).alias(value), F.min("_start").alias("start_" + order),
+              F.max("_end").alias("end_" + order), F.sum("_length").cast("bigint").alias("length")]
     for c in track:
-        aggs += [F.min_by(f"_first_{c}", f"_first_at_{c}").alias(f"first_{c}"),
-                 F.max_by(f"_last_{c}", f"_last_at_{c}").alias(f"last_{c}")]
-    return numbered.groupBy(*keys, "run_no").agg(*aggs)
+        whole += [F.col(f"_first_{c}").alias(f"first_{c}"), F.col(f"_last_{c}").alias(f"last_{c}")]
+        merged += [F.min_by(f"_first_{c}", f"_first_at_{c}").alias(f"first_{c}"),
+                   F.max_by(f"_last_{c}", f"_last_at_{c}").alias(f"last_{c}")]
+    interior = numbered.where(~edge).select(*keys, "run_no", *whole)
+    edges = numbered.where(edge).groupBy(*keys, "run_no").agg(*merged)
+    return interior.unionByName(edges)
 
 
 def run_signature(runs: DataFrame, keys, value: str, null_symbol: str = "?",

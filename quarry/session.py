@@ -75,6 +75,15 @@ def scratch_path(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/quarry/{job}/{uuid.uuid4().hex}"
 
 
+def materialize(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` as a Parquet table in a new folder under the checkpoint
+    root and return it read back: a lineage cut that survives executor loss
+    and lets several later steps share one computation."""
+    path = scratch_path(df.sparkSession, job)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one Parquet table ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
