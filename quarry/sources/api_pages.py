@@ -50,4 +50,5 @@ def records_per_page(pages: DataFrame) -> DataFrame:
     return pages.select(
         "page_id", "extract_id", "load_mode", "fetched_at",
         parsed.getField("totalSize").alias("total_size"),
-        F.coalesce(F.size(parsed.getField("records")), F.lit(0)).cast("bigint").alias("records"))
+        F.when(parsed.getField("records").isNotNull(), F.size(parsed.getField("records")))
+        .otherwise(0).cast("bigint").alias("records"))
