@@ -62,3 +62,14 @@ def test_run_sql(spark):
     trips = spark.createDataFrame([("1", 2.0), ("2", 3.0), ("1", 4.0)], "VendorID string, fare double")
     out = run_sql(spark, "SELECT VendorID, sum(fare) AS s FROM t GROUP BY VendorID ORDER BY VendorID", t=trips)
     assert [tuple(r) for r in out.collect()] == [("1", 6.0), ("2", 3.0)]
+
+
+def test_load_json_table_from_files(spark, tmp_path):
+    from quarry.plans.bucket import load_json_table
+    # made-up indicator files in nested folders
+    (tmp_path / "a").mkdir()
+    (tmp_path / "a" / "1.json").write_text('[{"Country Name": "X land", "Country Code": "XL", "Year": "1960.5", '
+                                           '"Value": "4.8", "meta": {"source": "s"}}, {"Country Code": "YL", "Year": "x"}]')
+    (tmp_path / "2.json").write_text('[{"Country Code": "ZL", "Year": "2001", "Value": 1.5}]')
+    rows = sorted((tuple(r) for r in load_json_table(spark, str(tmp_path)).collect()), key=lambda r: r[1])
+    assert rows == [("X land", "XL", 1960, "4.8", "20"), (None, "YL", None, None, None), (None, "ZL", 2001, "1.5", "21")]
