@@ -71,6 +71,7 @@ CASES = [
     (devices.device_state_transitions, devices.DEVICE_STATE_TRANSITIONS_SQL),
     (trips.trip_quarantine_summary, trips.TRIP_QUARANTINE_SUMMARY_SQL),
     (activity.monthly_distance_change, activity.MONTHLY_DISTANCE_CHANGE_SQL),
+    (bucket.flatten_json_records, bucket.FLATTEN_JSON_RECORDS_SQL),
 ]
 
 
