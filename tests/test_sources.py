@@ -86,3 +86,11 @@ def test_object_classification(spark):
     got = {r["object_key"]: r["reason"] for r in classify(objs).collect()}
     assert got == {"indicators/a": None, "indicators/b": "wrong_shape", "people/c": "wrong_shape",
                    "people/d": "invalid_json", "other/e": "unknown_prefix", "people/f": None}
+
+
+def test_trip_csv_reordered_header_fails(spark, tmp_path):
+    cols = list(trips.TRIP_COLUMNS)
+    cols[3], cols[4] = cols[4], cols[3]
+    write(tmp_path / "c.csv", ",".join(cols) + "\n" + ",".join(["1"] * len(cols)) + "\n")
+    with pytest.raises(Exception):
+        trips.read_trip_csv(spark, str(tmp_path / "c.csv")).collect()
