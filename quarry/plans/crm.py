@@ -10,6 +10,7 @@ stamp, else its created stamp.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,6 +25,8 @@ from quarry.session import read_table, scratch_path
 from quarry.sinks.landing import land_parquet, landing_path, overwrite_parquet
 from quarry.sources.api_pages import RECORD_FIELDS, records_per_page, records_to_table
 
+log = logging.getLogger(__name__)
+
 ARCHIVE_COLUMNS = RECORD_FIELDS + ["SystemModstamp", "source_loaded_at"]
 LANDED_COLUMNS = RECORD_FIELDS + ["source_loaded_at"]
 LOAD_MODES = ("FULL", "DELTA")
@@ -281,7 +284,7 @@ def run_extract(spark: SparkSession, pages: DataFrame, archive: DataFrame, mode:
         mark = None
     else:
         _, rows, mark = run_delta_load(pages, archive, root, env, salt, load_time)
-    print(f"{chosen} load landed {rows} rows")
+    log.info("%s load landed %d rows", chosen, rows)
     schema = StructType([StructField("load_mode", StringType()), StructField("rows_landed", LongType()),
                          StructField("mark", TimestampType())])
     return spark.createDataFrame([(chosen, rows, mark)], schema)

@@ -10,6 +10,8 @@ cannot apply.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,8 @@ from quarry.operators.versions import latest_per_key
 from quarry.session import read_table
 from quarry.sinks.delivery import request_id, run_delivery, accept_all
 
+log = logging.getLogger(__name__)
+
 SOURCE_ID = ["source_file", "sheet_name", "row_num"]
 # A sheet has a bounded number of columns; more than this is refused.
 MAX_SHEET_COLUMNS = 10_000
@@ -168,10 +172,10 @@ def sync_updates(updates: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE, send=
     inserted or deleted."""
     batched = updates.withColumn("batch", F.floor((F.col("source_pos") - 1) / F.lit(batch_size)).cast("bigint"))
     payload = F.to_json(F.array_sort(F.collect_list(F.struct("source_pos", "row_id", "cells"))))
-    requests = (batched.groupBy("batch").agg(payload.alias("payload"))
+    requests = (batched.groupBy("batch").agg(payload.alias("payload"), F.count(F.lit(1)).alias("updates"))
                 .withColumn("request_id", request_id(F.col("batch"), F.col("payload"))))
-    report = run_delivery(requests, send)
-    print(f"sheet sync: {report['delivered']} update batches delivered")
+    report = run_delivery(requests, send, items_col="updates")
+    log.info("sheet sync: %d rows updated in %d batches", report["items"], report["delivered"])
     return batched
 
 
