@@ -31,15 +31,29 @@ def folder_stream(spark: SparkSession, folder: str, schema,
     return reader.parquet(folder)
 
 
-def run_updates(updates: DataFrame, output: str, checkpoint: str, available_now: bool = True):
+COMPACT_EVERY = 20
+
+
+def run_updates(updates: DataFrame, output: str, checkpoint: str, keys, available_now: bool = True,
+                compact_every: int = COMPACT_EVERY):
     """Run an update-mode stream until the available input is processed.
 
-    Each micro-batch's changed rows go to ``output/batch_id=<n>``, replacing
-    that folder, so a micro-batch replayed after a failure rewrites the same
-    rows.  The checkpoint records committed batches and operator state.
+    Each micro-batch's changed rows go to ``output/updates/batch_id=<n>``,
+    replacing that folder, so a micro-batch replayed after a failure rewrites
+    the same rows.  Every ``compact_every`` batches the newest snapshot and
+    the updates since are reduced to the latest row per key and written as
+    ``output/snapshots/upto=<n>``, so reading the table never has to go
+    through the whole history.  The checkpoint records committed batches and
+    operator state.
     """
+    keys = list(keys)
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output}/{BATCH_COLUMN}={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{output}/updates/{BATCH_COLUMN}={batch_id}")
+        if (batch_id + 1) % compact_every == 0:
+            spark = batch.sparkSession
+            current = current_table(spark, output, keys, batch.columns, upto=batch_id)
+            current.write.mode("overwrite").parquet(f"{output}/snapshots/upto={batch_id}")
 
     writer = (updates.writeStream.outputMode("update").foreachBatch(write)
               .option("checkpointLocation", checkpoint))
@@ -49,23 +63,49 @@ def run_updates(updates: DataFrame, output: str, checkpoint: str, available_now:
     return query
 
 
+def _list_ids(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    ids = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if name.startswith(prefix + "="):
+            ids.append(int(name.split("=", 1)[1]))
+    return ids
+
+
+def current_table(spark: SparkSession, output: str, keys, columns, upto: int | None = None) -> DataFrame | None:
+    """Latest row per key over the newest snapshot (at or before ``upto``) and
+    the updates written after it; None when nothing has been written."""
+    snapshots = [i for i in _list_ids(spark, f"{output}/snapshots", "upto") if upto is None or i < upto]
+    batches = [i for i in _list_ids(spark, f"{output}/updates", BATCH_COLUMN) if upto is None or i <= upto]
+    base = max(snapshots) if snapshots else -1
+    batches = [i for i in batches if i > base]
+    parts = []
+    if snapshots:
+        parts.append(spark.read.parquet(f"{output}/snapshots/upto={base}")
+                     .withColumn(BATCH_COLUMN, F.lit(base).cast("long")))
+    if batches:
+        written = spark.read.parquet(f"{output}/updates")
+        parts.append(written.where(F.col(BATCH_COLUMN) > base))
+    if not parts:
+        return None
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    others = [c for c in columns if c not in keys]
+    best = latest_per_key(rows, keys, [BATCH_COLUMN], others)
+    return best.select(*columns)
+
+
 def latest_updates(spark: SparkSession, output: str, keys, columns, schema) -> DataFrame:
     """The final table: for every key, the row from the latest micro-batch
     that updated it."""
-    if not _has_batches(spark, output):
+    table = current_table(spark, output, list(keys), list(columns))
+    if table is None:
         return spark.createDataFrame([], schema).select(*columns)
-    written = spark.read.parquet(output)
-    best = latest_per_key(written, keys, [BATCH_COLUMN], [c for c in columns if c not in keys])
-    return best.select(*columns)
-
-
-def _has_batches(spark: SparkSession, output: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(output)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return False
-    return any(s.getPath().getName().startswith(BATCH_COLUMN + "=") for s in fs.listStatus(path))
+    return table
 
 
 def stream_paths(root: str) -> tuple[str, str]:

@@ -29,10 +29,10 @@ def current_by_id(pages: DataFrame) -> DataFrame:
     return agg.select("Id", *[F.col("best." + c).alias(c) for c in RECORD_FIELDS[1:]], F.col("best.version_at"))
 
 
-def run_upsert(spark: SparkSession, pages_stream: DataFrame, root: str) -> DataFrame:
+def run_upsert(spark: SparkSession, pages_stream: DataFrame, root: str, compact_every: int = 20) -> DataFrame:
     checkpoint, output = stream_paths(root)
     current = current_by_id(pages_stream)
-    run_updates(current, output, checkpoint)
+    run_updates(current, output, checkpoint, ["Id"], compact_every=compact_every)
     return latest_updates(spark, output, ["Id"], COLUMNS, current.schema)
 
 

@@ -29,10 +29,10 @@ def stream_state_counts(spark: SparkSession, data_dir: str, root: str | None = N
     return run_state_counts(spark, table_stream(spark, data_dir, "device_states"), root)
 
 
-def run_state_counts(spark: SparkSession, stream: DataFrame, root: str) -> DataFrame:
+def run_state_counts(spark: SparkSession, stream: DataFrame, root: str, compact_every: int = 20) -> DataFrame:
     checkpoint, output = stream_paths(root)
     counts = state_counts(stream)
-    run_updates(counts, output, checkpoint)
+    run_updates(counts, output, checkpoint, ["device_id", "state"], compact_every=compact_every)
     return latest_updates(spark, output, ["device_id", "state"], ["device_id", "state", "readings"], counts.schema)
 
 
@@ -60,10 +60,10 @@ def late_readings(readings: DataFrame, watermark: str = WATERMARK) -> DataFrame:
                       "max_delay_seconds")
 
 
-def run_late_readings(spark: SparkSession, stream: DataFrame, root: str) -> DataFrame:
+def run_late_readings(spark: SparkSession, stream: DataFrame, root: str, compact_every: int = 20) -> DataFrame:
     checkpoint, output = stream_paths(root)
     late = late_readings(stream)
-    run_updates(late, output, checkpoint)
+    run_updates(late, output, checkpoint, ["device_id", "read_date"], compact_every=compact_every)
     return latest_updates(spark, output, ["device_id", "read_date"],
                           ["device_id", "read_date", "late_readings", "max_delay_seconds"], late.schema)
 

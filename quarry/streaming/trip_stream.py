@@ -34,11 +34,12 @@ def window_counts(trips: DataFrame, window: str = WINDOW, watermark: str = WATER
                       "vendor", "trips", "fare_total")
 
 
-def run_trip_windows(spark: SparkSession, trips_stream: DataFrame, root: str) -> DataFrame:
+def run_trip_windows(spark: SparkSession, trips_stream: DataFrame, root: str,
+                     compact_every: int = 20) -> DataFrame:
     """Run the windowed counts over a trip stream; returns the final table."""
     checkpoint, output = stream_paths(root)
     counts = window_counts(trips_stream)
-    run_updates(counts, output, checkpoint)
+    run_updates(counts, output, checkpoint, KEYS, compact_every=compact_every)
     return latest_updates(spark, output, KEYS, COLUMNS, counts.schema)
 
 

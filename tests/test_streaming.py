@@ -35,7 +35,9 @@ def test_trip_windows_over_batches_and_restart(spark, sf_tiny, tmp_path):
     trip_stream.run_trip_windows(spark, staged_stream(spark, str(tmp_path), trips.schema), root)
     for f in files[2:]:
         os.rename(hidden / f, tmp_path / "in" / f)
-    result = trip_stream.run_trip_windows(spark, staged_stream(spark, str(tmp_path), trips.schema), root)
+    result = trip_stream.run_trip_windows(spark, staged_stream(spark, str(tmp_path), trips.schema), root,
+                                          compact_every=3)
+    assert os.path.isdir(tmp_path / "job" / "output" / "snapshots")
     assert_same(result, trip_stream.STREAM_TRIP_WINDOWS_SQL, sf_tiny)
 
 
@@ -43,7 +45,7 @@ def test_state_counts_and_late_readings_over_batches(spark, sf_tiny, tmp_path):
     readings = spark.read.parquet(f"{sf_tiny}/device_states.parquet")
     split_into_files(readings, str(tmp_path), 5, ["ingested_at", "device_id", "seq"])
     counts = device_stream.run_state_counts(spark, staged_stream(spark, str(tmp_path), readings.schema),
-                                            str(tmp_path / "a"))
+                                            str(tmp_path / "a"), compact_every=2)
     assert_same(counts, device_stream.STREAM_STATE_COUNTS_SQL, sf_tiny)
     late = device_stream.run_late_readings(spark, staged_stream(spark, str(tmp_path), readings.schema),
                                            str(tmp_path / "b"))
@@ -53,7 +55,8 @@ def test_state_counts_and_late_readings_over_batches(spark, sf_tiny, tmp_path):
 def test_upsert_independent_of_arrival_order(spark, sf_tiny, tmp_path):
     pages = spark.read.parquet(f"{sf_tiny}/crm_pages.parquet")
     split_into_files(pages, str(tmp_path), pages.count(), [F.col("page_id").desc()])
-    current = crm_stream.run_upsert(spark, staged_stream(spark, str(tmp_path), pages.schema), str(tmp_path / "j"))
+    current = crm_stream.run_upsert(spark, staged_stream(spark, str(tmp_path), pages.schema), str(tmp_path / "j"),
+                                    compact_every=2)
     assert_same(current, crm_stream.STREAM_DELTA_UPSERT_SQL, sf_tiny)
     again = crm_stream.run_upsert(spark, staged_stream(spark, str(tmp_path), pages.schema), str(tmp_path / "j"))
     assert_same(again, crm_stream.STREAM_DELTA_UPSERT_SQL, sf_tiny)
