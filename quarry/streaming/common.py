@@ -112,6 +112,3 @@ def stream_paths(root: str) -> tuple[str, str]:
     """(checkpoint, output) folders under a job's run folder."""
     return f"{root}/checkpoint", f"{root}/output"
 
-
-def ntz(c) -> F.Column:
-    return F.col(c).cast("timestamp_ntz") if isinstance(c, str) else c.cast("timestamp_ntz")

@@ -5,7 +5,6 @@ import os
 
 from pyspark.sql import functions as F
 
-from quarry.sources.json_objects import classify
 from quarry.streaming import crm_stream, device_stream, object_stream, trip_stream
 from quarry.streaming.common import folder_stream
 from tests.oracle import assert_same
