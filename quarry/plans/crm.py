@@ -387,10 +387,31 @@ def merge_changes(current: DataFrame, changes: DataFrame) -> DataFrame:
                        F.when(F.col("_origin") == 1, "extract").otherwise("archive").alias("origin"))
 
 
+def merge_into_archive(archive: DataFrame, changes: DataFrame) -> DataFrame:
+    """The merge of :func:`merge_changes` computed straight from the archive
+    in one aggregation: archive versions and extracted records are ordered in
+    one struct (version time, origin, extract position, then the archive's
+    own tie-break columns), so picking the current archive row and applying
+    the changes share a single shuffle by Id."""
+    tail = ARCHIVE_COLUMNS[1:]
+    archive_side = archive.select(
+        "Id", version_time("LastModifiedDate", "CreatedDate").alias("version_at"), F.lit(0).alias("_origin"),
+        F.lit(None).cast("string").alias("extract_id"), F.lit(None).cast("bigint").alias("page_id"),
+        F.lit(None).cast("int").alias("record_pos"), *tail)
+    change_side = changes.select(
+        "Id", version_time("LastModifiedDate", "CreatedDate").alias("version_at"), F.lit(1).alias("_origin"),
+        "extract_id", "page_id", "record_pos", *RECORD_FIELDS[1:],
+        *[F.lit(None).cast("string").alias(c) for c in tail if c not in RECORD_FIELDS])
+    both = archive_side.unionByName(change_side)
+    best = latest_per_key(both, ["Id"], ["version_at", "_origin", "extract_id", "page_id", "record_pos"], tail)
+    return best.select(*RECORD_FIELDS, "version_at",
+                       F.when(F.col("_origin") == 1, "extract").otherwise("archive").alias("origin"))
+
+
 def merge_delta_into_current(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Upsert every extracted record into the current table built from the
     archive, write the table (replacing any previous one) and return it."""
-    merged = merge_changes(current_record_versions(spark, data_dir), parse_api_pages(spark, data_dir))
+    merged = merge_into_archive(read_table(spark, data_dir, "crm_archive"), parse_api_pages(spark, data_dir))
     target = target or scratch_path(spark, "current")
     overwrite_parquet(merged.repartition("Id"), target)
     return spark.read.parquet(target)

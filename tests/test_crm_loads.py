@@ -138,3 +138,11 @@ def test_field_list(spark):
     out = crm.field_list(spark, " Id, OwnerId,,\tName ,id", ["Id", "OwnerId", "Name"]).orderBy("pos").collect()
     assert [(r["pos"], r["item"], r["present"]) for r in out] == \
         [(1, "Id", True), (2, "OwnerId", True), (3, "Name", True), (4, "id", False)]
+
+
+def test_one_pass_merge_equals_two_step(spark, odd_dir):
+    archive = spark.read.parquet(f"{odd_dir}/crm_archive.parquet")
+    changes = crm.parse_api_pages(spark, odd_dir)
+    two_step = crm.merge_changes(crm.current_versions(archive), changes)
+    one_pass = crm.merge_into_archive(archive, changes)
+    assert sorted(map(repr, one_pass.collect())) == sorted(map(repr, two_step.collect()))
