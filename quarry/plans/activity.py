@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.numbers import PLAIN_NUMBER, plain_number
 from quarry.functions.text import strip_literal_all, token_at
+from quarry.operators.relational import sum_by
 from quarry.session import read_table
 from quarry.sources.csv_files import read_csv_text, union_by_name
 
@@ -36,14 +37,9 @@ def yearly_totals(lines: DataFrame, period: str = "time_period",
     totals 0.00.
     """
     cleaned = strip_literal_all(lines.select(period, measure), unit)
-    return (cleaned
-            .select(token_at(period, " ", 1).alias("year"),
-                    plain_number(measure, "decimal(18,2)").alias("value"))
-            .where(F.col("year").isNotNull())
-            .groupBy("year")
-            .agg(F.coalesce(F.sum("value"), F.lit(0).cast("decimal(18,2)"))
-                 .cast("decimal(18,2)").alias("total_distance"))
-            .orderBy(F.col("year").desc()))
+    values = cleaned.select(token_at(period, " ", 1).alias("year"),
+                            plain_number(measure, "decimal(18,2)").alias("total_distance"))
+    return sum_by(values, "year", "total_distance").orderBy(F.col("year").desc())
 
 
 def yearly_distance_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -206,6 +206,13 @@ def import_sheets(spark: SparkSession, rows: DataFrame, root: str) -> DataFrame:
                  F.max("row_num").alias("last_row")))
 
 
+def import_workbooks(spark: SparkSession, path: str, schema, root: str, sheet=None) -> DataFrame:
+    """Read workbooks under ``path`` and import each sheet as a new table
+    under ``root``; refuses to replace an existing table."""
+    from quarry.sources.workbooks import read_workbooks
+    return import_sheets(spark, read_workbooks(spark, path, schema, sheet), root)
+
+
 def _escape(value: str) -> str:
     """Partition folder text for a value, as Spark writes it."""
     out = []

@@ -125,15 +125,19 @@ def _convert(value, dtype):
     return None
 
 
-def parse_workbook(name: str, content: bytes, schema: StructType, sheet: str | None):
-    """Rows of one workbook: (file, sheet, row number, *schema values)."""
+def parse_workbook(name: str, content: bytes, schema: StructType, sheet=None, header_row: int = 1):
+    """Rows of one workbook: (file, sheet, row number, *schema values).
+    ``sheet`` is a sheet name, a 0-based sheet position, or None for all;
+    rows above ``header_row`` are skipped."""
     with zipfile.ZipFile(io.BytesIO(content)) as zf:
         strings = shared_strings(zf)
-        for sheet_name, part in sheet_parts(zf):
-            if sheet is not None and sheet_name != sheet:
+        for pos, (sheet_name, part) in enumerate(sheet_parts(zf)):
+            if sheet is not None and sheet not in (sheet_name, pos):
                 continue
             header = None
             for number, cells in sheet_rows(zf, part, strings):
+                if number < header_row:
+                    continue
                 if header is None:
                     header = {str(v): i for i, v in cells.items()}
                     continue
@@ -141,11 +145,12 @@ def parse_workbook(name: str, content: bytes, schema: StructType, sheet: str | N
                        *[_convert(cells.get(header.get(f.name, -1)), f.dataType) for f in schema.fields])
 
 
-def read_workbooks(spark: SparkSession, path: str, schema: StructType, sheet: str | None = None,
-                   pattern: str = "*.xlsx") -> DataFrame:
+def read_workbooks(spark: SparkSession, path: str, schema: StructType, sheet=None,
+                   pattern: str = "*.xlsx", header_row: int = 1) -> DataFrame:
     """Read every workbook under ``path`` (a folder or glob) into one table:
-    source_file, sheet_name, row_num, then the ``schema`` columns.  Only the
-    ``sheet`` of each workbook is read when one is named."""
+    source_file, sheet_name, row_num, then the ``schema`` columns.  ``sheet``
+    picks one sheet of each workbook by name or 0-based position (all sheets
+    when None); ``header_row`` is the 1-based row holding the headers."""
     out_schema = StructType([StructField("source_file", StringType()), StructField("sheet_name", StringType()),
                              StructField("row_num", LongType()), *schema.fields])
     files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(path)
@@ -157,7 +162,7 @@ def read_workbooks(spark: SparkSession, path: str, schema: StructType, sheet: st
         for pdf in batches:
             rows = []
             for p, content in zip(pdf["path"], pdf["content"]):
-                rows.extend(parse_workbook(posixpath.basename(p), bytes(content), schema, sheet))
+                rows.extend(parse_workbook(posixpath.basename(p), bytes(content), schema, sheet, header_row))
             yield pd.DataFrame(rows, columns=out_schema.fieldNames())
 
     return spread.mapInPandas(parse, out_schema)

@@ -73,3 +73,31 @@ def test_load_json_table_from_files(spark, tmp_path):
     (tmp_path / "2.json").write_text('[{"Country Code": "ZL", "Year": "2001", "Value": 1.5}]')
     rows = sorted((tuple(r) for r in load_json_table(spark, str(tmp_path)).collect()), key=lambda r: r[1])
     assert rows == [("X land", "XL", 1960, "4.8", "20"), (None, "YL", None, None, None), (None, "ZL", 2001, "1.5", "21")]
+
+
+def test_relational_helpers(spark):
+    from quarry.operators.relational import conform_columns, filter_integer_equals, preview, sum_by
+    df = spark.createDataFrame([("2031", "10.5"), ("2031", None), ("2030", "x"), (None, "4")], "y string, v string")
+    got = sorted(tuple(r) for r in sum_by(df.withColumn("v", F.col("v").try_cast("double")), "y", "v").collect())
+    assert [(y, str(v)) for y, v in got] == [("2030", "0.00"), ("2031", "10.50")]
+    kept = sum_by(df.withColumn("v", F.col("v").try_cast("double")), "y", "v", drop_null_keys=False).count()
+    assert kept == 3
+    vend = spark.createDataFrame([("1",), ("01",), (" 1 ",), ("1.0",), ("x",), (None,)], "VendorID string")
+    assert filter_integer_equals(vend, "VendorID", 1).count() == 3
+    typed = conform_columns(spark.createDataFrame([("7", "x")], "a string, b string"),
+                            [("b", "name", "string"), ("a", "n", "int"), ("b", "bad", "int")]).first()
+    assert tuple(typed) == ("x", 7, None)
+    nums = spark.range(50).withColumn("k", 49 - F.col("id"))
+    assert [r["k"] for r in preview(nums, 3, [F.col("k")], position="p").collect()] == [0, 1, 2]
+    assert preview(nums, 5).count() == 5
+
+
+def test_workbook_sheet_by_position_and_header_row(spark, tmp_path):
+    from tests.test_sources import tiny_workbook
+    from quarry.sources.workbooks import read_workbooks
+    (tmp_path / "w.xlsx").write_bytes(tiny_workbook())
+    schema = StructType([StructField("title", StringType())])
+    by_pos = read_workbooks(spark, str(tmp_path), schema, sheet=1).collect()
+    assert {r["sheet_name"] for r in by_pos} == {"Sheet2"} and len(by_pos) == 2
+    shifted = read_workbooks(spark, str(tmp_path), schema, sheet=0, header_row=2).collect()
+    assert shifted == []
