@@ -45,3 +45,17 @@ def test_runs_windows_are_keyed(spark, sf_small):
 def test_json_jobs_have_no_python(spark, sf_small):
     for df in (bucket.load_country_values(spark, sf_small), crm.parse_api_pages(spark, sf_small)):
         assert "Python" not in plan(df)
+
+
+PYTHON_OPERATORS = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas")
+# Jobs that run Python on purpose: request delivery happens before the result is returned.
+DELIVERING = {"deliver_requests", "export_import_requests", "sync_sheet_by_key"}
+
+
+def test_sql_checked_jobs_stay_in_the_jvm(spark, sf_tiny):
+    from tests.test_oracles import CASES
+    for job, _ in CASES:
+        if job.__name__ in DELIVERING:
+            continue
+        p = plan(job(spark, sf_tiny))
+        assert not any(op in p for op in PYTHON_OPERATORS), job.__name__
