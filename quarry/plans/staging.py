@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.stamps import parse_crm_stamp
-from quarry.functions.text import BLANK_PATTERN, empty_to_null, null_sentinels, parse_bool, quote
+from quarry.functions.text import empty_to_null, is_blank, null_sentinels, parse_bool, quote
 from quarry.session import read_table
 
 # Cleansed attributes: source column and output name, in output order.
@@ -74,7 +74,7 @@ def null_profile(df: DataFrame) -> DataFrame:
     for i, name in enumerate(df.columns):
         c = F.col(quote(name))
         aggs += [F.count_if(c.isNull()).alias(f"_n{i}"), F.count_if(c == "None").alias(f"_s{i}"),
-                 F.count_if(c == "").alias(f"_e{i}"), F.count_if(c.rlike(BLANK_PATTERN)).alias(f"_b{i}")]
+                 F.count_if(c == "").alias(f"_e{i}"), F.count_if(is_blank(c)).alias(f"_b{i}")]
     one = df.agg(*aggs)
     per_column = F.array(*[F.struct(F.lit(name).alias("column_name"), F.col(f"_n{i}").alias("null_count"),
                                     F.col(f"_s{i}").alias("none_text"), F.col(f"_e{i}").alias("empty_text"),

@@ -58,18 +58,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> bool:
-    """Make sure the context has a reliable checkpoint folder (the one named
-    by ``spark.checkpoint.dir``); returns True when one is set."""
-    sc = spark.sparkContext
-    if sc.getCheckpointDir():
-        return True
-    root = checkpoint_root(spark)
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(f"{root}/rdd")
-    return True
-
-
 def scratch_path(spark: SparkSession, job: str) -> str:
     """A new, unique folder under the checkpoint root for one run of ``job``."""
     return f"{checkpoint_root(spark)}/quarry/{job}/{uuid.uuid4().hex}"
