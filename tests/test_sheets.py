@@ -64,3 +64,33 @@ def test_batched_delivery_ids_are_repeatable(spark):
     sent = []
     out = sheets.sync_updates(updates, batch_size=2, send=lambda rid, payload: sent.append(rid))
     assert sorted(r["batch"] for r in out.collect()) == [0, 0, 1]
+
+
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(keys=st.lists(st.sampled_from(["a", "b", "c", None]), min_size=1, max_size=8),
+       updates=st.lists(st.tuples(st.sampled_from(["a", "b", "z", None]), st.sampled_from(["x", "y", None])),
+                        max_size=8))
+def test_apply_matches_brute_force(spark, keys, updates):
+    target_rows = [(100 + i, i, [(1, k), (2, "old")]) for i, k in enumerate(keys)]
+    target = spark.createDataFrame(target_rows, "row_id long, row_pos long, cells array<struct<column_id:long,value:string>>")
+    source = spark.createDataFrame([("f", "S", 2 + i, k, v) for i, (k, v) in enumerate(updates)],
+                                   "source_file string, sheet_name string, row_num long, row_key string, status string")
+    table = sheets.snapshot_to_table(target, COLUMNS)
+    applied = sheets.apply_updates(table, sheets.match_rows(source, target), COLUMNS)
+    # brute force: the first sheet row holding a key takes the last matching source row
+    first = {}
+    for row_id, pos, cells in target_rows:
+        if cells[0][1] is not None and cells[0][1] not in first:
+            first[cells[0][1]] = row_id
+    want = {row_id: (cells[0][1], "old", False) for row_id, _, cells in target_rows}
+    for k, v in updates:
+        if k in first:
+            want[first[k]] = (k, v, True)
+    got = {r["row_id"]: (r["row_key"], r["status"], r["updated"]) for r in applied.collect()}
+    assert got == want
+    again = sheets.apply_updates(applied.drop("updated"), sheets.match_rows(source, target), COLUMNS)
+    assert sorted(map(tuple, again.drop("updated").collect())) == sorted(map(tuple, applied.drop("updated").collect()))
