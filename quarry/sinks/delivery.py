@@ -10,11 +10,17 @@ picklable, as it runs on the executors.
 
 from __future__ import annotations
 
+import sys
 import time
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Functions of this module run inside Python workers; ship them with the
+# task by value so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 RECEIPT_SCHEMA = "request_id string, attempts int, delivered boolean, error string, items long"
 
 

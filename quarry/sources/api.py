@@ -10,11 +10,17 @@ Values land as text: JSON booleans as 'true'/'false', None as NULL.
 from __future__ import annotations
 
 import json
+import sys
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.types import StringType, StructField, StructType
 
+# Functions of this module run inside Python workers; ship them with the
+# task by value so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def as_text(value):
     if value is None:

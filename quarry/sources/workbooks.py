@@ -15,14 +15,20 @@ import datetime as dt
 import io
 import posixpath
 import re
-import zipfile
+import sys
 import xml.etree.ElementTree as ET
+import zipfile
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, DateType, DoubleType, IntegerType, LongType, StringType,
                                StructField, StructType, TimestampNTZType, TimestampType)
 
+# Functions of this module run inside Python workers; ship them with the
+# task by value so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 MAIN_NS = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 REL_NS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 PKG_REL_NS = "http://schemas.openxmlformats.org/package/2006/relationships"
