@@ -188,17 +188,18 @@ def import_sheets(spark: SparkSession, rows: DataFrame, root: str) -> DataFrame:
     """Write each (source_file, sheet_name) as a new table under ``root``
     (``root/source_file=<f>/sheet_name=<s>``) and report rows written and the
     row range per sheet.  Fails, before writing anything, if any target table
-    already exists; existing tables are never overwritten."""
-    sheets = rows.select("source_file", "sheet_name").distinct().collect()
+    already exists; existing tables are never overwritten.  Existing tables
+    are found with one listing of ``root``, not one call per sheet."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root_path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = root_path.getFileSystem(conf)
-    for s in sheets:
-        target = jvm.org.apache.hadoop.fs.Path(
-            f"{root}/source_file={_escape(s['source_file'])}/sheet_name={_escape(s['sheet_name'])}")
-        if fs.exists(target):
-            raise FileExistsError(f"table for {s['source_file']}/{s['sheet_name']} already exists")
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{root}/source_file=*/sheet_name=*")
+    found = pattern.getFileSystem(conf).globStatus(pattern) or []
+    existing = {(st.getPath().getParent().getName(), st.getPath().getName()) for st in found}
+    if existing:
+        wanted = rows.select("source_file", "sheet_name").distinct().collect()
+        for w in wanted:
+            if (f"source_file={_escape(w['source_file'])}", f"sheet_name={_escape(w['sheet_name'])}") in existing:
+                raise FileExistsError(f"table for {w['source_file']}/{w['sheet_name']} already exists")
     rows.write.mode("append").partitionBy("source_file", "sheet_name").parquet(root)
     written = spark.read.parquet(root)
     return (written.groupBy("source_file", "sheet_name")
