@@ -108,9 +108,9 @@ def collapse_runs(df: DataFrame, keys, order: str, value: str, span: int = DEFAU
 
 
 def run_signature(runs: DataFrame, keys, value: str, null_symbol: str = "?",
-                  chunk: int = 1024) -> DataFrame:
+                  chunk: int = 1024, sep: str = "") -> DataFrame:
     """Per key: the number of runs and the run-length code, count then symbol
-    for every run in run order, with no separator.
+    for every run in run order, pieces joined by ``sep`` (nothing by default).
 
     Pieces are concatenated in chunks of ``chunk`` consecutive runs first and
     the chunks then joined per key, so no single aggregation buffer holds
@@ -123,7 +123,7 @@ def run_signature(runs: DataFrame, keys, value: str, null_symbol: str = "?",
 
     def ordered_join(pos: str, text: str) -> Column:
         items = F.array_sort(F.collect_list(F.struct(F.col(pos).alias("p"), F.col(text).alias("t"))))
-        return F.array_join(F.transform(items, lambda x: x["t"]), "")
+        return F.array_join(F.transform(items, lambda x: x["t"]), sep)
 
     chunks = pieces.groupBy(*keys, "_chunk").agg(
         ordered_join("run_no", "_piece").alias("_text"), F.count(F.lit(1)).alias("_runs"))

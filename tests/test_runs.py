@@ -68,3 +68,10 @@ def test_top_per_group_matches_sort(spark):
     got = [(r["length"], r["device_id"], r["start_seq"]) for r in top.orderBy("rank").collect()]
     want = sorted([(r[3], r[1], r[2]) for r in rows], key=lambda x: (-x[0], x[1], x[2]))[:10]
     assert got == want
+
+
+def test_signature_separator(spark):
+    df = build(spark, {1: ["x", "x", "y", "x", "x", "x"]})
+    runs = collapse_runs(df, ["device_id"], "seq", "state", span=2)
+    sig = run_signature(runs, ["device_id"], "state", chunk=1, sep="|").first()["signature"]
+    assert sig == "2x|1y|3x"
