@@ -585,3 +585,33 @@ SELECT extract_id, mark,
        (SELECT count(*) FROM r WHERE r.extract_id = steps.extract_id AND r.stamp > steps.mark) AS rows_landed
 FROM steps
 """
+
+
+def extract_freshness(pages: DataFrame) -> DataFrame:
+    """Per extract: when it was first fetched, its newest record stamp, and
+    the lag between them in hours (how stale the extract was when taken)."""
+    records = records_to_table(pages.select("page_id", "extract_id", "payload"))
+    newest = records.groupBy("extract_id").agg(
+        F.max(latest_stamp("CreatedDate", "LastModifiedDate")).alias("newest_stamp"),
+        F.count(F.lit(1)).alias("records"))
+    fetched = pages.groupBy("extract_id").agg(F.min("fetched_at").alias("first_fetched_at"))
+    joined = fetched.join(newest, "extract_id", "left")
+    lag = F.unix_micros(utc_instant("first_fetched_at")) - F.unix_micros(F.col("newest_stamp"))
+    return joined.select("extract_id", "first_fetched_at", "newest_stamp",
+                         F.coalesce(F.col("records"), F.lit(0)).alias("records"),
+                         (lag / F.lit(3.6e9)).alias("lag_hours"))
+
+
+def extract_freshness_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per extract, how far its newest record lies behind its fetch time."""
+    return extract_freshness(read_table(spark, data_dir, "crm_pages"))
+
+
+EXTRACT_FRESHNESS_REPORT_SQL = f"""
+WITH f AS (SELECT extract_id, min(fetched_at) AS first_fetched_at FROM crm_pages GROUP BY extract_id),
+n AS (SELECT extract_id, max(greatest({_sql_stamp('CreatedDate')}, {_sql_stamp('LastModifiedDate')})) AS newest_stamp,
+             count(*) AS records FROM ({SQL_RECORDS}) GROUP BY extract_id)
+SELECT f.extract_id, f.first_fetched_at, n.newest_stamp, coalesce(n.records, 0) AS records,
+       (epoch_us(f.first_fetched_at) - epoch_us(n.newest_stamp)) / 3.6e9 AS lag_hours
+FROM f LEFT JOIN n USING (extract_id)
+"""

@@ -72,6 +72,9 @@ CASES = [
     (trips.trip_quarantine_summary, trips.TRIP_QUARANTINE_SUMMARY_SQL),
     (activity.monthly_distance_change, activity.MONTHLY_DISTANCE_CHANGE_SQL),
     (bucket.flatten_json_records, bucket.FLATTEN_JSON_RECORDS_SQL),
+    (bucket.bucket_prefix_summary, bucket.BUCKET_PREFIX_SUMMARY_SQL),
+    (crm.extract_freshness_report, crm.EXTRACT_FRESHNESS_REPORT_SQL),
+    (trips.trip_hourly_profile, trips.TRIP_HOURLY_PROFILE_SQL),
 ]
 
 
