@@ -15,7 +15,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 
     UTC session time zone (all stamps in the data are UTC wall clock), adaptive
     query execution with partition coalescing and skew-join splitting, Arrow
-    for the pandas paths, and no web UI.
+    for the pandas paths, streaming state in RocksDB (off-heap, so large
+    keyed state such as one row per record id does not live on the JVM
+    heap), and no web UI.
     """
     builder = (
         SparkSession.builder.master(master)
@@ -26,6 +28,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
