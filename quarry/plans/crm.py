@@ -40,6 +40,7 @@ DEFAULT_TABLE = "risk"
 DEFAULT_CHANGE_MARK = "2025-06-01 00:00:00"
 DEFAULT_FIELD_LIST = " Id, OwnerId,,\tName ,"
 
+
 # DuckDB spelling of the stamp parser, shared by the SQL checks below.
 def _sql_stamp(c: str) -> str:
     return (f"(CASE WHEN regexp_matches({c}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}\\.[0-9]{{3}}\\+0000$') "
