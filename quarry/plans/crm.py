@@ -30,6 +30,8 @@ log = logging.getLogger(__name__)
 ARCHIVE_COLUMNS = RECORD_FIELDS + ["SystemModstamp", "source_loaded_at"]
 LANDED_COLUMNS = RECORD_FIELDS + ["source_loaded_at"]
 LOAD_MODES = ("FULL", "DELTA")
+# Jobs that only need a record's stamps parse just these fields of each record.
+STAMP_FIELDS = ["CreatedDate", "LastModifiedDate"]
 
 # Defaults used when the jobs run unattended.
 DEFAULT_ENV = "DEV"
@@ -448,7 +450,7 @@ def replay_deltas(pages: DataFrame, archive: DataFrame) -> DataFrame:
     """
     start = F.lit(mark_value(archive)).cast("timestamp")
     delta_pages = pages.where(F.upper("load_mode") == "DELTA")
-    records = records_to_table(delta_pages).withColumn(
+    records = records_to_table(delta_pages, fields=STAMP_FIELDS).withColumn(
         "stamp", latest_stamp("CreatedDate", "LastModifiedDate"))
     per_extract = (delta_pages.select("extract_id").distinct()
                    .join(records.groupBy("extract_id").agg(F.count(F.lit(1)).alias("records"),
@@ -487,7 +489,8 @@ def late_changes(records: DataFrame, archive: DataFrame, mark) -> DataFrame:
 def late_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extracted versions that a strict-after-mark delta would never land."""
     archive = read_table(spark, data_dir, "crm_archive")
-    return late_changes(parse_api_pages(spark, data_dir), archive, mark_value(archive))
+    records = records_to_table(read_table(spark, data_dir, "crm_pages"), fields=["Id"] + STAMP_FIELDS)
+    return late_changes(records, archive, mark_value(archive))
 
 
 LATE_CHANGE_AUDIT_SQL = f"""
@@ -530,7 +533,8 @@ def monthly_changes(records: DataFrame) -> DataFrame:
 
 def owner_monthly_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per owner and calendar month, distinct records changed in the extracts."""
-    return monthly_changes(parse_api_pages(spark, data_dir))
+    pages = read_table(spark, data_dir, "crm_pages")
+    return monthly_changes(records_to_table(pages, fields=["Id", "OwnerId"] + STAMP_FIELDS))
 
 
 OWNER_MONTHLY_CHANGES_SQL = f"""
@@ -591,7 +595,7 @@ FROM steps
 def extract_freshness(pages: DataFrame) -> DataFrame:
     """Per extract: when it was first fetched, its newest record stamp, and
     the lag between them in hours (how stale the extract was when taken)."""
-    records = records_to_table(pages.select("page_id", "extract_id", "payload"))
+    records = records_to_table(pages.select("page_id", "extract_id", "payload"), fields=STAMP_FIELDS)
     newest = records.groupBy("extract_id").agg(
         F.max(latest_stamp("CreatedDate", "LastModifiedDate")).alias("newest_stamp"),
         F.count(F.lit(1)).alias("records"))
