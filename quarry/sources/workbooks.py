@@ -75,7 +75,8 @@ def shared_strings(zf: zipfile.ZipFile) -> list[str]:
 
 def sheet_rows(zf: zipfile.ZipFile, part: str, strings: list[str]):
     """Yield (row number, {column index: raw value}) for every row element.
-    Raw values are str for text, float for numbers, bool for booleans."""
+    Raw values are str for text (and ISO date cells), float for numbers, bool
+    for booleans; a number cell that does not parse keeps its text."""
     for _, row in ET.iterparse(io.BytesIO(zf.read(part))):
         if row.tag != _q("row"):
             continue
@@ -93,12 +94,15 @@ def sheet_rows(zf: zipfile.ZipFile, part: str, strings: list[str]):
                 continue
             elif kind == "s":
                 cells[col] = strings[int(v.text)]
-            elif kind in ("str", "e"):
+            elif kind in ("str", "e", "d"):
                 cells[col] = v.text
             elif kind == "b":
                 cells[col] = v.text == "1"
             else:
-                cells[col] = float(v.text)
+                try:
+                    cells[col] = float(v.text)
+                except ValueError:
+                    cells[col] = v.text
         row.clear()
         yield number, cells
 

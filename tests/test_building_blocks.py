@@ -98,6 +98,6 @@ def test_workbook_sheet_by_position_and_header_row(spark, tmp_path):
     (tmp_path / "w.xlsx").write_bytes(tiny_workbook())
     schema = StructType([StructField("title", StringType())])
     by_pos = read_workbooks(spark, str(tmp_path), schema, sheet=1).collect()
-    assert {r["sheet_name"] for r in by_pos} == {"Sheet2"} and len(by_pos) == 2
+    assert {r["sheet_name"] for r in by_pos} == {"Sheet2"} and len(by_pos) == 3
     shifted = read_workbooks(spark, str(tmp_path), schema, sheet=0, header_row=2).collect()
     assert shifted == []

@@ -60,6 +60,7 @@ def tiny_workbook() -> bytes:
                    f'<row r="1"><c r="A1" t="s"><v>0</v></c><c r="C1" t="s"><v>1</v></c><c r="D1" t="s"><v>2</v></c></row>'
                    f'<row r="3"><c r="A3" t="s"><v>3</v></c><c r="C3"><v>-7</v></c><c r="D3"><v>45000</v></c></row>'
                    f'<row r="4"><c r="C4" t="b"><v>1</v></c><c r="D4" t="str"><f>X</f><v>2023-03-01T00:00:00</v></c></row>'
+                   f'<row r="5"><c r="C5"><v>n/a</v></c><c r="D5" t="d"><v>2023-04-02T06:00:00</v></c></row>'
                    f'</sheetData></worksheet>')
     return buf.getvalue()
 
@@ -70,10 +71,11 @@ def test_workbook_reader(spark, tmp_path):
     schema = StructType([StructField("title", StringType()), StructField("qty", LongType()),
                          StructField("due_date", TimestampNTZType()), StructField("missing", StringType())])
     rows = read_workbooks(spark, str(tmp_path), schema, sheet="Sheet2").orderBy("source_file", "row_num").collect()
-    assert [tuple(r) for r in rows[:2]] == [
+    assert [tuple(r) for r in rows[:3]] == [
         ("w1.xlsx", "Sheet2", 3, "a& b ", -7, dt.datetime(2023, 3, 15), None),
-        ("w1.xlsx", "Sheet2", 4, None, None, dt.datetime(2023, 3, 1), None)]
-    assert len(rows) == 4
+        ("w1.xlsx", "Sheet2", 4, None, None, dt.datetime(2023, 3, 1), None),
+        ("w1.xlsx", "Sheet2", 5, None, None, dt.datetime(2023, 4, 2, 6), None)]
+    assert len(rows) == 6
     assert read_workbooks(spark, str(tmp_path), schema).where(F.col("sheet_name") == "Sheet1").count() == 2
 
 
