@@ -73,3 +73,14 @@ def xml_batches(df: DataFrame, batch_by, order_by: str, columns, root: str = "da
             .select(*batch_by, "rows",
                     F.concat(F.lit(f"<{root}>"), F.array_join(F.transform("_items", lambda x: x["_xml"]), ""),
                              F.lit(f"</{root}>")).alias("xml")))
+
+
+def write_xml(df: DataFrame, path: str, root: str = "data", row_tag: str = "row",
+              encoding: str = "UTF-16", mode: str = "overwrite") -> None:
+    """Write ``df`` as XML files (one ``root`` element of ``row_tag`` rows per
+    file) with Spark's XML writer, in the given encoding.  Column names
+    become tags after the same sanitising, and colliding names fail."""
+    tags = xml_tags(df.columns)
+    renamed = df.select([F.col(quote(c)).alias(t) for c, t in zip(df.columns, tags)])
+    (renamed.write.mode(mode).option("rootTag", root).option("rowTag", row_tag)
+     .option("encoding", encoding).xml(path))

@@ -38,3 +38,16 @@ def test_workbook_batches_parse(spark, sf_small):
         got = [[child.text or "" for child in row] for row in root]
         assert [[c.tag for c in row] for row in root][0] == ["title", "status", "owner", "due_date", "qty", "notes"]
         assert got == cells
+
+
+def test_xml_files_in_utf16(spark, tmp_path):
+    from quarry.sinks.xml import write_xml
+    df = spark.createDataFrame([(1, "a&b <c>", "Größe"), (2, " x ", None)], "`Row ID` long, title string, note string")
+    write_xml(df.coalesce(1), str(tmp_path / "x"))
+    files = [p for p in (tmp_path / "x").iterdir() if p.name.startswith("part-")]
+    raw = files[0].read_bytes()
+    assert raw[:2] in (b"\xff\xfe", b"\xfe\xff") or raw[1:2] == b"\x00" or raw[:1] == b"\x00"
+    root = ET.fromstring(raw.decode("utf-16"))
+    assert root.tag == "data"
+    rows = [{child.tag: child.text for child in row} for row in root]
+    assert rows == [{"Row_ID": "1", "title": "a&b <c>", "note": "Größe"}, {"Row_ID": "2", "title": " x "}]
