@@ -190,11 +190,7 @@ def import_sheets(spark: SparkSession, rows: DataFrame, root: str) -> DataFrame:
     row range per sheet.  Fails, before writing anything, if any target table
     already exists; existing tables are never overwritten.  Existing tables
     are found with one listing of ``root``, not one call per sheet."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    pattern = jvm.org.apache.hadoop.fs.Path(f"{root}/source_file=*/sheet_name=*")
-    found = pattern.getFileSystem(conf).globStatus(pattern) or []
-    existing = {(st.getPath().getParent().getName(), st.getPath().getName()) for st in found}
+    existing = _existing_sheets(spark, root)
     if existing:
         wanted = rows.select("source_file", "sheet_name").distinct().collect()
         for w in wanted:
@@ -214,6 +210,24 @@ def import_workbooks(spark: SparkSession, path: str, schema, root: str, sheet=No
     return import_sheets(spark, read_workbooks(spark, path, schema, sheet), root)
 
 
+def _existing_sheets(spark: SparkSession, root: str) -> set:
+    """(source_file=<f>, sheet_name=<s>) folder names already under ``root``,
+    from one listing (through Spark itself when the JVM is not reachable)."""
+    try:
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+    except Exception:
+        from pyspark.errors import AnalysisException
+        try:
+            found = spark.read.parquet(root).select("source_file", "sheet_name").distinct().collect()
+        except AnalysisException:
+            return set()
+        return {(f"source_file={_escape(r[0])}", f"sheet_name={_escape(r[1])}") for r in found}
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{root}/source_file=*/sheet_name=*")
+    found = pattern.getFileSystem(conf).globStatus(pattern) or []
+    return {(st.getPath().getParent().getName(), st.getPath().getName()) for st in found}
+
+
 def _escape(value: str) -> str:
     """Partition folder text for a value, as Spark writes it."""
     out = []

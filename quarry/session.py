@@ -51,7 +51,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
         return root.rstrip("/")
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception as exc:
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs") from exc
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")

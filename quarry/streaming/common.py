@@ -64,9 +64,14 @@ def run_updates(updates: DataFrame, output: str, checkpoint: str, keys, availabl
 
 
 def _list_ids(spark: SparkSession, folder: str, prefix: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
+    """Values of the ``prefix=<n>`` sub-folders of ``folder`` (none if absent)."""
+    try:
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+    except Exception:
+        return _list_ids_with_spark(spark, folder, prefix)
     path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs = path.getFileSystem(conf)
     if not fs.exists(path):
         return []
     ids = []
@@ -77,6 +82,16 @@ def _list_ids(spark: SparkSession, folder: str, prefix: str) -> list[int]:
     return ids
 
 
+def _list_ids_with_spark(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    """The same listing through Spark's own partition discovery, for sessions
+    without access to the JVM (such as Spark Connect)."""
+    from pyspark.errors import AnalysisException
+    try:
+        return [r[0] for r in spark.read.parquet(folder).select(prefix).distinct().collect()]
+    except AnalysisException:
+        return []
+
+
 def current_table(spark: SparkSession, output: str, keys, columns, upto: int | None = None) -> DataFrame | None:
     """Latest row per key over the newest snapshot (at or before ``upto``) and
     the updates written after it; None when nothing has been written."""
