@@ -15,7 +15,7 @@ from quarry.functions.numbers import PLAIN_NUMBER, plain_number
 from quarry.functions.text import strip_literal_all, token_at
 from quarry.operators.relational import sum_by
 from quarry.session import read_table
-from quarry.sources.csv_files import read_csv_text, union_by_name
+from quarry.sources.csv_files import read_csv_files, read_csv_text, union_by_name
 
 # English month abbreviations, January first, as they appear in time_period.
 MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun",
@@ -50,15 +50,16 @@ def yearly_distance_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def yearly_distance_totals_from_csv(spark: SparkSession, folders) -> DataFrame:
     """The same totals read straight from export CSV files.
 
-    ``folders`` holds one entry per header layout (a folder or glob of CSV
-    files sharing a header); each layout is read with its own header and the
-    layouts are aligned by column name, so a file lacking a column cannot shift
-    the others.  Column names are the export's headers ('Time Period',
+    ``folders`` is one folder of CSV files, whose header layouts are found
+    and read separately, or a list with one folder (or glob) per layout.
+    Layouts are aligned by column name, so a file lacking a column cannot
+    shift the others.  Column names are the export's headers ('Time Period',
     'Total Distance').
     """
     if isinstance(folders, str):
-        folders = [folders]
-    lines = union_by_name(read_csv_text(spark, f) for f in folders)
+        lines = read_csv_files(spark, folders)
+    else:
+        lines = union_by_name(read_csv_text(spark, f) for f in folders)
     return yearly_totals(lines, period="Time Period", measure="Total Distance")
 
 

@@ -39,3 +39,28 @@ def union_by_name(frames) -> DataFrame:
     for other in frames[1:]:
         out = out.unionByName(other, allowMissingColumns=True)
     return out
+
+
+def header_layouts(spark: SparkSession, path) -> dict[str, list[str]]:
+    """Map each distinct header line to the files that use it.  The header is
+    the first line of the split that starts at offset 0 of each file; only
+    one row per file and one entry per layout reach the driver."""
+    from pyspark.sql import functions as F
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"),
+        "value", F.monotonically_increasing_id().alias("_order"))
+    headers = (lines.where(F.col("start") == 0).groupBy("file")
+               .agg(F.min_by("value", "_order").alias("header")))
+    layouts = headers.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files")).collect()
+    return {r["header"]: list(r["files"]) for r in layouts}
+
+
+def read_csv_files(spark: SparkSession, path) -> DataFrame:
+    """Every headed CSV file under ``path``, whatever its header layout: files
+    are grouped by header, each group is read with its own header (all
+    columns as text), and the groups are stacked by column name, so a column
+    missing from some files is NULL there rather than shifting the others."""
+    layouts = header_layouts(spark, path)
+    if not layouts:
+        raise ValueError(f"no CSV files under {path}")
+    return union_by_name(read_csv_text(spark, files) for _, files in sorted(layouts.items()))

@@ -96,3 +96,18 @@ def test_trip_csv_reordered_header_fails(spark, tmp_path):
     write(tmp_path / "c.csv", ",".join(cols) + "\n" + ",".join(["1"] * len(cols)) + "\n")
     with pytest.raises(Exception):
         trips.read_trip_csv(spark, str(tmp_path / "c.csv")).collect()
+
+
+def test_csv_files_grouped_by_header(spark, tmp_path):
+    from quarry.sources.csv_files import header_layouts, read_csv_files
+    # made-up export files in one folder with two header layouts
+    write(tmp_path / "a.csv", '"Time Period","Total Distance","Average Heart Rate"\n"Mar 2031","10.50 km","120 bpm"\n')
+    write(tmp_path / "b.csv", '"Total Distance","Time Period"\n"4.25 km","Apr 2031"\n"--","Jan 2030"\n')
+    write(tmp_path / "c.csv", '"Time Period","Total Distance","Average Heart Rate"\n"May 2031","1,000.00 km","--"\n')
+    assert sorted(len(f) for f in header_layouts(spark, str(tmp_path)).values()) == [1, 2]
+    df = read_csv_files(spark, str(tmp_path))
+    got = sorted((r["Time Period"], r["Total Distance"], r["Average Heart Rate"]) for r in df.collect())
+    assert got == [("Apr 2031", "4.25 km", None), ("Jan 2030", "--", None), ("Mar 2031", "10.50 km", "120 bpm"),
+                   ("May 2031", "1,000.00 km", "--")]
+    totals = activity.yearly_totals(df, period="Time Period", measure="Total Distance").collect()
+    assert [(r["year"], str(r["total_distance"])) for r in totals] == [("2031", "14.75"), ("2030", "0.00")]
