@@ -51,12 +51,18 @@ def ingest_objects(spark: SparkSession, landing: str, archive: str, checkpoint:
 
 
 INGEST_NEW_OBJECTS_SQL = """
-SELECT object_key,
-  CASE split_part(object_key, '/', 1) WHEN 'indicators' THEN 'indicators' WHEN 'people' THEN 'people' ELSE 'other' END AS kind,
-  coalesce(json_valid(body) AND ((split_part(object_key, '/', 1) = 'indicators' AND json_type(body) = 'ARRAY')
-       OR (split_part(object_key, '/', 1) = 'people' AND json_type(body) = 'OBJECT' AND json_type(body, '$.people') = 'ARRAY')), false) AS valid,
-  CAST(CASE WHEN json_valid(body) AND split_part(object_key, '/', 1) = 'indicators' AND json_type(body) = 'ARRAY' THEN json_array_length(body)
-       WHEN json_valid(body) AND split_part(object_key, '/', 1) = 'people' AND json_type(body) = 'OBJECT' AND json_type(body, '$.people') = 'ARRAY'
-            THEN json_array_length(body, '$.people') ELSE 0 END AS BIGINT) AS records
-FROM bucket_objects
+WITH o AS (
+  SELECT object_key, body,
+    CASE split_part(object_key, '/', 1) WHEN 'indicators' THEN 'indicators' WHEN 'people' THEN 'people' ELSE 'other' END AS kind,
+    CASE WHEN NOT json_valid(body) THEN false
+         WHEN split_part(object_key, '/', 1) = 'indicators' THEN json_type(body) = 'ARRAY'
+         WHEN split_part(object_key, '/', 1) = 'people' THEN
+              CASE WHEN json_type(body) = 'OBJECT' THEN coalesce(json_type(body, '$.people'), '') = 'ARRAY' ELSE false END
+         ELSE false END AS valid
+  FROM bucket_objects)
+SELECT object_key, kind, valid,
+  CAST(CASE WHEN NOT valid THEN 0
+            WHEN kind = 'indicators' THEN json_array_length(body)
+            ELSE json_array_length(body, '$.people') END AS BIGINT) AS records
+FROM o
 """
