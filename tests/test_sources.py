@@ -111,3 +111,20 @@ def test_csv_files_grouped_by_header(spark, tmp_path):
                    ("May 2031", "1,000.00 km", "--")]
     totals = activity.yearly_totals(df, period="Time Period", measure="Total Distance").collect()
     assert [(r["year"], str(r["total_distance"])) for r in totals] == [("2031", "14.75"), ("2030", "0.00")]
+
+
+def test_csv_header_found_when_files_are_split(spark, tmp_path):
+    from quarry.sources.csv_files import header_layouts, read_csv_files
+    # made-up lines; small split size forces several tasks per file
+    lines = ['"Time Period","Total Distance"'] + [f'"Mar {2000 + i}","{i}.00 km"' for i in range(200)]
+    write(tmp_path / "big.csv", "\n".join(lines) + "\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "512")
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    try:
+        layouts = header_layouts(spark, str(tmp_path))
+        assert list(layouts) == ['"Time Period","Total Distance"']
+        assert read_csv_files(spark, str(tmp_path)).count() == 200
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+        spark.conf.unset("spark.sql.files.openCostInBytes")
