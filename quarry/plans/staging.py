@@ -170,6 +170,8 @@ def train_category_model(rows: DataFrame, seed: int = 7, test_fraction: float =
     from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StringIndexer
 
     train, test = rows.randomSplit([1.0 - test_fraction, test_fraction], seed=seed)
+    if train.isEmpty():
+        raise ValueError("no staging rows with a category to learn from")
     indexer = StringIndexer(inputCol="category", outputCol="label", handleInvalid="keep").fit(train)
     pipeline = Pipeline(stages=[
         indexer,

@@ -36,3 +36,14 @@ def test_fare_model_accuracy(spark, sf_small):
                     F.count_if(F.isnan("predicted_fare") | F.col("predicted_fare").isNull()).alias("bad")).first()
     assert stats["n"] > 0 and stats["bad"] == 0 and stats["mae"] <= 1.0
     assert out.where(F.col("tpep_pickup_datetime") < dt.datetime(2026, 1, 1)).count() == 0
+
+
+def test_models_need_training_rows(spark):
+    import pytest
+    from quarry.plans.trips import TIMESTAMP_COLUMNS, TRIP_COLUMNS
+    cols = ", ".join(f"{c} timestamp_ntz" if c in TIMESTAMP_COLUMNS else f"{c} string" for c in TRIP_COLUMNS)
+    late = spark.createDataFrame([], cols)
+    with pytest.raises(ValueError):
+        trips.fare_model(late)
+    with pytest.raises(ValueError):
+        staging.train_category_model(spark.createDataFrame([], "risk_id string, category string, text string"))
