@@ -20,3 +20,8 @@ def test_passes_parameters(spark, sf_tiny, tmp_path):
 def test_rejects_paths_outside_jobs():
     with pytest.raises(SystemExit):
         resolve("session.build_session")
+
+
+def test_resolves_streaming_jobs():
+    from quarry.streaming.trip_stream import stream_trip_windows
+    assert resolve("streaming.trip_stream.stream_trip_windows") is stream_trip_windows
