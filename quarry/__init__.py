@@ -16,6 +16,8 @@ Layout:
 - ``plans``: the end-to-end jobs, one module per data domain.  Every job takes
   ``(spark, data_dir)`` and returns a DataFrame.
 - ``streaming``: Structured Streaming versions of the incremental jobs.
+
+Any job can be run from the command line: ``python -m quarry <plans.module.job> <data_dir>``.
 """
 
 __version__ = "0.1.0"
