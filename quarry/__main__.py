@@ -4,7 +4,8 @@
     spark-submit --py-files quarry.zip -m quarry plans.trips.trip_daily_totals /data/trips --out /out/daily
 
 The job is named by its dotted path under the package; extra ``--param
-name=value`` pairs are passed to it as keyword arguments (text).  Without
+name=value`` pairs are passed to it as keyword arguments (numbers where the
+value is one, text otherwise).  Without
 ``--out`` the first rows are shown instead.
 """
 
@@ -21,6 +22,17 @@ def resolve(path: str):
     return getattr(importlib.import_module(f"quarry.{module_path}"), name)
 
 
+def parameter(text: str):
+    """A --param value: integers and decimals become numbers, anything else
+    stays text (stamps such as '2025-06-01 00:00:00' included)."""
+    for kind in (int, float):
+        try:
+            return kind(text)
+        except ValueError:
+            pass
+    return text
+
+
 def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="quarry", description=__doc__.splitlines()[0])
     parser.add_argument("job", help="dotted job path, e.g. plans.activity.yearly_distance_totals")
@@ -34,7 +46,7 @@ def main(argv=None) -> None:
 
     from quarry.session import build_session
     spark = build_session(args.master) if args.master else SparkSession.builder.getOrCreate()
-    params = dict(p.split("=", 1) for p in args.param)
+    params = {name: parameter(value) for name, value in (p.split("=", 1) for p in args.param)}
     result = resolve(args.job)(spark, args.data_dir, **params)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)

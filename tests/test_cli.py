@@ -25,3 +25,11 @@ def test_rejects_paths_outside_jobs():
 def test_resolves_streaming_jobs():
     from quarry.streaming.trip_stream import stream_trip_windows
     assert resolve("streaming.trip_stream.stream_trip_windows") is stream_trip_windows
+
+
+def test_numeric_parameters(spark, sf_tiny, tmp_path):
+    from quarry.__main__ import parameter
+    assert parameter("5") == 5 and parameter("0.01") == 0.01 and parameter("2025-06-01 00:00:00") == "2025-06-01 00:00:00"
+    out = str(tmp_path / "preview")
+    main(["plans.trips.ordered_preview", sf_tiny, "--out", out, "--param", "n=5"])
+    assert spark.read.parquet(out).count() == 5
