@@ -31,8 +31,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ROUNDS = 3
 #: Rows that the models are fitted on: labelled ones, and the unlabelled pool.
-MAX_LABELLED = 20_000
-MAX_POOL = 5_000
+MAX_LABELLED = 8_000
+MAX_POOL = 2_000
 #: Probability from which one classifier's opinion teaches the other.
 CONFIDENT = 0.97
 #: Documents at or over this probability are kept.
@@ -52,13 +52,13 @@ def text_features(text: str) -> np.ndarray:
     n = max(1, len(words))
     bands = (f"\0repeated {round(10 * (1 - len(distinct) / n))} {n.bit_length()}", f"\0upper {round(10 * sum(map(str.isupper, words)) / n)}",
              f"\0symbols {min(10, round(5 * len(SYMBOL.findall(text)) / n))}")
-    return np.fromiter((crc32(x.encode()) % FEATURES for x in (*distinct, *bands)), np.int64, len(distinct) + len(bands))
+    return np.fromiter((crc32(x.encode()) % FEATURES for x in (*distinct, *bands)), np.int32, len(distinct) + len(bands))
 
 
 def metadata_features(length: int, values: tuple) -> np.ndarray:
     """Hashes of each metadata value with its position, and of the length's band."""
     keys = [f"{i} {value}" for i, value in enumerate(values)] + [f"length {round(2 * log2(length + 1))}"]
-    return np.array([crc32(x.encode()) % FEATURES for x in keys], np.int64)
+    return np.array([crc32(x.encode()) % FEATURES for x in keys], np.int32)
 
 
 class Rows:
@@ -67,7 +67,7 @@ class Rows:
     def __init__(self, rows: list[np.ndarray]):
         self.sizes = np.array([len(x) for x in rows], np.int64)
         self.starts = np.cumsum(self.sizes) - self.sizes
-        self.features = np.concatenate([*rows, np.zeros(0, np.int64)])
+        self.features = np.concatenate([*rows, np.zeros(0, np.int32)])
 
     def sums(self, weights: np.ndarray) -> np.ndarray:
         return np.add.reduceat(weights[self.features], self.starts) if len(self.sizes) else np.zeros(0)
@@ -80,7 +80,7 @@ def fit_view(rows: list[np.ndarray], labels: np.ndarray, seed: int = 0) -> np.nd
     classes, so a rare telling word outweighs many chance ones.  Fitted by AdaGrad
     over small batches and averaged over the second half of the steps.
     """
-    with_bias = [np.append(x, FEATURES) for x in rows]
+    with_bias = [np.append(x, np.int32(FEATURES)) for x in rows]
     every = Rows(with_bias)
     good = np.bincount(every.features, np.repeat(labels, every.sizes), FEATURES + 1) + 1
     bad = np.bincount(every.features, np.repeat(1 - labels, every.sizes), FEATURES + 1) + 1
@@ -205,11 +205,11 @@ def _sample(rows: DataFrame, known: DataFrame, max_labelled: int, max_pool: int)
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            encoded = [pa.array(x, pa.list_(pa.int64())) for x in _encode(batch.column(3), batch.column(4))]
+            encoded = [pa.array(x, pa.list_(pa.int32())) for x in _encode(batch.column(3), batch.column(4))]
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], *encoded], names=["_id", "label", "held", "text", "metadata"])
 
     kinds = dict(picked.dtypes)
-    return picked.mapInArrow(of_batches, f"_id {kinds['_id']}, label double, held boolean, text array<long>, metadata array<long>")
+    return picked.mapInArrow(of_batches, f"_id {kinds['_id']}, label double, held boolean, text array<int>, metadata array<int>")
 
 
 def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
