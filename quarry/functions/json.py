@@ -27,3 +27,14 @@ def flatten(df: DataFrame, sep: str = ".") -> DataFrame:
         else:
             out.append(top.alias(f.name))
     return df.select(out)
+
+
+def parse_json(text: Column | str) -> Column:
+    """The text as a VARIANT, or NULL if it is not one whole JSON value.
+
+    Spark's parser stops after the first value.  Text after it can't fit into an
+    array and into an object alike, so both are tried around the text.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    alone = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull() & F.try_parse_json(F.concat(F.lit('{"x":'), text, F.lit("}"))).isNotNull()
+    return F.when(alone, F.try_parse_json(text))

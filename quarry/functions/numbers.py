@@ -15,6 +15,10 @@ INTEGER_TEXT = r"^[+-]?[0-9]+$"
 PLAIN_NUMBER = r"^ *[+-]?[0-9]+(\.[0-9]+)? *$"
 
 
+# Holds amounts with all their decimals, so that sums are rounded once, at the end.
+EXACT = "decimal(28,10)"
+
+
 def integer_text(c: Column | str, dtype: str = "bigint") -> Column:
     """Integer value of text that, with surrounding spaces removed, is an
     optional sign and ASCII digits ('01' and ' 1 ' give 1; '1.0' gives NULL)."""

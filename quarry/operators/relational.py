@@ -5,19 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.numbers import integer_text
+from quarry.functions.numbers import EXACT, integer_text
 from quarry.functions.text import quote
 
 
 def sum_by(df: DataFrame, keys, measure: str, drop_null_keys: bool = True,
            dtype: str = "decimal(18,2)", name: str | None = None) -> DataFrame:
-    """Exact sum of ``measure`` per key; missing values are skipped and a
+    """Exact sum of ``measure`` per key, rounded to ``dtype`` once; missing values are skipped and a
     group with none sums to 0.  Rows with a missing key are dropped unless
     ``drop_null_keys`` is false (then NULL is a group of its own)."""
     keys = [keys] if isinstance(keys, str) else list(keys)
     if drop_null_keys:
         df = df.dropna(subset=keys)
-    total = F.coalesce(F.sum(F.col(quote(measure)).cast(dtype)), F.lit(0).cast(dtype)).cast(dtype)
+    total = F.coalesce(F.sum(F.col(quote(measure)).cast(EXACT)), F.lit(0).cast(dtype)).cast(dtype)
     return df.groupBy(*[F.col(quote(k)) for k in keys]).agg(total.alias(name or measure))
 
 

@@ -27,6 +27,9 @@ a value that returns starts a new run.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -87,8 +90,10 @@ def collapse_runs(df: DataFrame, keys, order: str, value: str, span: int = DEFAU
                .withColumn("_offset", F.coalesce(F.sum(F.col("_nseg") - F.col("_continues")).over(earlier), F.lit(0)))
                .withColumn("_continued", F.coalesce(F.lead("_continues").over(by_bucket), F.lit(0))))
 
-    numbered = segments.join(buckets.select(*keys, "_bucket", "_continues", "_continued", "_offset"),
-                             keys + ["_bucket"])
+    names = {k: f"_key_{i}" for i, k in enumerate(keys + ["_bucket"])}
+    buckets = buckets.select(*[F.col(k).alias(name) for k, name in names.items()], "_continues", "_continued", "_offset")
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(name)) for k, name in names.items()])
+    numbered = segments.join(buckets, same).drop(*names.values())
     numbered = numbered.withColumn(
         "run_no", (F.col("_offset") + F.col("_seg") + 1 - F.col("_continues")).cast("bigint"))
     edge = (((F.col("_seg") == 0) & (F.col("_continues") == 1))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.numbers import PLAIN_NUMBER, plain_number
+from quarry.functions.numbers import EXACT, PLAIN_NUMBER, plain_number
 from quarry.functions.text import strip_literal_all, token_at
 from quarry.operators.relational import sum_by
 from quarry.session import read_table
@@ -38,7 +38,7 @@ def yearly_totals(lines: DataFrame, period: str = "time_period",
     """
     cleaned = strip_literal_all(lines.select(period, measure), unit)
     values = cleaned.select(token_at(period, " ", 1).alias("year"),
-                            plain_number(measure, "decimal(18,2)").alias("total_distance"))
+                            plain_number(measure, EXACT).alias("total_distance"))
     return sum_by(values, "year", "total_distance").orderBy(F.col("year").desc())
 
 
@@ -90,11 +90,11 @@ def _clock_seconds(c: str, suffix: str, with_hours: bool):
     if with_hours:
         pattern = r"^([0-9]+):([0-9]{2}):([0-9]{2}) " + suffix + "$"
         parts = [F.regexp_extract(F.col(c), pattern, i).try_cast("bigint") for i in (1, 2, 3)]
-        value = parts[0] * 3600 + parts[1] * 60 + parts[2]
+        value = F.try_add(F.try_multiply(parts[0], F.lit(3600)), parts[1] * 60 + parts[2])
     else:
         pattern = r"^([0-9]+):([0-9]{2}) " + suffix + "$"
         parts = [F.regexp_extract(F.col(c), pattern, i).try_cast("bigint") for i in (1, 2)]
-        value = parts[0] * 60 + parts[1]
+        value = F.try_add(F.try_multiply(parts[0], F.lit(60)), parts[1])
     return F.when(F.col(c).rlike(pattern), value)
 
 
@@ -119,7 +119,7 @@ def typed_months(lines: DataFrame) -> DataFrame:
                 _measure("activity_calories", None, "bigint").alias("calories"),
                 _measure("total_ascent", "m", "bigint").alias("ascent_m"),
                 _measure("average_speed", "kph", "double").alias("speed_kph"),
-                _clock_seconds("average_pace", "/km", False).cast("int").alias("pace_seconds"),
+                _clock_seconds("average_pace", "/km", False).try_cast("int").alias("pace_seconds"),
                 _measure("average_heart_rate", "bpm", "int").alias("heart_rate"),
                 _measure("average_run_cadence", "spm", "int").alias("cadence")))
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
@@ -240,9 +241,10 @@ def full_extract_load(spark: SparkSession, data_dir: str, env: str = DEFAULT_ENV
     """Full load landed as Parquet; returns what the landing folder holds."""
     root = root or scratch_path(spark, "landing")
     path, rows = run_full_load(read_table(spark, data_dir, "crm_pages"), root, env, salt, load_time)
-    if rows == 0:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:  # nothing has ever been landed
         return spark.createDataFrame([], _landed_schema())
-    return spark.read.parquet(path)
 
 
 def delta_extract_load(spark: SparkSession, data_dir: str, env: str = DEFAULT_ENV,

@@ -25,9 +25,10 @@ from quarry.sinks.delivery import request_id, run_delivery, accept_all
 log = logging.getLogger(__name__)
 
 SOURCE_ID = ["source_file", "sheet_name", "row_num"]
-# A sheet has a bounded number of columns; more than this is refused.
-MAX_SHEET_COLUMNS = 10_000
 DEFAULT_BATCH_SIZE = 500
+#: Rows of one group get their updates in order; groups are sent side by side.  Fixed, so
+#: that a repeated run forms the same requests.
+SEND_GROUPS = 64
 
 
 def sheet_key(cells: str = "cells") -> Column:
@@ -36,12 +37,9 @@ def sheet_key(cells: str = "cells") -> Column:
 
 
 def sheet_column_list(columns: DataFrame) -> list[tuple[int, str]]:
-    """(column_id, title) in position order.  The column list is sheet
-    metadata with a hard size bound, so it is collected."""
-    rows = columns.orderBy("pos").select("column_id", "title").limit(MAX_SHEET_COLUMNS + 1).collect()
-    if len(rows) > MAX_SHEET_COLUMNS:
-        raise ValueError(f"sheet has more than {MAX_SHEET_COLUMNS} columns")
-    return [(r["column_id"], r["title"]) for r in rows]
+    """(column_id, title) in position order.  Each becomes a column of the
+    result, so the list is read to the driver like any schema."""
+    return [(r["column_id"], r["title"]) for r in columns.orderBy("pos").select("column_id", "title").collect()]
 
 
 def cell_value(column_id: int) -> Column:
@@ -166,16 +164,19 @@ NESTED_ROW_UPDATES_SQL = SQL_NESTED
 
 
 def sync_updates(updates: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE, send=accept_all) -> DataFrame:
-    """Deliver row updates in batches of ``batch_size`` (by source order),
-    one request per batch with a repeatable id; returns the updates with
-    their ``batch``.  The sheet service only overwrites rows: nothing is
+    """Deliver row updates in batches of ``batch_size`` (by source order) and
+    return the updates with their ``batch``.  A batch is sent as one request with
+    a repeatable id per group of sheet rows, and a group's batches one after the
+    other, so a row never gets an older update after a newer one.  The sheet service only overwrites rows: nothing is
     inserted or deleted."""
     batched = updates.withColumn("batch", F.floor((F.col("source_pos") - 1) / F.lit(batch_size)).cast("bigint"))
     payload = F.to_json(F.array_sort(F.collect_list(F.struct("source_pos", "row_id", "cells"))))
-    requests = (batched.groupBy("batch").agg(payload.alias("payload"), F.count(F.lit(1)).alias("updates"))
-                .withColumn("request_id", request_id(F.col("batch"), F.col("payload"))))
+    group = F.pmod(F.xxhash64("row_id"), F.lit(SEND_GROUPS)).alias("group")
+    requests = (batched.groupBy(group, "batch").agg(payload.alias("payload"), F.count(F.lit(1)).alias("updates"))
+                .withColumn("request_id", request_id(F.col("group"), F.col("batch"), F.col("payload")))
+                .repartition("group").sortWithinPartitions("group", "batch"))
     report = run_delivery(requests, send, items_col="updates")
-    log.info("sheet sync: %d rows updated in %d batches", report["items"], report["delivered"])
+    log.info("sheet sync: %d rows updated in %d requests", report["items"], report["delivered"])
     return batched
 
 

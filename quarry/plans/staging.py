@@ -161,15 +161,16 @@ def category_rows(df: DataFrame) -> DataFrame:
 
 
 def train_category_model(rows: DataFrame, seed: int = 7, test_fraction: float = 0.2):
-    """Fit a text classifier on a seeded random split; returns (model, train,
-    test).  Tokens are hashed into term counts and a multinomial naive Bayes
+    """Fit a text classifier on a seeded split by record id, so copies of a record stay
+    together; returns (model, train, test).  Tokens are hashed into term counts and a multinomial naive Bayes
     model is fitted in one distributed aggregation pass, so training cost
     grows linearly with the rows and needs no iterations."""
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import NaiveBayes
     from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StringIndexer
 
-    train, test = rows.randomSplit([1.0 - test_fraction, test_fraction], seed=seed)
+    held = F.pmod(F.xxhash64("risk_id", F.lit(seed)), F.lit(1000)) < int(1000 * test_fraction)
+    train, test = rows.where(~held), rows.where(held)
     if train.isEmpty():
         raise ValueError("no staging rows with a category to learn from")
     indexer = StringIndexer(inputCol="category", outputCol="label", handleInvalid="keep").fit(train)

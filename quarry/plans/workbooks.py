@@ -6,12 +6,13 @@ stable request id.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.convert import stringify
 from quarry.functions.stamps import as_text
-from quarry.session import read_table
+from quarry.session import materialize, read_table
 from quarry.sinks.delivery import accept_all, request_id, run_delivery
 from quarry.sinks.xml import xml_batches as render_batches
 
@@ -23,8 +24,6 @@ MISSING_CELL = " "
 PLACEHOLDER = "{xml_body}"
 CONFIG_OPTIONS = ["target_table", "folder_id", "csv_separator", "format_options", "import_type",
                   "match_type", "import_options", "format_type"]
-# Request configs are a fixed, small table; more than this is refused.
-MAX_CONFIGS = 10_000
 DEFAULT_LOAD_TIME = "2026-07-01 00:00:00"
 
 
@@ -97,23 +96,15 @@ FROM workbook_rows WHERE sheet_name = '{EXPORT_SHEET}' GROUP BY source_file
 XML_BATCHES_SQL = SQL_BATCHES
 
 
-def config_list(configs: DataFrame) -> list:
-    rows = configs.limit(MAX_CONFIGS + 1).collect()
-    if len(rows) > MAX_CONFIGS:
-        raise ValueError(f"more than {MAX_CONFIGS} request configs")
-    return rows
-
-
 def requests_for(batches: DataFrame, configs: DataFrame) -> DataFrame:
     """One request per (config, batch): the config's options passed through and
     its data template with the placeholder replaced by the batch document.
 
-    The configs are a small fixed table with a checked size bound; they are
-    attached to every batch as a literal array and exploded, so the batches
-    are never shuffled.
+    The configs are settings that a person writes; they are attached to every
+    batch as a literal array and exploded, so the batches are never shuffled.
     """
     items = []
-    for r in config_list(configs):
+    for r in configs.collect():
         fields = [F.lit(r["config_id"]).alias("config_id"), F.lit(r["data_template"]).alias("data_template")]
         fields += [F.lit(r[o]).cast("string").alias(o) for o in CONFIG_OPTIONS]
         items.append(F.struct(*fields))
@@ -188,17 +179,19 @@ def import_sheets(spark: SparkSession, rows: DataFrame, root: str) -> DataFrame:
     """Write each (source_file, sheet_name) as a new table under ``root``
     (``root/source_file=<f>/sheet_name=<s>``) and report rows written and the
     row range per sheet.  Fails, before writing anything, if any target table
-    already exists; existing tables are never overwritten.  Existing tables
-    are found with one listing of ``root``, not one call per sheet."""
-    existing = _existing_sheets(spark, root)
-    if existing:
-        wanted = rows.select("source_file", "sheet_name").distinct().collect()
-        for w in wanted:
-            if (f"source_file={_escape(w['source_file'])}", f"sheet_name={_escape(w['sheet_name'])}") in existing:
-                raise FileExistsError(f"table for {w['source_file']}/{w['sheet_name']} already exists")
-    rows.write.mode("append").partitionBy("source_file", "sheet_name").parquet(root)
-    written = spark.read.parquet(root)
-    return (written.groupBy("source_file", "sheet_name")
+    already exists; existing tables are never overwritten.  Only sheets of
+    this call are reported."""
+    sheet = ["source_file", "sheet_name"]
+    wanted = materialize(rows.select(*sheet).distinct(), "imported_sheets")
+    table = spark.read.schema(rows.schema)
+    try:
+        taken = table.parquet(root).select(*sheet).distinct().join(wanted, sheet, "left_semi").first()
+    except AnalysisException:  # no table yet
+        taken = None
+    if taken:
+        raise FileExistsError(f"table for {taken['source_file']}/{taken['sheet_name']} already exists")
+    rows.write.mode("append").partitionBy(*sheet).parquet(root)
+    return (table.parquet(root).join(wanted, sheet, "left_semi").groupBy(*sheet)
             .agg(F.count(F.lit(1)).alias("rows"), F.min("row_num").alias("first_row"),
                  F.max("row_num").alias("last_row")))
 
@@ -208,32 +201,3 @@ def import_workbooks(spark: SparkSession, path: str, schema, root: str, sheet=No
     under ``root``; refuses to replace an existing table."""
     from quarry.sources.workbooks import read_workbooks
     return import_sheets(spark, read_workbooks(spark, path, schema, sheet), root)
-
-
-def _existing_sheets(spark: SparkSession, root: str) -> set:
-    """(source_file=<f>, sheet_name=<s>) folder names already under ``root``,
-    from one listing (through Spark itself when the JVM is not reachable)."""
-    try:
-        jvm = spark.sparkContext._jvm
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
-    except Exception:
-        from pyspark.errors import AnalysisException
-        try:
-            found = spark.read.parquet(root).select("source_file", "sheet_name").distinct().collect()
-        except AnalysisException:
-            return set()
-        return {(f"source_file={_escape(r[0])}", f"sheet_name={_escape(r[1])}") for r in found}
-    pattern = jvm.org.apache.hadoop.fs.Path(f"{root}/source_file=*/sheet_name=*")
-    found = pattern.getFileSystem(conf).globStatus(pattern) or []
-    return {(st.getPath().getParent().getName(), st.getPath().getName()) for st in found}
-
-
-def _escape(value: str) -> str:
-    """Partition folder text for a value, as Spark writes it."""
-    out = []
-    for ch in value:
-        if ch in '"#%\'*/:=?\\\x7f{[]^' or ord(ch) < 0x20:
-            out.append("%%%02X" % ord(ch))
-        else:
-            out.append(ch)
-    return "".join(out)

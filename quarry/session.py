@@ -9,7 +9,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None,
                   app_name: str = "quarry", extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs assume.
 
@@ -17,12 +17,12 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     query execution with partition coalescing and skew-join splitting, Arrow
     for the pandas paths, streaming state in RocksDB (off-heap, so large
     keyed state such as one row per record id does not live on the JVM
-    heap), and no web UI.
+    heap), and no web UI.  Without ``shuffle_partitions`` Spark's own default
+    holds.
     """
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
@@ -34,6 +34,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
     )
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -11,11 +13,8 @@ def landing_path(root: str, env: str, source: str, table: str) -> str:
 
 
 def _normalise(path: str) -> str:
-    p = path.rstrip("/")
-    for prefix in ("file://", "file:"):
-        if p.startswith(prefix):
-            p = p[len(prefix):]
-    return p
+    """The path without scheme and host, as either may be left to the defaults."""
+    return re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "", path.rstrip("/"))
 
 
 def reads_from(df: DataFrame, path: str) -> bool:

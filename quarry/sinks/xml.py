@@ -19,6 +19,7 @@ from quarry.functions.text import quote
 NAME_CHAR = re.compile(r"[^A-Za-z0-9_.\-]")
 NAME_START = re.compile(r"^[A-Za-z_]")
 # Replacements applied in order; '&' first so later entities stay intact.
+FORBIDDEN = "[\\x00-\\x08\\x0B\\x0C\\x0E-\\x1F\\uFFFE\\uFFFF]"
 ESCAPES = [("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"), ("\r", "&#13;")]
 
 
@@ -42,6 +43,8 @@ def xml_tags(names) -> list[str]:
 
 
 def escape_text(c: Column) -> Column:
+    """Text for an XML document; characters that XML 1.0 doesn't allow are left out."""
+    c = F.regexp_replace(c, FORBIDDEN, "")
     for raw, entity in ESCAPES:
         c = F.replace(c, F.lit(raw), F.lit(entity))
     return c

@@ -13,21 +13,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
+from quarry.functions.json import parse_json
+
 # Fields extracted from every CRM record, in landing order.
 RECORD_FIELDS = ["Id", "OwnerId", "IsDeleted", "Name", "CreatedDate",
                  "CreatedById", "LastModifiedDate", "LastModifiedById"]
 
 
-def page_schema(fields=RECORD_FIELDS) -> StructType:
-    record = StructType([StructField(f, StringType()) for f in fields])
+def page_schema() -> StructType:
+    """A page with each record still as JSON text."""
     return StructType([StructField("totalSize", LongType()),
-                       StructField("records", ArrayType(record))])
+                       StructField("records", ArrayType(StringType()))])
 
 
-def parse_payload(payload: Column | str, fields=RECORD_FIELDS) -> Column:
+def parse_payload(payload: Column | str) -> Column:
     """The payload as a struct; a payload that is not valid JSON gives NULL fields."""
     payload = F.col(payload) if isinstance(payload, str) else payload
-    return F.from_json(payload, page_schema(fields))
+    return F.when(parse_json(payload).isNotNull(), F.from_json(payload, page_schema()))
 
 
 def records_to_table(pages: DataFrame, fields=RECORD_FIELDS,
@@ -35,11 +37,13 @@ def records_to_table(pages: DataFrame, fields=RECORD_FIELDS,
     """One all-text row per record of every page, with the page's ``keep``
     columns and ``record_pos``, the record's 0-based position in its page.
 
-    Pages with an empty or unparsable records array give no rows.  The explode
+    Pages with an empty or unparsable records array give no rows; a record that is
+    not an object gives a row of NULLs.  The explode
     runs inside the scan's stage, so no shuffle is needed.
     """
-    parsed = pages.select(*keep, parse_payload("payload", fields).alias("page"))
-    exploded = parsed.select(*keep, F.posexplode(F.col("page.records")).alias("record_pos", "r"))
+    parsed = pages.select(*keep, parse_payload("payload").alias("page"))
+    record = StructType([StructField(f, StringType()) for f in fields])
+    exploded = parsed.select(*keep, F.posexplode(F.col("page.records")).alias("record_pos", "text")).withColumn("r", F.from_json("text", record))
     return exploded.select(*keep, F.col("record_pos").cast("int").alias("record_pos"),
                            *[F.col("r").getField(f).alias(f) for f in fields])
 

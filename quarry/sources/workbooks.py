@@ -49,8 +49,10 @@ def column_index(letters: str) -> int:
 
 
 def _text_of(node) -> str:
-    """Concatenated text of <t> elements below ``node`` (rich text runs included)."""
-    return "".join(t.text or "" for t in node.iter(_q("t")))
+    """Concatenated text of <t> elements of ``node`` and its rich text runs; phonetic
+    guides are not part of the text."""
+    runs = [node, *node.iter(_q("r"))]
+    return "".join(t.text or "" for run in runs for t in run.findall(_q("t")))
 
 
 def sheet_parts(zf: zipfile.ZipFile) -> list[tuple[str, str]]:

@@ -14,12 +14,11 @@ BATCH_COLUMN = "batch_id"
 
 def table_stream(spark: SparkSession, data_dir: str, table: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """The table's Parquet file(s) in ``data_dir`` read as a file stream."""
+    """The table ``data_dir/<table>.parquet``, one file or a folder of part files, read as
+    a file stream.  Fails if there is none."""
     schema = spark.read.parquet(os.path.join(data_dir, f"{table}.parquet")).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}.parquet")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
+    # A stream's path may only name a single file through a pattern.
+    return folder_stream(spark, os.path.join(data_dir, f"{table}.parque[t]"), schema, max_files_per_trigger)
 
 
 def folder_stream(spark: SparkSession, folder: str, schema,

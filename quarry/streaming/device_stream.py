@@ -48,12 +48,13 @@ def delay_seconds() -> F.Column:
 def late_readings(readings: DataFrame, watermark: str = WATERMARK) -> DataFrame:
     """Per device and reading day: readings that arrived more than an hour
     after they were taken, and the largest delay.  The watermark on reading
-    time bounds both the duplicate state and the daily windows."""
-    timed = (readings.where(F.col("read_at").isNotNull())
+    time bounds both the duplicate state and the daily windows.  Only late
+    readings are held to find copies."""
+    timed = (readings.where(F.col("read_at").isNotNull()).withColumn("delay", delay_seconds())
+             .where(F.col("delay") > LATE_AFTER_SECONDS)
              .withColumn("_event", utc_instant("read_at"))
              .withWatermark("_event", watermark))
-    unique = timed.dropDuplicates(["device_id", "seq", "_event"])
-    late = unique.withColumn("delay", delay_seconds()).where(F.col("delay") > LATE_AFTER_SECONDS)
+    late = timed.dropDuplicates(["device_id", "seq", "_event"])
     agg = (late.groupBy("device_id", F.window("_event", "1 day").alias("d"))
            .agg(F.count(F.lit(1)).alias("late_readings"), F.max("delay").alias("max_delay_seconds")))
     return agg.select("device_id", F.to_date(utc_wall_clock(F.col("d.start"))).alias("read_date"), "late_readings",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.numbers import plain_number
+from quarry.functions.numbers import EXACT, plain_number
 from quarry.functions.stamps import utc_instant, utc_wall_clock
 from quarry.plans.trips import PICKUP, vendor_of
 from quarry.session import scratch_path
@@ -27,7 +27,7 @@ def window_counts(trips: DataFrame, window: str = WINDOW, watermark: str = WATER
              .withWatermark("_event", watermark))
     agg = (timed.groupBy(F.window("_event", window).alias("w"), vendor_of().alias("vendor"))
            .agg(F.count(F.lit(1)).alias("trips"),
-                F.coalesce(F.sum(plain_number("fare_amount", "decimal(18,2)")), zero)
+                F.coalesce(F.sum(plain_number("fare_amount", EXACT)), zero)
                 .cast("decimal(18,2)").alias("fare_total")))
     return agg.select(utc_wall_clock(F.col("w.start")).alias("window_start"),
                       utc_wall_clock(F.col("w.end")).alias("window_end"),
