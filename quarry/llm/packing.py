@@ -75,7 +75,7 @@ class WordEncoder:
         words = [text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for text in texts]
         if len(self.known) > REMEMBERED_WORDS:
             self.known = {}
-        new = list(set().union(*words) - self.known.keys())
+        new = [word for word in set().union(*words) if word not in self.known]
         for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             self.known[word] = np.array(found.ids, "<u4").tobytes()
         return (b"".join(map(self.known.__getitem__, x)) for x in words)

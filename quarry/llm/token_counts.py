@@ -25,8 +25,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 VOCABULARY_FILE = "piece_bpe_32k.model"
 WORD_START = "▁"
-#: Nodes a task holds before it starts anew.
-MAX_NODES = 1 << 19
+#: Nodes and counted words that a task holds before it starts either anew.
+MAX_NODES = 1 << 20
 #: Log probability of each byte of a character outside the vocabulary.
 BYTE_SCORE = -14.0
 
@@ -47,26 +47,29 @@ class CountTrie:
     """Piece counts of words; a node is a number, and the root is 0."""
 
     def __init__(self, scores: dict[str, float]):
-        self.scores = scores
-        self.longest = max(map(len, scores), default=1)
+        # Every ending of a piece, so that a search backwards stops where no piece goes on.
+        self.endings = {piece[start:]: None for piece in scores for start in range(len(piece))} | scores
+        self.count: dict[str, int] = {}
         self.clear()
 
     def clear(self) -> None:
         self.child: dict[int, int] = {}
         self.best, self.pieces = [0.0], [0]
-        self.count: dict[str, int] = {}
 
     def insert(self, word: str) -> None:
         """Store the word's count; ties between segmentations go to fewer pieces."""
-        text, path, node, scores = WORD_START + word, [0], 0, self.scores.get
+        text, path, node, endings = WORD_START + word, [0], 0, self.endings
         for end, letter in enumerate(text, 1):
             key = node << 21 | ord(letter)
             node = self.child.get(key)
             if node is None:
                 size = 1 if letter == WORD_START else len(letter.encode())
                 best, pieces = self.best[path[-1]] + size * BYTE_SCORE, self.pieces[path[-1]] + size
-                for start in range(max(0, end - self.longest), end):
-                    score = scores(text[start:end])
+                for start in range(end - 1, -1, -1):
+                    ending = text[start:end]
+                    if ending not in endings:
+                        break
+                    score = endings[ending]
                     if score is not None:
                         score += self.best[path[start]]
                         count = self.pieces[path[start]] + 1
@@ -79,11 +82,14 @@ class CountTrie:
         self.count[word] = self.pieces[node]
 
     def total(self, words: list[str]) -> int:
-        for word in set(words) - self.count.keys():
-            self.insert(word)
+        for word in set(words):
+            if word not in self.count:
+                self.insert(word)
         total = sum(map(self.count.__getitem__, words))
         if len(self.best) > MAX_NODES:
             self.clear()
+        if len(self.count) > MAX_NODES:
+            self.count = {}
         return total
 
 
