@@ -114,12 +114,9 @@ class Items:
 
 
 def _search(rows: DataFrame, items: Items, min_score: float) -> DataFrame:
-    known = rows.sparkSession.sparkContext.broadcast(items)
-
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = known.value
         for batch in batches:
-            out = [(doc, *x) for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)) for x in table.passages(text.as_py())]
+            out = [(doc, *x) for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)) for x in items.passages(text.as_py())]
             if out:
                 columns = [list(x) for x in zip(*out)]
                 yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(columns, (
@@ -135,13 +132,12 @@ def _search(rows: DataFrame, items: Items, min_score: float) -> DataFrame:
     joined = shared.join(rare, "item").where(F.arrays_overlap("seeds", "rare") | (F.size("seeds") > 1)).drop("seeds", "rare")
 
     def align(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        table = known.value
         for frame in frames:
             scores = np.zeros(len(frame))
             order = np.argsort(frame["words"].str.len().to_numpy(), kind="stable")
             for at in range(0, len(order), _ALIGNED_AT_ONCE):
                 part = order[at:at + _ALIGNED_AT_ONCE]
-                scores[part] = alignment_scores([table.words[i] for i in frame["item"].iloc[part]], frame["words"].iloc[part].tolist())
+                scores[part] = alignment_scores([items.words[i] for i in frame["item"].iloc[part]], frame["words"].iloc[part].tolist())
             yield frame.drop(columns="words").assign(score=scores)[scores >= min_score]
 
     aligned = joined.mapInPandas(align, "item int, id long, first_word long, last_word long, score double")

@@ -109,9 +109,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     the fullest length needs.
     """
     pieces = materialize(pieces, "packing")
-    spark = pieces.sparkSession
     histogram = pieces.groupBy("length").count().toPandas()
-    plan = spark.sparkContext.broadcast(Places(plan_sequences(dict(zip(histogram["length"], histogram["count"])), capacity)))
+    places = Places(plan_sequences(dict(zip(histogram["length"], histogram["count"])), capacity))
     groups = 1 + int(histogram["count"].max() if len(histogram) else 0) // NUMBERED_TOGETHER
     keys = [F.col(f"`{c}`") for c in pieces.columns]
     dealt = pieces.withColumn("_group", F.pmod(F.xxhash64(*keys), F.lit(groups)))
@@ -122,7 +121,6 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     numbered = dealt.withColumn("_own", own).join(first, ["length", "_group"])
 
     def place(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        places = plan.value
         for frame in frames:
             number = frame.pop("_number").to_numpy()
             frame["sequence_id"], frame["offset"] = places.of(frame["length"].to_numpy(), number)

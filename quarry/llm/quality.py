@@ -173,12 +173,11 @@ def score_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     if len(known) < 2:
         return docs.select(*[F.col(f"`{c}`") for c in carry], *[F.lit(float(known[0]) if len(known) else None).cast("double").alias(c) for c in SCORES])
     model = CoTrained(sample["text"].tolist(), sample["metadata"].tolist(), sample["label"].to_numpy(float), sample["held"].to_numpy(bool), rounds)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             text, metadata = _encode(batch.column(0), batch.column(1))
-            arrays = [pa.array(x) for x in shared.value.scores(text, metadata)]
+            arrays = [pa.array(x) for x in model.scores(text, metadata)]
             yield pa.RecordBatch.from_arrays([*batch.columns[2:], *arrays], names=[*carry, *SCORES])
 
     schema = StructType([*docs.select(*[F.col(f"`{c}`") for c in carry]).schema, *[StructField(c, DoubleType()) for c in SCORES]])
