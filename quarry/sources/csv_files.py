@@ -7,12 +7,13 @@ from pyspark.sql.types import StructType
 
 
 def read_csv(spark: SparkSession, paths, schema: StructType, check_header: bool = True,
-             timestamp_format: str | None = None) -> DataFrame:
+             timestamp_format: str | None = None, null_text: str | None = None) -> DataFrame:
     """Read headed CSV files with a declared, ordered schema.
 
     With ``check_header`` every file's header must list the schema's names in
     order, or the read fails (a file with an extra or missing column would
     otherwise shift values silently).  Unparsable typed values become NULL.
+    With ``null_text`` only that text is NULL; without it, empty fields are.
     """
     reader = (spark.read.schema(schema)
               .option("header", True)
@@ -20,6 +21,8 @@ def read_csv(spark: SparkSession, paths, schema: StructType, check_header: bool
               .option("mode", "PERMISSIVE"))
     if timestamp_format:
         reader = reader.option("timestampFormat", timestamp_format)
+    if null_text is not None:
+        reader = reader.option("nullValue", null_text)
     return reader.csv(paths)
 
 

@@ -34,9 +34,13 @@ COMPACT_EVERY = 20
 
 
 def run_updates(updates: DataFrame, output: str, checkpoint: str, keys, available_now: bool = True,
-                compact_every: int = COMPACT_EVERY):
+                compact_every: int = COMPACT_EVERY, reduce=None, order=(BATCH_COLUMN,)):
     """Run an update-mode stream until the available input is processed.
 
+    The row of a key with the greatest ``order`` columns is current, by default
+    that of the latest micro-batch.  ``reduce`` is applied to each micro-batch
+    before it is written.
+
     Each micro-batch's changed rows go to ``output/updates/batch_id=<n>``,
     replacing that folder, so a micro-batch replayed after a failure rewrites
     the same rows.  Every ``compact_every`` batches the newest snapshot and
@@ -48,10 +52,11 @@ def run_updates(updates: DataFrame, output: str, checkpoint: str, keys, availabl
     keys = list(keys)
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        batch = reduce(batch) if reduce else batch
         batch.write.mode("overwrite").parquet(f"{output}/updates/{BATCH_COLUMN}={batch_id}")
         if (batch_id + 1) % compact_every == 0:
             spark = batch.sparkSession
-            current = current_table(spark, output, keys, batch.columns, upto=batch_id)
+            current = current_table(spark, output, keys, batch.columns, upto=batch_id, order=order)
             current.write.mode("overwrite").parquet(f"{output}/snapshots/upto={batch_id}")
 
     writer = (updates.writeStream.outputMode("update").foreachBatch(write)
@@ -91,9 +96,11 @@ def _list_ids_with_spark(spark: SparkSession, folder: str, prefix: str) -> list[
         return []
 
 
-def current_table(spark: SparkSession, output: str, keys, columns, upto: int | None = None) -> DataFrame | None:
-    """Latest row per key over the newest snapshot (at or before ``upto``) and
-    the updates written after it; None when nothing has been written."""
+def current_table(spark: SparkSession, output: str, keys, columns, upto: int | None = None,
+                  order=(BATCH_COLUMN,)) -> DataFrame | None:
+    """The row per key with the greatest ``order`` columns over the newest snapshot
+    (at or before ``upto``) and the updates written after it; None when nothing
+    has been written."""
     snapshots = [i for i in _list_ids(spark, f"{output}/snapshots", "upto") if upto is None or i < upto]
     batches = [i for i in _list_ids(spark, f"{output}/updates", BATCH_COLUMN) if upto is None or i <= upto]
     base = max(snapshots) if snapshots else -1
@@ -109,14 +116,14 @@ def current_table(spark: SparkSession, output: str, keys, columns, upto: int | N
         return None
     rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     others = [c for c in columns if c not in keys]
-    best = latest_per_key(rows, keys, [BATCH_COLUMN], others)
+    best = latest_per_key(rows, keys, order, others)
     return best.select(*columns)
 
 
-def latest_updates(spark: SparkSession, output: str, keys, columns, schema) -> DataFrame:
-    """The final table: for every key, the row from the latest micro-batch
-    that updated it."""
-    table = current_table(spark, output, list(keys), list(columns))
+def latest_updates(spark: SparkSession, output: str, keys, columns, schema, order=(BATCH_COLUMN,)) -> DataFrame:
+    """The final table: for every key, the row with the greatest ``order`` columns,
+    by default that from the latest micro-batch that updated it."""
+    table = current_table(spark, output, list(keys), list(columns), order=order)
     if table is None:
         return spark.createDataFrame([], schema).select(*columns)
     return table

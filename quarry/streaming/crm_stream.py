@@ -3,37 +3,36 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quarry.functions.stamps import version_time
+from quarry.operators.versions import latest_per_key
 from quarry.plans.crm import SQL_RECORDS, _sql_stamp
 from quarry.session import scratch_path
 from quarry.sources.api_pages import RECORD_FIELDS, records_to_table
 from quarry.streaming.common import latest_updates, run_updates, stream_paths, table_stream
 
 COLUMNS = RECORD_FIELDS + ["version_at"]
+#: What makes a version of a record win, most telling first.
+VERSION_ORDER = ["version_at", "extract_id", "page_id", "record_pos"]
 
 
-def current_by_id(pages: DataFrame) -> DataFrame:
-    """The best record per Id over all pages seen so far: latest version time
-    (missing loses), ties to the greater extract_id, page_id, record_pos.
-
-    The reduction is a max, which is associative, commutative and idempotent,
-    so the result does not depend on arrival order or batch boundaries and a
-    page applied twice changes nothing.
-    """
-    recs = records_to_table(pages).withColumn("version_at", version_time("LastModifiedDate", "CreatedDate"))
-    order = ["version_at", "extract_id", "page_id", "record_pos"]
-    best = F.max(F.struct(*order, *RECORD_FIELDS[1:])).alias("best")
-    agg = recs.groupBy("Id").agg(best)
-    return agg.select("Id", *[F.col("best." + c).alias(c) for c in RECORD_FIELDS[1:]], F.col("best.version_at"))
+def best_versions(pages: DataFrame) -> DataFrame:
+    """The best record per Id of some pages: latest version time (missing
+    loses), ties to the greater extract_id, page_id, record_pos."""
+    records = records_to_table(pages).withColumn("version_at", version_time("LastModifiedDate", "CreatedDate"))
+    return latest_per_key(records, ["Id"], VERSION_ORDER, RECORD_FIELDS[1:])
 
 
 def run_upsert(spark: SparkSession, pages_stream: DataFrame, root: str, compact_every: int = 20) -> DataFrame:
+    """Reduce every micro-batch on its own, and all batches when the table is read.
+
+    The reduction is a max, so the result does not depend on arrival order or batch
+    boundaries, a page applied twice changes nothing, and no state is held between
+    batches."""
     checkpoint, output = stream_paths(root)
-    current = current_by_id(pages_stream)
-    run_updates(current, output, checkpoint, ["Id"], compact_every=compact_every)
-    return latest_updates(spark, output, ["Id"], COLUMNS, current.schema)
+    run_updates(pages_stream, output, checkpoint, ["Id"], compact_every=compact_every,
+                reduce=best_versions, order=VERSION_ORDER)
+    return latest_updates(spark, output, ["Id"], COLUMNS, best_versions(pages_stream).schema, order=VERSION_ORDER)
 
 
 def stream_delta_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

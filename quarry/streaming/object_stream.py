@@ -5,19 +5,20 @@ one row saying what it holds and how many records load from it."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.sources.json_objects import as_array, classify, people_array
 
-OBJECT_SCHEMA = "value string, object_key string"
-
 
-def write_object_files(objects: DataFrame, folder: str) -> None:
-    """Write every object's body as its own file under
-    ``folder/object_key=<key>/``, adding to what is there."""
-    (objects.select("object_key", F.col("body").alias("value"))
-     .write.mode("append").partitionBy("object_key").text(folder))
+def key_below(folder: str) -> Column:
+    """The path of the file that a row was read from, relative to ``folder``."""
+    # url_decode would turn a plus sign into a space.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    root = "/" + re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:/*", "", folder).strip("/") + "/"
+    return F.substr(path, F.instr(path, root) + F.lit(len(root)))
 
 
 def object_summary(objects: DataFrame) -> DataFrame:
@@ -34,16 +35,16 @@ def ingest_objects(spark: SparkSession, landing: str, archive: str, checkpoint:
                    max_files_per_trigger: int | None = None) -> None:
     """Process object files that arrived in ``landing`` since the last run.
 
-    Files are read whole; the object key comes from the folder name.  The
-    summary rows go to a Parquet file sink, whose commit log makes the output
-    exactly-once; processed files are archived to ``archive`` once committed.
+    Files are read whole, from all sub-folders; an object's key is its file's path
+    below ``landing``.  The summary rows go to a Parquet file sink, whose commit log
+    makes the output exactly-once.  Processed files are archived to ``archive`` when
+    the next micro-batch begins, so those of the last one stay until more arrive.
     """
-    reader = (spark.readStream.format("text").option("wholetext", True)
-              .option("cleanSource", "archive").option("sourceArchiveDir", archive)
-              .schema(OBJECT_SCHEMA))
+    reader = (spark.readStream.format("text").option("wholetext", True).option("recursiveFileLookup", True)
+              .option("cleanSource", "archive").option("sourceArchiveDir", archive))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.load(landing).select("object_key", F.col("value").alias("body"))
+    stream = reader.load(landing).select(key_below(landing).alias("object_key"), F.col("value").alias("body"))
     query = (object_summary(stream).writeStream.format("parquet").outputMode("append")
              .option("checkpointLocation", checkpoint).option("path", output)
              .trigger(availableNow=True).start())

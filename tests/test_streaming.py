@@ -63,19 +63,21 @@ def test_upsert_independent_of_arrival_order(spark, sf_tiny, tmp_path):
 
 def test_object_ingestion_exactly_once(spark, tmp_path):
     # made-up objects for the test, one truncated and one of unknown kind
-    objs = spark.createDataFrame([
-        ("indicators/a.json", '[{"Country Code": "X", "Year": "2001", "Value": 1.5}, {"Year": null}]'),
-        ("people/p.json", '{"people": [{"name": "n", "tags": []}]}'),
-        ("people/bad.json", '{"people": [{"name": '),
-        ("misc/m.json", '{}')], "object_key string, body string")
-    landing, archive = str(tmp_path / "landing"), str(tmp_path / "archive")
-    ck, out = str(tmp_path / "ck"), str(tmp_path / "out")
-    object_stream.write_object_files(objs.limit(2), landing)
-    object_stream.ingest_objects(spark, landing, archive, ck, out)
-    object_stream.write_object_files(objs.subtract(objs.limit(2)), landing)
-    object_stream.ingest_objects(spark, landing, archive, ck, out)
-    object_stream.ingest_objects(spark, landing, archive, ck, out)
-    got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
-    assert got == [("indicators/a.json", "indicators", True, 2), ("misc/m.json", "other", False, 0),
+    first = {"indicators/2024/a b+c%41é.json": '[{"Country Code": "X", "Year": "2001", "Value": 1.5}, {"Year": null}]',
+             "people/p.json": '{"people": [{"name": "n", "tags": []}]}'}
+    second = {"people/bad.json": '{"people": [{"name": ', "misc/m.json": "{}"}
+    landing, archive = tmp_path / "landing", tmp_path / "archive"
+
+    def ingest(objects):
+        for key, body in objects.items():
+            (landing / key).parent.mkdir(parents=True, exist_ok=True)
+            (landing / key).write_text(body)
+        object_stream.ingest_objects(spark, str(landing), str(archive), str(tmp_path / "ck"), str(tmp_path / "out"))
+
+    for objects in (first, second, {}):
+        ingest(objects)
+    got = sorted(tuple(r) for r in spark.read.parquet(str(tmp_path / "out")).collect())
+    assert got == [("indicators/2024/a b+c%41é.json", "indicators", True, 2), ("misc/m.json", "other", False, 0),
                    ("people/bad.json", "people", False, 0), ("people/p.json", "people", True, 1)]
-    assert os.path.exists(archive)
+    archived = {path.name for path in archive.rglob("*.json")}
+    assert archived >= {"a b+c%41é.json", "p.json"}
