@@ -174,6 +174,9 @@ def spans_text(spans: Column) -> Column:
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: finds of each kind, a digest of the pattern finds and all spans."""
     found = scan(read_table(spark, data_dir, "documents").select("doc_id", "text"))
-    count = {kind: F.size(F.filter("found", lambda x, kind=kind: x["kind"] == kind)).cast("long") for kind in (*PATTERNS, RANDOM)}
-    return found.select("doc_id", *[n.alias(f"n_{kind}") for kind, n in count.items()],
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("found", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *[count(kind) for kind in (*PATTERNS, RANDOM)],
                         F.sha2(spans_text(F.col("base")), 256).alias("base_sha256"), spans_text(F.col("found")).alias("spans"))

@@ -52,3 +52,13 @@ def test_redaction(spark):
 
 def test_empty_table(spark):
     assert secrets.scan(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_each_document_counts_its_finds(spark, tmp_path):
+    spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    rows = secrets.document_secrets(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [row.doc_id for row in rows] == list(range(len(TEXTS)))
+    for row, base in zip(rows, map(base_spans, TEXTS)):
+        assert row.base_sha256 == hashlib.sha256(base.encode()).hexdigest()
+        assert [row[f"n_{kind}"] for kind in KINDS] == [base.count(f"{kind}:") for kind in KINDS]
+        assert row.n_random == row.spans.count("random:")
