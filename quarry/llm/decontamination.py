@@ -1,47 +1,48 @@
 """Find training documents that hold benchmark items, copied or edited.
 
-Word n-grams of the items are looked up in every document.  The rare ones among
-them are the seeds: a document that shares one with an item is aligned with the
-item around it (Smith-Waterman over words), and the score says how much of the
-item the document holds.
+The score of a document and an item is that of their best alignment (Smith-Waterman
+over words), so it says how much of the item the document holds.  Only passages that
+share too few words and word pairs with an item to reach the least score are not
+aligned with it; no copy is lost by that.
 """
 
 from __future__ import annotations
 
 import re
 import sys
-from collections.abc import Iterator
-from itertools import repeat
+from collections.abc import Iterable, Iterator
+from itertools import islice, repeat
+from math import ceil
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.session import materialize, read_table
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-SEED_WORDS = 4
+MIN_WORDS = 4
 MIN_SCORE = 0.5
 #: Items looked up in one pass over the documents; more items take more passes.
 ITEMS_PER_PASS = 20_000
 MATCH, MISMATCH, GAP = 2, -1, -1
 _ALIGNED_AT_ONCE = 512
+_WORDS_AT_ONCE = 1 << 15
 WORD = re.compile(r"\w+")
 
 
 def contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  item_id_col: str = "item_id", item_text_col: str = "text",
-                 seed_words: int = SEED_WORDS, min_score: float = MIN_SCORE) -> DataFrame:
+                 min_words: int = MIN_WORDS, min_score: float = MIN_SCORE) -> DataFrame:
     """(``id_col``, ``item_id_col``, score, first_word, last_word) for every document
     and item whose best alignment scores ``min_score`` or more, where 1 is an exact
     copy of the whole item.  The word positions bound the passage searched.
 
     Case and punctuation don't count.  Null texts count as empty.  Items of fewer
-    words than a seed match nothing.  Repeated items are reported each; a repeated
+    than ``min_words`` words match nothing.  Repeated items are reported each; a repeated
     document id is reported once per item, with its best score.
     """
     spark = docs.sparkSession
@@ -54,7 +55,7 @@ def contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text
     found = None
     for turn in range(passes):
         some = texts.where(F.col("part") % passes == turn).toPandas()
-        part = _search(rows, Items(some["text"].tolist(), seed_words), min_score)
+        part = _search(rows, Items(some["text"].tolist(), min_words, min_score), min_score)
         names = spark.createDataFrame([(i, [int(x) for x in ids] + [None] * (n > 0)) for i, (ids, n) in enumerate(zip(some["ids"], some["nameless"]))],
                                       "item int, names array<long>")
         part = part.join(names, "item").select("id", F.explode("names").alias("name"), "score", "first_word", "last_word")
@@ -63,84 +64,144 @@ def contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text
 
 
 class Items:
-    """Benchmark items as word numbers, with a sorted table of their n-grams.
-    Words outside the items share the number 0."""
+    """Benchmark items as word numbers, grouped by length.  Words outside the items
+    share the number 0."""
 
-    def __init__(self, texts: list[str], seed_words: int):
+    def __init__(self, texts: list[str], min_words: int, min_score: float):
         words = [WORD.findall(text.lower()) for text in texts]
         self.number = {word: n for n, word in enumerate(sorted(set().union(*words)), 1)} if words else {}
-        self.words = [np.fromiter(map(self.number.__getitem__, x), np.int32, len(x)) for x in words]
-        self.n = seed_words
-        grams = [self.grams(x) for x in self.words]
-        sizes = [len(x) for x in grams]
-        gram = np.concatenate([*grams, np.zeros(0, np.uint64)])
-        order = np.argsort(gram, kind="stable")
-        self.gram = gram[order]
-        self.item = np.repeat(np.arange(len(texts)), sizes)[order]
-        self.at = np.concatenate([*map(np.arange, sizes), np.zeros(0, np.int64)])[order]
-
-    def grams(self, words: np.ndarray) -> np.ndarray:
-        """A hash for each n-gram; alignment makes up for equal hashes."""
-        out = np.zeros(max(0, len(words) - self.n + 1), np.uint64)
-        for k in range(self.n):
-            out = (out ^ words[k:k + len(out)].astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
-            out ^= out >> np.uint64(29)
-        return out
-
-    def passages(self, text: str) -> Iterator[tuple[int, int, int, np.ndarray, np.ndarray]]:
-        """(item, first word, last word, word numbers, seeds) for each stretch of the
-        text that may hold an item: n-grams in common whose places agree up to the
-        item's length."""
-        words = WORD.findall(text.lower())
-        numbers = np.fromiter(map(self.number.get, words, repeat(0)), np.int32, len(words))
-        full = np.flatnonzero(np.convolve(numbers > 0, np.ones(self.n, np.int32), "valid") == self.n) if len(numbers) >= self.n else []
-        if not len(full):
-            return
-        gram = self.grams(numbers)[full]
-        low, high = np.searchsorted(self.gram, gram, "left"), np.searchsorted(self.gram, gram, "right")
-        copies = high - low
-        if not copies.any():
+        self.words = [np.fromiter(map(self.number.__getitem__, x), np.int64, len(x)) for x in words]
+        uses = np.bincount(np.concatenate([*map(np.unique, self.words), np.zeros(0, np.int64)]), minlength=len(self.number) + 1)
+        groups = {}
+        for item, x in enumerate(self.words):
+            if len(x) >= max(1, min_words):
+                # Each word of a passage that matches nothing costs half a match.
+                span = max(1, ceil(len(x) * (MATCH + 1 - MATCH * min_score)))
+                groups.setdefault((span - 1).bit_length(), []).append(item)
+        self.groups = [Group(bits, np.array(members), self.words, uses, min_score) for bits, members in sorted(groups.items())]
+
+    def passages(self, texts: Iterable[str]) -> Iterator[tuple[int, int, int, int, np.ndarray]]:
+        """(text, item, first word, last word, word numbers) for each stretch of the
+        texts that may hold an item.  Long texts are searched in overlapping pieces."""
+        overlap = 1 << self.groups[-1].bits if self.groups else 0
+        held, size = [], 0
+        for at, text in enumerate(texts):
+            words = WORD.findall(text.lower())
+            numbers = np.fromiter(map(self.number.get, words, repeat(0)), np.int64, len(words))
+            for start in range(0, max(1, len(numbers) - overlap), _WORDS_AT_ONCE):
+                held.append((at, start, numbers[start:start + _WORDS_AT_ONCE + overlap]))
+                size += len(held[-1][2]) + 64
+                if size >= _WORDS_AT_ONCE:
+                    yield from self._passages(held)
+                    held, size = [], 0
+        if held:
+            yield from self._passages(held)
+
+    def _passages(self, held: list[tuple[int, int, np.ndarray]]) -> Iterator[tuple[int, int, int, int, np.ndarray]]:
+        for group in self.groups:
+            for piece, item, first, last in group.passages([x for *_, x in held]):
+                text, start, numbers = held[piece]
+                yield text, item, start + first, start + last, numbers[first:last]
+
+
+class Group:
+    """Items whose copies span at most 2 ** ``bits`` words, so that every copy lies in
+    two adjacent cells of that many words.
+
+    A copy of m matches and e edits has at most e + 1 runs of matches, hence m - e - 1
+    or more word pairs in common with the item.  As its score is 2 m - e, words and
+    pairs in common add up to that score less 1.  Without a common pair, nearly all
+    words are there, and so is one of the item's few rarest.
+    """
+
+    def __init__(self, bits: int, members: np.ndarray, words: list[np.ndarray], uses: np.ndarray, min_score: float):
+        self.bits, self.members, self.base = bits, members, len(uses)
+        own = [words[i] for i in members]
+        self.sizes = np.array([len(x) for x in own])
+        self.least = np.ceil(MATCH * min_score * self.sizes - 1 - 1e-9).astype(np.int64)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.width = min(8 << bits, 4096)  # equal columns only let more through
+        self.columns = np.concatenate(own) % self.width
+        self.copy = np.concatenate([_copies(x) for x in own])
+        keys, items, places = [], [], []
+        for item, x in enumerate(own):
+            rarest = np.argsort(uses[x], kind="stable")[:max(0, len(x) - max(1, self.least[item]) + 1)]
+            keys += [x[:-1] * self.base + x[1:], np.unique(x[rarest]) * self.base]
+            items.append(np.full(len(keys[-2]) + len(keys[-1]), item))
+            places += [np.arange(1, len(x)), np.zeros(len(keys[-1]), np.int64)]
+        keys, items, places = map(np.concatenate, (keys, items, places))
+        order = np.argsort(keys, kind="stable")
+        self.keys, starts, self.copies = np.unique(keys[order], return_index=True, return_counts=True)
+        self.first, self.item, self.place = starts, items[order], places[order]
+
+    def passages(self, texts: list[np.ndarray]) -> Iterator[tuple[int, int, int, int]]:
+        """(text, item, first word, last word)"""
+        lengths = np.array([len(x) for x in texts])
+        numbers, text = np.concatenate(texts), np.repeat(np.arange(len(texts)), lengths)
+        # An empty cell after each text keeps it apart from the next.
+        cells = np.maximum(1, (lengths + (1 << self.bits) - 1) >> self.bits)
+        start = np.cumsum(cells + 1) - cells - 1
+        cell = start[text] + ((np.arange(len(numbers)) - (np.cumsum(lengths) - lengths)[text]) >> self.bits)
+        owner = np.repeat(np.arange(len(texts)), cells + 1)
+        nth = np.arange(len(owner)) - start[owner]
+        begins = (nth == 0) | (nth < cells[owner] - 1)
+
+        known = np.flatnonzero(numbers)
+        paired = known[:-1][(np.diff(known) == 1) & (np.diff(text[known]) == 0)]
+        keys = np.concatenate([numbers[known] * self.base, numbers[paired] * self.base + numbers[paired + 1]])
+        entry = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        hit = self.keys[entry] == keys
+        entry, at = entry[hit], cell[np.concatenate([known, paired])[hit]]
+        copies = self.copies[entry]
+        posting = _ranges(self.first[entry], copies)
+        at = np.repeat(at, copies)
+        wide = self.sizes.max() + 1
+        met = self.item[posting] * wide + self.place[posting]
+        every = len(self.sizes) * wide
+        met = np.unique(np.concatenate([(at * every + met)[begins[at]], ((at - 1) * every + met)[begins[at - 1]]]))
+        pair, which = np.unique(met // wide, return_inverse=True)
+        if not len(pair):
             return
-        entry = np.repeat(low - np.cumsum(copies) + copies, copies) + np.arange(copies.sum())
-        item, start = self.item[entry], np.repeat(full, copies) - self.at[entry]
-        order = np.lexsort((start, item))
-        item, start, seed = item[order], start[order], self.gram[entry[order]]
-        sizes = np.array([len(self.words[i]) for i in item])
-        cuts = np.flatnonzero((np.diff(item) != 0) | (np.diff(start) > sizes[1:] // 2)) + 1
-        for a, b in zip([0, *cuts], [*cuts, len(item)]):
-            slack = sizes[a] // 2
-            first, last = max(0, int(start[a]) - slack), min(len(numbers), int(start[b - 1]) + int(sizes[a]) + slack)
-            yield int(item[a]), first, last, numbers[first:last], np.unique(seed[a:b]).view(np.int64)
+        common = np.bincount(which, met % wide > 0).astype(np.int64)
+        block, item = np.divmod(pair, len(self.sizes))
+
+        counts = np.bincount(cell[known] * self.width + numbers[known] % self.width, minlength=len(owner) * self.width)
+        sizes = self.sizes[item]
+        word = _ranges(self.starts[item], sizes)
+        column = np.repeat(block * self.width, sizes) + self.columns[word]
+        there = counts[column] + counts[column + self.width] >= self.copy[word]
+        common += np.add.reduceat(there, np.cumsum(sizes) - sizes, dtype=np.int64)
+        for n in np.flatnonzero(common >= self.least[item]):
+            own, first = owner[block[n]], int(nth[block[n]]) << self.bits
+            yield int(own), int(self.members[item[n]]), first, min(int(lengths[own]), first + (2 << self.bits))
+
+
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its size, end to end."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
+def _copies(words: np.ndarray) -> np.ndarray:
+    """For each word, how many times it has occurred so far."""
+    order = np.argsort(words, kind="stable")
+    out = np.empty(len(words), np.int64)
+    out[order] = np.arange(len(words)) - np.searchsorted(words[order], words[order]) + 1
+    return out
 
 
 def _search(rows: DataFrame, items: Items, min_score: float) -> DataFrame:
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = [(doc, *x) for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)) for x in items.passages(text.as_py())]
-            if out:
-                columns = [list(x) for x in zip(*out)]
-                yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(columns, (
-                    pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.list_(pa.int32()), pa.list_(pa.int64())))],
-                    names=["id", "item", "first_word", "last_word", "words", "seeds"])
-
-    shared = materialize(rows.mapInArrow(of_batches, "id long, item int, first_word long, last_word long, words array<int>, seeds array<long>"), "shared_ngrams")
-    seeds = shared.select("item", F.explode("seeds").alias("seed"))
-    common = seeds.groupBy("item", "seed").agg(F.count(F.lit(1)).alias("n"))
-    rank = F.percent_rank().over(Window.partitionBy("item").orderBy("n"))
-    rare = common.select("item", "seed", rank.alias("rank")).where("rank <= 0.5").groupBy("item").agg(F.collect_set("seed").alias("rare"))
-    # Several common n-grams of an item in one place are as telling as a rare one.
-    joined = shared.join(rare, "item").where(F.arrays_overlap("seeds", "rare") | (F.size("seeds") > 1)).drop("seeds", "rare")
-
-    def align(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            scores = np.zeros(len(frame))
-            order = np.argsort(frame["words"].str.len().to_numpy(), kind="stable")
-            for at in range(0, len(order), _ALIGNED_AT_ONCE):
-                part = order[at:at + _ALIGNED_AT_ONCE]
-                scores[part] = alignment_scores([items.words[i] for i in frame["item"].iloc[part]], frame["words"].iloc[part].tolist())
-            yield frame.drop(columns="words").assign(score=scores)[scores >= min_score]
-
-    aligned = joined.mapInPandas(align, "item int, id long, first_word long, last_word long, score double")
+            passages = items.passages(text.as_py() for text in batch.column(1))
+            while some := list(islice(passages, _ALIGNED_AT_ONCE)):
+                some.sort(key=lambda x: len(x[4]))
+                text, item, first, last, words = zip(*some)
+                scores = alignment_scores([items.words[i] for i in item], words)
+                good = np.flatnonzero(scores >= min_score)
+                columns = batch.column(0).take(pa.array(np.array(text)[good])), np.array(item, np.int32)[good], scores[good], np.array(first)[good], np.array(last)[good]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=["id", "item", "score", "first_word", "last_word"])
+
+    aligned = rows.mapInArrow(of_batches, "id long, item int, score double, first_word long, last_word long")
     best = F.max(F.struct("score", (-F.col("first_word")).alias("first"), "last_word")).alias("best")
     return aligned.groupBy("id", "item").agg(best).select(
         "id", "item", "best.score", (-F.col("best.first")).alias("first_word"), "best.last_word")

@@ -55,6 +55,22 @@ def test_copies_are_found_and_clean_documents_are_not(spark, monkeypatch):
     assert all(got[x] == 1 for x in exact) and 0.5 <= got[3, 2] < 1 and 0.5 <= got[4, 3] < 1
 
 
+def test_every_copy_that_scores_enough_is_found(spark):
+    """Whatever the edits and the other documents, as when each pair is aligned."""
+    items = [prose(n) for n in (7, 8, 12, 16, 33, 50)]
+    texts = []
+    for item in items:
+        words = item.split()
+        middle = len(words) // 2
+        texts += [item, " ".join([*words[:middle], "changed", *words[middle + 1:]]), " ".join(f"{word} added" for word in words)]
+        texts += [f"{prose(40)} " + " ".join("changed" if i % n == n - 1 else word for i, word in enumerate(words)) + f" {prose(200)}" for n in (2, 3, 4)]
+    got = {(r.doc_id, r.item_id): r.score for r in dc.contaminated(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"),
+                                                                   spark.createDataFrame([*enumerate(items)], "item_id long, text string")).collect()}
+    scores = {(i, j): plain_score(item.split(), text.split()) for i, text in enumerate(texts) for j, item in enumerate(items)}
+    assert got == {x: score for x, score in scores.items() if score >= 0.5}
+    assert {(1, 0), (2, 0), (7, 1), (8, 1), (10, 1), (11, 1)} <= set(got)
+
+
 def test_empty_tables(spark):
     docs, none = spark.createDataFrame([(1, ITEMS[0])], "doc_id long, text string"), "text string"
     assert dc.contaminated(docs, spark.createDataFrame([], f"item_id long, {none}")).count() == 0
