@@ -3,7 +3,8 @@
 A random rotation (three rounds of random signs and a fast Hadamard transform) turns
 every unit vector, and its nearest signed axis is its bucket.  Each of several tables
 has its own rotation.  A query also looks into the buckets of its next nearest axes;
-all vectors met there are ranked by their exact cosine.
+all vectors met there are ranked by their exact cosine.  A query that meets too few is
+compared with all vectors.
 """
 
 from __future__ import annotations
@@ -73,7 +74,8 @@ def nearest(vectors: DataFrame, is_query, k: int = 5, id_col: str = "vec_id", ve
     of the same length only.  Of repeated ids each vector competes, and the nearest counts.
 
     Of equal vectors only the ``k + 1`` smallest ids can be among anyone's nearest, so the
-    index keeps no more of them.  Full buckets are cut into parts.
+    index keeps no more of them.  Full buckets are cut into parts.  Fewer than ``k`` are
+    found only where there are no more.
     """
     array = F.col(f"`{vector_col}`").cast("array<double>")
     sound = F.forall(array, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(array, lambda x: x != 0)
@@ -81,6 +83,18 @@ def nearest(vectors: DataFrame, is_query, k: int = 5, id_col: str = "vec_id", ve
     rank = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
     index = rows.select("id", "vector").withColumn("rank", rank).where(F.col("rank") <= k + 1).drop("rank")
     placed = materialize(_placed(index, tables, 1, axes).union(_placed(rows.where("asks").select("id", "vector"), tables, probes, axes)), "neighbours")
+    near = materialize(_best(placed, k), "neighbours")
+    full = near.where(F.col("rank") == k).select(F.col("query_id").alias("id"))
+    short = materialize(rows.where("asks").join(full, "id", "left_anti").select(F.size("vector").cast("string").alias("bucket"), "asks", "id", "vector"), "neighbours")
+    if not short.isEmpty():
+        every = index.select(F.size("vector").cast("string").alias("bucket"), F.lit(False).alias("asks"), "id", "vector")
+        every = materialize(every.join(short.select("bucket").distinct(), "bucket", "left_semi").union(short), "neighbours")
+        near = near.join(full.withColumnRenamed("id", "query_id"), "query_id", "left_semi").union(_best(every, k))
+    return near.select("query_id", "rank", F.col("id").alias(id_col), "score")
+
+
+def _best(placed: DataFrame, k: int) -> DataFrame:
+    """(query_id, id, score, rank): the nearest that each query meets in its buckets."""
     sizes = placed.where("not asks").groupBy("bucket").agg(F.ceil(F.count(F.lit(1)) / PART).cast("int").alias("parts"))
     dealt = placed.join(sizes, "bucket").withColumn("part", F.explode(
         F.when(F.col("asks"), F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array(F.pmod(F.hash("id"), "parts")))))
@@ -88,8 +102,7 @@ def nearest(vectors: DataFrame, is_query, k: int = 5, id_col: str = "vec_id", ve
            .mapInPandas(lambda frames: _ranked(frames, k), "query_id long, id long, score double"))
     best = met.groupBy("query_id", "id").agg(F.max("score").alias("score"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
-    return (best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-            .select("query_id", "rank", F.col("id").alias(id_col), "score"))
+    return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
 
 def _placed(rows: DataFrame, tables: int, probes: int, axes: int) -> DataFrame:

@@ -44,6 +44,17 @@ def test_ties_odd_vectors_and_full_buckets(spark, monkeypatch):
     assert got == brute_force(rows, lambda i: True, 5)
 
 
+def test_queries_that_meet_too_few_are_compared_with_all(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "PART", 100)
+    rng = np.random.default_rng(5)
+    schema = "vec_id long, embedding array<double>"
+    few = [(i, x) for i, x in enumerate(rng.normal(size=(10, 64)).tolist())]
+    assert found(neighbours.nearest(spark.createDataFrame(few, schema), F.lit(True), tables=2)) == brute_force(few, lambda i: True, 5)
+    centre = rng.normal(size=64)
+    lone = [(i, x) for i, x in enumerate([(-centre).tolist(), *(centre + 0.001 * rng.normal(size=(400, 64))).tolist()])]
+    assert found(neighbours.nearest(spark.createDataFrame(lone, schema), F.col("vec_id") == 0, tables=2)) == brute_force(lone, lambda i: i == 0, 5)
+
+
 def test_fewer_than_k_and_none(spark):
     schema = "vec_id long, embedding array<double>"
     assert found(neighbours.nearest(spark.createDataFrame([(1, [1.0]), (2, [2.0])], schema), F.lit(True))) == {1: [(2, 1.0)], 2: [(1, 1.0)]}
