@@ -1,8 +1,9 @@
 """Find licence notices in texts.
 
-Texts are normalised (lower case, no punctuation) and cut into sentences, and each
-sentence is compared with the licence templates by the Dice coefficient over word
-bigrams.  A template can only match sentences of about its own size, and only those
+Texts are normalised (lower case, no punctuation) and cut into sentences.  As notices
+are often wrapped, or stand among lines without a full stop, each line of a sentence and
+each run of adjacent lines is compared with the licence templates, by the Dice
+coefficient over word bigrams.  A template can only match runs of about its own size, and only those
 that share one of its rarer bigrams; no other pair is scored.
 
 Everything is built from SQL expressions.
@@ -48,28 +49,53 @@ NOTICES = [
 
 
 def sentences(text: Column) -> Column:
-    """The normalised sentences and lines of a text."""
+    """The normalised sentences of a text, with their line breaks.  An empty line ends
+    a sentence, too."""
     plain = F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}.!?\n]+", " ")
-    return F.split(plain, r"[.!?]+ |\n")
+    return F.split(plain, r"[.!?]+[ \n]+|\n ?\n[ \n]*")
 
 
-def bigrams(sentence: Column) -> Column:
+def bigrams(words: Column) -> Column:
     """The distinct pairs of adjacent words."""
-    words = F.filter(F.split(sentence, r"[ .!?]+"), lambda word: word != "")
     return F.array_distinct(F.zip_with(F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))), F.slice(words, F.lit(2), F.size(words)), lambda a, b: F.concat_ws(" ", a, b)))
 
 
+def words_of(sentence: Column) -> Column:
+    return F.filter(F.split(sentence, r"[ .!?\n]+"), lambda word: word != "")
+
+
+def line_runs(sentence: Column, most: int) -> Column:
+    """(first, end, words) for each line of a sentence and each run of adjacent lines
+    of up to ``most`` words.  Runs overlap if their places do."""
+    tokens = F.filter(F.split(F.regexp_replace(sentence, r"\n", " \n "), r"[ .!?]+"), lambda token: token != "")
+    breaks = F.filter(F.transform(tokens, lambda token, i: F.when(token == "\n", i + 1)), lambda i: i.isNotNull())
+    breaks = F.concat(F.array(F.lit(0)), breaks, F.array(F.size(tokens) + 1))
+
+    def runs_from(first: Column, n: Column) -> Column:
+        ends = F.filter(F.slice(breaks, n + 2, F.lit(most)), lambda end, lines: (lines == 0) | (end - first - 1 - lines <= most))
+        return F.transform(ends, lambda end: F.struct(first.alias("first"), end.alias("end"), F.filter(
+            F.slice(tokens, first + 1, end - first - 1), lambda token: token != "\n").alias("words")))
+
+    return F.flatten(F.transform(breaks, runs_from))
+
+
+def apart(matches: Column) -> Column:
+    """The matches that overlap no earlier one that is kept."""
+    return F.aggregate(matches, F.filter(matches, lambda _: F.lit(False)), lambda kept, match: F.when(
+        F.exists(kept, lambda other: (other["first"] < match["end"]) & (match["first"] < other["end"])), kept).otherwise(F.concat(kept, F.array(match))))
+
+
 def license_notices(docs: DataFrame, templates: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_dice: float = MIN_DICE) -> DataFrame:
     """(``id_col``, license, score, n_notices) for each licence that a document names: the
-    best Dice coefficient and the number of sentences for which no other licence scored
-    higher (ties go to the first name).
+    best Dice coefficient and the number of its notices.  Where matches overlap, the one
+    with the highest score counts (then the longest, then the first name).
 
     ``templates`` holds license and notice (one sentence of two words or more) and is a
     short list, read once to the driver.  Null and empty texts name no licence.  Rows that
     repeat an id add up their sentences.
     """
     known = templates.where("license is not null and notice is not null").distinct().withColumn("sentence", F.explode(sentences(F.col("notice"))))
-    known = known.select("license", bigrams(F.col("sentence")).alias("notice")).where(F.size("notice") > 0).distinct().collect()
+    known = known.select("license", bigrams(words_of(F.col("sentence"))).alias("notice")).where(F.size("notice") > 0).distinct().collect()
     common = Counter(pair for row in known for pair in row["notice"])
     rows = []
     for row in known:
@@ -78,13 +104,18 @@ def license_notices(docs: DataFrame, templates: DataFrame, id_col: str = "doc_id
         rows += [(row["license"], row["notice"], pair) for pair in rarest]
     spark, schema = docs.sparkSession, "license string, notice array<string>, pair string"
     telling = sorted({pair for *_, pair in rows})
+    most = 1 + int(max((len(row["notice"]) for row in known), default=0) * (2 - min_dice) / min_dice + 1e-9)
+    tells = F.exists("pairs", lambda pair: pair.isin(telling))
     found = docs.select(F.col(f"`{id_col}`").alias("id"), F.posexplode(sentences(F.col(f"`{text_col}`"))).alias("at", "sentence"))
-    found = found.select("id", "at", bigrams(F.col("sentence")).alias("pairs")).where(F.exists("pairs", lambda pair: pair.isin(telling)))
+    found = found.withColumn("pairs", bigrams(words_of(F.col("sentence")))).where(tells)
+    found = found.withColumn("runs", line_runs(F.col("sentence"), most)).select("id", "at", F.xxhash64("sentence").alias("whole"), F.explode("runs").alias("run"))
+    found = found.select("id", "at", "whole", "run.first", "run.end", bigrams(F.col("run.words")).alias("pairs")).where(tells)
     size, other = F.size("pairs"), F.size("notice")
     near = (size >= min_dice / (2 - min_dice) * other - 1e-9) & (other >= min_dice / (2 - min_dice) * size - 1e-9)
     tried = found.withColumn("pair", F.explode("pairs")).join(F.broadcast(spark.createDataFrame(rows, schema)), "pair").where(near)
     scored = tried.withColumn("score", 2 * F.size(F.array_intersect("pairs", "notice")) / (size + other)).where(F.col("score") >= min_dice - 1e-9)
-    best = scored.groupBy("id", "at", "pairs").agg(F.min(F.struct((-F.col("score")).alias("less"), "license")).alias("best"))
+    match = F.struct((-F.col("score")).alias("less"), (-size).alias("shorter"), "license", "first", "end")
+    best = scored.groupBy("id", "at", "whole").agg(F.sort_array(F.collect_set(match)).alias("matches")).select("id", F.explode(apart(F.col("matches"))).alias("best"))
     return best.groupBy("id", "best.license").agg((-F.min("best.less")).alias("score"), F.count(F.lit(1)).alias("n_notices")).select(
         F.col("id").alias(id_col), "license", "score", "n_notices")
 

@@ -1,6 +1,7 @@
 """Licence notices on made-up texts, against a plain comparison of every pair."""
 
 import re
+import textwrap
 
 from quarry.llm import licenses
 
@@ -36,6 +37,20 @@ def test_every_pair_compared_gives_the_same(spark):
     assert got == want and set(want) == {0, 1, 2, 7, 8, 9, None}
 
 
+def test_wrapped_notices_are_found_whole(spark):
+    long = [(name, notice) for name, notice in licenses.NOTICES if len(notice) > 100]
+    docs, want = [], {}
+    for name, notice in long:
+        for width, mark in ((72, ""), (80, " * "), (40, "# ")):
+            lines = "\n".join(mark + line for line in ["Made by some people", *textwrap.wrap(notice, width), "and some code"])
+            want[len(docs)] = name, 1.0, 1
+            docs.append((len(docs), f"A title\n\n{lines}\n"))
+    two = "\n".join(["Licensed under the MIT License", *textwrap.wrap(long[-1][1].rstrip(".:"), 60), "Licensed under CC BY 4.0"])
+    got = licenses.license_notices(spark.createDataFrame([*docs, (-1, two)], "doc_id long, text string"), spark.createDataFrame(licenses.NOTICES, "license string, notice string")).collect()
+    assert {r.doc_id: (r.license, r.score, r.n_notices) for r in got if r.doc_id >= 0} == want and len(got) == len(want) + 3
+    assert {r.license for r in got if r.doc_id < 0} == {"MIT", long[-1][0], "CC-BY-4.0"}
+
+
 def test_empty_tables(spark):
     templates = spark.createDataFrame(licenses.NOTICES, "license string, notice string")
     docs = spark.createDataFrame([(1, TEXTS[0])], "doc_id long, text string")
