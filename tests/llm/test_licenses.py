@@ -2,6 +2,7 @@
 
 import re
 import textwrap
+import time
 
 from quarry.llm import licenses
 
@@ -51,6 +52,17 @@ def test_wrapped_notices_are_found_whole(spark):
     assert {r.license for r in got if r.doc_id < 0} == {"MIT", long[-1][0], "CC-BY-4.0"}
 
 
+def test_long_lists_of_short_lines(spark):
+    """A notice among 50,000 lines of one word, and one with each word on its own line."""
+    words, notice = "\n".join(f"word{i % 997}" for i in range(25_000)), "Licensed under the MIT License"
+    split = licenses.NOTICES[6][1].rstrip(".").replace(" ", "\n")
+    docs = spark.createDataFrame([(1, f"{words}\n{notice}\n{words}"), (2, f"{words}\n{split}\n{words}"), (3, f"{notice}\n" * 5000)], "doc_id long, text string")
+    started = time.monotonic()
+    rows = licenses.license_notices(docs, spark.createDataFrame(licenses.NOTICES, "license string, notice string")).collect()
+    assert {tuple(r) for r in rows} == {(1, "MIT", 1.0, 1), (2, licenses.NOTICES[6][0], 1.0, 1), (3, "MIT", 1.0, 5000)}
+    assert time.monotonic() - started < 60
+
+
 def test_empty_tables(spark):
     templates = spark.createDataFrame(licenses.NOTICES, "license string, notice string")
     docs = spark.createDataFrame([(1, TEXTS[0])], "doc_id long, text string")
