@@ -5,14 +5,16 @@ by pattern.  Any other long token is tried for randomness.  Its encoding (hex, b
 or base64) gives an alphabet, over which three tests are made: chi-squared for even
 use of the symbols, runs above and below the middle, and serial correlation.  A token
 counts as a secret if none of them speaks against random symbols, and if ordinary
-writing would use the symbols so evenly so seldom that the share of false finds among
-tokens of about its length stays under a limit (Benjamini-Hochberg).
+writing gives such a token so seldom that the share of false finds among tokens of about
+its length stays under a limit (Benjamini-Hochberg).
 
 Everything is built from SQL expressions.  Positions count code points, ends excluded.
 """
 
 from __future__ import annotations
 
+from math import log10
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -35,11 +37,22 @@ REJECT = 0.01
 FALSE_SHARE = 0.001
 #: Lengths from which tokens are judged among themselves.
 LENGTH_BANDS = (20, 28, 40, 64)
-#: Sum of the squared symbol frequencies in ordinary identifiers of mixed case.
-COINCIDENCE = 0.05
+#: How often each letter stands in English prose, in per cent.
+LETTERS = {"a": 8.2, "b": 1.5, "c": 2.8, "d": 4.3, "e": 12.7, "f": 2.2, "g": 2.0, "h": 6.1, "i": 7.0, "j": 0.15, "k": 0.77, "l": 4.0, "m": 2.4,
+           "n": 6.7, "o": 7.5, "p": 1.9, "q": 0.095, "r": 6.0, "s": 6.3, "t": 9.1, "u": 2.8, "v": 0.98, "w": 2.4, "x": 0.15, "y": 2.0, "z": 0.074}
+#: What follows what in ordinary names, paths and slugs: lower case, upper case, digit or
+#: other sign; in per cent.
+FOLLOWS = {"ll": 80, "lu": 10, "ld": 4, "ls": 6, "ul": 45, "uu": 45, "ud": 5, "us": 5, "dl": 8, "du": 8, "dd": 75, "ds": 9, "sl": 45, "su": 25, "sd": 25, "ss": 5}
 #: Steps in which the tail chances are counted, per power of ten.
 STEPS = 20
 REPLACEMENT = "[SECRET]"
+#: Matches whose places are added up together.
+STRETCH = 256
+
+
+def let(value: Column, use) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
 def find_spans(text: Column, pattern: str, group: int = 0, least: int = 0, with_value: bool = False) -> Column:
@@ -59,8 +72,18 @@ def find_spans(text: Column, pattern: str, group: int = 0, least: int = 0, with_
         span = F.struct(start.alias("start"), end.alias("end"), *[part["match"].alias("value")] * with_value)
         return F.struct(end.alias("at"), F.when(part["n"] >= least, F.concat(state["found"], F.array(span))).otherwise(state["found"]).alias("found"))
 
+    # An array that grows is copied each time, so spans are gathered in stretches, which
+    # are then moved to where the ones before them end.
     start = F.struct(F.lit(0).cast("long").alias("at"), none.alias("found"))
-    return F.when(text.rlike(pattern), F.aggregate(parts, start, step, lambda state: state["found"])).otherwise(none)
+    stretches = let(parts, lambda parts: F.transform(F.sequence(F.lit(0), F.floor(F.size(parts) / STRETCH).cast("int")), lambda i: F.aggregate(
+        F.slice(parts, i * STRETCH + 1, F.lit(STRETCH)), start, step)))
+
+    def join(stretches: Column) -> Column:
+        ends = F.aggregate(stretches, F.array(F.lit(0).cast("long")), lambda ends, x: F.concat(ends, F.array(F.element_at(ends, -1) + x["at"])))
+        return F.flatten(F.zip_with(stretches, F.slice(ends, F.lit(1), F.size(stretches)), lambda x, before: F.transform(x["found"], lambda span: F.struct(
+            (span["start"] + before).alias("start"), (span["end"] + before).alias("end"), *[span["value"].alias("value")] * with_value))))
+
+    return F.when(text.rlike(pattern), let(stretches, join)).otherwise(none)
 
 
 def _normal(z: Column) -> Column:
@@ -68,9 +91,30 @@ def _normal(z: Column) -> Column:
     return 1 / (1 + F.exp(-F.greatest(F.least(1.5976 * z + 0.07056 * z * z * z, F.lit(600.0)), F.lit(-600.0))))
 
 
+def _ordinary(plain: Column) -> Column:
+    """How much likelier a token is as ordinary writing than as random symbols of its
+    alphabet (column ``k``), once for each of the three alphabets it might have had.
+
+    By Markov's inequality, ordinary writing gives a ratio this small at most this often.
+    Tokens all in capitals are read as if in lower case.
+    """
+    plain = F.when(plain.rlike("[a-z]"), plain).otherwise(F.lower(plain))
+    kinds = F.regexp_replace(F.regexp_replace(F.regexp_replace(F.regexp_replace(plain, "[a-z]", "l"), "[A-Z]", "u"), "[0-9]", "d"), "[^lud]", "s")
+    sign = {c: share / 100 for c, share in LETTERS.items()} | dict.fromkeys("0123456789", 1 / 10) | dict.fromkeys("+/", 1 / 2)
+
+    def logs(shares: dict[str, float]) -> Column:
+        return F.create_map(*[F.lit(x) for key, share in shares.items() for x in (key, log10(share))])
+
+    add = (F.lit(0.0), lambda total, x: total + x)
+    signs = F.aggregate(F.transform(F.split(F.lower(plain), ""), lambda c: F.element_at(logs(sign), c)), *add)
+    pairs = F.transform(F.sequence(F.lit(1), F.length(plain) - 1), lambda i: F.substring(kinds, i, 2))
+    order = F.aggregate(F.transform(pairs, lambda pair: F.element_at(logs({pair: share / 100 for pair, share in FOLLOWS.items()}), pair)), *add)
+    return F.pow(F.lit(10.0), F.least(F.lit(0.0), log10(3) + signs + order + F.length(plain) * F.log10("k")))
+
+
 def _tests(tokens: DataFrame) -> DataFrame:
-    """Adds ``random`` (no test speaks against random symbols) and ``ordinary`` (the
-    chance that ordinary writing of this length uses its symbols as evenly)."""
+    """Adds ``random`` (no test speaks against random symbols) and ``ordinary`` (a bound on
+    the chance that ordinary writing looks as much like random symbols)."""
     plain = F.translate(F.regexp_replace("value", "=+$", ""), "-_", "+/")
     lower = F.lower(plain)
     is_hex = lower.rlike("^[0-9a-f]+$") & ((plain == lower) | (plain == F.upper(plain)))
@@ -97,10 +141,8 @@ def _tests(tokens: DataFrame) -> DataFrame:
     add = (F.lit(0.0), lambda total, x: total + x)
     serial = F.sqrt("n") * F.aggregate(follow, *add) / F.aggregate(F.transform("code", lambda x: x * x), *add)
     least = F.least("even", "steady", 2 * _normal(-F.abs(serial)))
-    shift = F.col("n") * (F.col("k") * F.greatest(F.lit(COINCIDENCE), 1.9 / F.col("k")) - 1)
-    distance = (F.col("chi") - freedom - shift) / F.sqrt(2 * (freedom + 2 * shift))
     has_both = F.col("s").rlike("[0-9]") & F.col("s").rlike("[A-Za-z]")
-    return rows.withColumn("random", has_both & (3 * least >= REJECT)).withColumn("ordinary", _normal(distance))
+    return rows.withColumn("random", has_both & (3 * least >= REJECT)).withColumn("ordinary", _ordinary(plain))
 
 
 def _band(length: Column) -> Column:
@@ -121,13 +163,11 @@ def scan(docs: DataFrame, text_col: str = "text") -> DataFrame:
     base = F.sort_array(F.concat(*[ranked(find_spans(text, *how), rank, kind) for rank, (kind, how) in enumerate(PATTERNS.items())]))
     kept = F.struct(*[F.col(f"`{c}`") for c in carried]) if carried else F.lit(0)
     rows = docs.select(kept.alias("row"), base.alias("base"), find_spans(text, TOKEN, with_value=True).alias("tokens"))
-    outside = F.filter("tokens", lambda x: ~F.exists("base", lambda y: (y["start"] < x["end"]) & (x["start"] < y["end"])))
-    rows = materialize(rows.withColumn("tokens", outside), "secrets")
-    secret = random_tokens(rows.select(F.explode("tokens.value").alias("value")))
+    rows = materialize(rows, "secrets")
     plain = rows.where(F.size("tokens") == 0).select("row", "base", F.col("base").alias("found"))
-    tried = rows.where(F.size("tokens") > 0).withColumn("key", F.expr("uuid()"))
-    tried = materialize(tried, "secrets")
-    each = tried.select("key", F.explode("tokens").alias("x")).select("key", "x.*")
+    tried = materialize(rows.where(F.size("tokens") > 0).withColumn("key", F.expr("uuid()")), "secrets")
+    each = materialize(outside(tried), "secrets")
+    secret = random_tokens(each.select("value"))
     spans = (each.join(secret, "value").groupBy("key")
              .agg(F.collect_list(F.struct("start", F.lit(len(PATTERNS)).alias("rank"), "end", F.lit(RANDOM).alias("kind"))).alias("more")))
     more = F.coalesce("more", F.array().cast(dict(plain.dtypes)["base"]))
@@ -135,6 +175,16 @@ def scan(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return plain.union(tried).select(*[F.col(f"row.`{c}`").alias(c) for c in carried], "base", "found")
 
 
+def outside(rows: DataFrame) -> DataFrame:
+    """(key, start, end, value) of the ``tokens`` that overlap nothing in ``base``."""
+    spans = F.concat(F.transform("base", lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end"), F.lit(None).cast("string").alias("value"))), "tokens")
+    each = rows.select("key", F.explode(spans).alias("x")).select("key", "x.*")
+    known = F.isnull("value")
+    forth, back = (Window.partitionBy("key").orderBy(order) for order in (F.asc("start"), F.desc("start")))
+    each = each.withColumn("before", F.max(F.when(known, F.col("end"))).over(forth)).withColumn("after", F.min(F.when(known, F.col("start"))).over(back))
+    return each.where(~known & F.coalesce(F.col("before") <= F.col("start"), F.lit(True)) & F.coalesce(F.col("after") >= F.col("end"), F.lit(True))).drop("before", "after")
+
+
 def random_tokens(values: DataFrame) -> DataFrame:
     """The distinct ones of ``value`` that are secrets by the tests.
 
@@ -153,18 +203,28 @@ def random_tokens(values: DataFrame) -> DataFrame:
 
 def redact(docs: DataFrame, text_col: str = "text", replacement: str = REPLACEMENT) -> DataFrame:
     """``docs`` with each secret in its text replaced; texts without any stay as they are."""
-    marked = scan(docs.withColumn("_text", F.col(f"`{text_col}`")), text_col)
+    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("whole"), F.col(f"`{text_col}`").cast("string").alias("text"))
+    marked = scan(whole.withColumn("kept", F.col("text")), "text")
+    text = F.col("kept")
 
     def step(state: Column, span: Column) -> Column:
-        new = span["start"] >= state["at"]
-        gap = F.substring(F.col("_text"), state["at"] + 1, span["start"] - state["at"])
-        parts = F.when(new, F.concat(state["parts"], F.array(F.concat(gap, F.lit(replacement))))).otherwise(state["parts"])
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), parts.alias("parts"))
+        gap = F.array(F.struct(state["at"].alias("start"), span["start"].alias("end")))
+        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.when(span["start"] >= state["at"], F.concat(state["gaps"], gap)).otherwise(state["gaps"]).alias("gaps"))
+
+    def cut(gaps: Column) -> Column:
+        """The gaps' text, each with the replacement after it, from the stretch they lie in."""
+        first = gaps[0]["start"]
+        stretch = F.substring(text, first + 1, F.element_at(gaps, -1)["end"] - first)
+        return let(stretch, lambda stretch: F.array_join(F.transform(gaps, lambda x: F.concat(
+            F.substring(stretch, x["start"] - first + 1, x["end"] - x["start"]), F.lit(replacement))), ""))
+
+    def join(state: Column) -> Column:
+        stretches = F.transform(F.sequence(F.lit(0), F.floor((F.size(state["gaps"]) - 1) / STRETCH).cast("int")), lambda i: F.slice(state["gaps"], i * STRETCH + 1, F.lit(STRETCH)))
+        return F.concat(F.array_join(F.transform(stretches, cut), ""), F.substring(text, state["at"] + 1, F.length(text)))
 
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<string>").alias("parts"))
-    rest = lambda state: F.concat(F.array_join(state["parts"], ""), F.substring(F.col("_text"), state["at"] + 1, F.length("_text")))
-    text = F.when(F.size("found") > 0, F.aggregate("found", start, step, rest)).otherwise(F.col("_text"))
-    return marked.withColumn(text_col, text).select(*[F.col(f"`{c}`") for c in docs.columns])
+    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<struct<start:bigint,end:bigint>>").alias("gaps"))
+    clean = F.when(F.size("found") > 0, let(F.aggregate("found", start, step), join)).otherwise(text)
+    return marked.select(*[clean.alias(c) if c == text_col else F.col(f"whole.`{c}`").alias(c) for c in docs.columns])
 
 
 def spans_text(spans: Column) -> Column:
@@ -178,5 +238,5 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     def count(kind: str) -> Column:
         return F.size(F.filter("found", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
-    return found.select("doc_id", *[count(kind) for kind in (*PATTERNS, RANDOM)],
-                        F.sha2(spans_text(F.col("base")), 256).alias("base_sha256"), spans_text(F.col("found")).alias("spans"))
+    return found.select("doc_id", *[count(kind) for kind in PATTERNS], F.sha2(spans_text(F.col("base")), 256).alias("base_sha256"),
+                        spans_text(F.col("found")).alias("spans"), count(RANDOM))

@@ -4,6 +4,7 @@ import base64
 import hashlib
 import random
 import re
+import time
 
 from quarry.llm import secrets
 
@@ -44,6 +45,31 @@ def test_random_tokens_are_told_from_ordinary_ones(spark):
     assert len(found & set(secret)) >= 180 and len(found & set(plain)) <= 3
 
 
+def test_each_encoding_is_found_among_ordinary_tokens(spark):
+    """Made-up tokens of each kind, among names of joined words, paths, slugs and numbers."""
+    words = [w for w in secrets.__doc__.split() if w.isalpha()]
+    ways = [lambda w: "".join(map(str.title, w)) + "2", lambda w: "_".join(w).upper() + "_1", lambda w: "/".join(w) + "/2024", lambda w: "".join(w).upper() + "7", lambda w: "-".join(w) + "-10"]
+    plain = {x for i in range(5000) if len(x := ways[i % 5](RNG.choices(words, k=5))) >= 20} | {f"{i:024d}A" for i in range(500)}
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    kinds = {"HEX": ("0123456789ABCDEF", 40), "base32": (secrets.BASE32, 32), "mixed": (letters, 40), "short": (letters, 24)}
+    made = {kind: {"".join(RNG.choices(signs, k=n)) for _ in range(200)} for kind, (signs, n) in kinds.items()}
+    for kind, tokens in made.items():  # each kind alone, as others must not help it
+        found = {r.value for r in secrets.random_tokens(spark.createDataFrame([(x,) for x in plain | tokens], "value string")).collect()}
+        assert len(found & tokens) >= 180 and len(found & plain) <= 1, (kind, len(found & tokens), len(found & plain))
+
+
+def test_very_many_finds_in_one_text(spark):
+    text = f"{KEY} é token=abcdef " * 20_000
+    started = time.monotonic()
+    row = secrets.scan(spark.createDataFrame([(1, text)], "doc_id long, text string")).select(secrets.spans_text(secrets.F.col("base")).alias("base")).first()
+    assert row.base == base_spans(text) and time.monotonic() - started < 20
+
+
+def test_redaction_keeps_other_columns(spark):
+    docs = spark.createDataFrame([(f"x {KEY}", "a", "b", "c", "d")], "text string, _text string, whole string, kept string, found string")
+    assert tuple(secrets.redact(docs).first()) == ("x [SECRET]", "a", "b", "c", "d")
+
+
 def test_redaction(spark):
     texts = [f"a token={DIGEST} b {KEY}é", "clean é", None, KEY]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
