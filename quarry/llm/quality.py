@@ -32,7 +32,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 ROUNDS = 3
 #: Rows that the models are fitted on: labelled ones, and the unlabelled pool.
 MAX_LABELLED = 8_000
-MAX_POOL = 2_000
+MAX_POOL = 5_000
 #: Probability from which one classifier's opinion teaches the other.
 CONFIDENT = 0.97
 #: Documents at or over this probability are kept.
@@ -178,10 +178,12 @@ def score_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
         for batch in batches:
             text, metadata = _encode(batch.column(0), batch.column(1))
             arrays = [pa.array(x) for x in model.scores(text, metadata)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[2:], *arrays], names=[*carry, *SCORES])
+            yield pa.RecordBatch.from_arrays([batch.column(2), *arrays], names=["row", *SCORES])
 
-    schema = StructType([*docs.select(*[F.col(f"`{c}`") for c in carry]).schema, *[StructField(c, DoubleType()) for c in SCORES]])
-    return docs.select(*inputs[1:], *[F.col(f"`{c}`") for c in carry]).mapInArrow(of_batches, schema)
+    # Carried columns travel in one struct, so that their names can't clash with others.
+    rows = docs.select(*inputs[1:], F.struct(*[F.col(f"`{c}`") for c in carry]).alias("row") if carry else F.lit(0).alias("row"))
+    scored = rows.mapInArrow(of_batches, StructType([rows.schema["row"], *[StructField(c, DoubleType()) for c in SCORES]]))
+    return scored.select(*[F.col(f"row.`{c}`").alias(c) for c in carry], *SCORES)
 
 
 def _encode(texts: pa.Array, metadata: pa.Array) -> tuple[list[np.ndarray], list[np.ndarray]]:
