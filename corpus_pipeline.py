@@ -18,7 +18,8 @@ from quarry.session import materialize, read_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that the co-trained quality classifier rejects."""
+    """Drop documents that the co-trained quality classifier rejects.  Null texts count as
+    empty; each row, repeated or not, is judged alike.  Without labels all stay."""
     scored = quality.score_documents(docs, quality.training_labels(spark, data_dir))
     return scored.where(quality.is_kept()).select(*docs.columns)
 
@@ -36,18 +37,22 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir:
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that hold benchmark items, copied or edited."""
-    leaks = decontamination.contaminated(docs, read_table(spark, data_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """Drop documents that hold benchmark items, copied or edited.  Each is judged by its
+    own text, whether it has an id, or shares one, or not."""
+    own = F.xxhash64(docs["text"])
+    leaks = decontamination.contaminated(docs.select(own.alias("leak"), "text"), read_table(spark, data_dir, "benchmark"), id_col="leak")
+    leaks = leaks.select("leak").distinct()
+    return docs.join(leaks, own == leaks["leak"], "left_anti")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace secrets in the texts; every document stays."""
+    """Replace secrets in the texts; every document stays, repeated or null texts too."""
     return secrets.redact(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pack what is left into sequences of 4,096 tokens."""
+    """Pack what is left into sequences of 4,096 tokens.  A null or empty text takes the
+    place of its end token, and each repeated row has a place of its own."""
     return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE))
 
 
