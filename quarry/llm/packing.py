@@ -14,6 +14,7 @@ from __future__ import annotations
 import os
 import sys
 from collections.abc import Iterator
+from types import ModuleType
 
 import numpy as np
 import pandas as pd
@@ -29,7 +30,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 CAPACITY = 4096
 END_ID = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
-#: Words a task remembers the ids of before it starts anew.
+#: Words a Python worker remembers the ids of before it starts anew.
 REMEMBERED_WORDS = 1 << 19
 #: Pieces of one length that are numbered in one place.
 NUMBERED_TOGETHER = 1_000_000
@@ -46,13 +47,13 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
     empty and gives one piece that holds the end token only.
 
     The tokenizer must drop white space and never join tokens over it, as
-    word-level tokenizers do: each distinct word is then encoded once per task.
+    word-level tokenizers do: each distinct word is then encoded once per Python worker.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         definition = file.read()
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = WordEncoder(definition)
+        encode = encoder_of_worker(definition)
         for batch in batches:
             for some in _slices(batch):
                 yield _pieces(some.column(0), encode(some.column(1).to_pylist()), id_col, capacity, end_id)
@@ -61,6 +62,18 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
     return rows.mapInArrow(of_batches, f"`{id_col}` long, piece int, start long, length long, ids_crc32 long")
 
 
+def encoder_of_worker(definition: str) -> WordEncoder:
+    """The encoder that this Python worker keeps from task to task, with the words it knows.
+
+    Tasks bring this module along, so its own variables don't outlive them; a module that
+    the worker has registered does.
+    """
+    kept = vars(sys.modules.setdefault("quarry_worker_state", ModuleType("quarry_worker_state")))
+    if kept.get("definition") != definition:
+        kept.update(definition=definition, encoder=WordEncoder(definition))
+    return kept["encoder"]
+
+
 class WordEncoder:
     """Token ids of texts, as bytes of little-endian 32-bit numbers."""
 
