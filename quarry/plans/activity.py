@@ -8,7 +8,7 @@ and year, and check each file's Summary line against its month lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.numbers import EXACT, PLAIN_NUMBER, plain_number
@@ -291,3 +291,35 @@ SELECT source_file, month, total_km, lag(total_km) OVER w AS previous_km,
        CAST(total_km - lag(total_km) OVER w AS DECIMAL(18,2)) AS change_km
 FROM m WINDOW w AS (PARTITION BY source_file ORDER BY month)
 """
+
+
+def trailing_year(months: DataFrame) -> DataFrame:
+    """Per export file and calendar month from its first to its last, the distance of that
+    month and of the twelve months up to it, and how many of these have a line."""
+    number = 12 * F.year("month") + F.month("month")
+    sums = months.where("month is not null").groupBy("source_file", "month").agg(F.sum("total_km").alias("km"))
+    span = sums.groupBy("source_file").agg(F.min("month").alias("first"), F.max("month").alias("last"))
+    every = span.select("source_file", F.explode(F.sequence("first", "last", F.expr("interval 1 month"))).alias("month"))
+    filled = every.join(sums.withColumn("has_line", F.lit(1)), ["source_file", "month"], "left")
+    year = Window.partitionBy("source_file").orderBy(number).rangeBetween(-11, 0)
+
+    def exact(km):
+        return F.coalesce(km, F.lit(0)).cast("decimal(18,2)")
+
+    return filled.select("source_file", "month", exact(F.col("km")).alias("total_km"), exact(F.sum("km").over(year)).alias("trailing_km"),
+                         F.count("has_line").over(year).cast("int").alias("active_months"))
+
+
+def trailing_year_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per athlete file and month, the distance of the last twelve months."""
+    return trailing_year(activity_typed_months(spark, data_dir))
+
+
+TRAILING_YEAR_DISTANCE_SQL = f"""
+WITH m AS (SELECT source_file, month, sum(total_km) AS km FROM ({ACTIVITY_TYPED_MONTHS_SQL}) WHERE month IS NOT NULL GROUP BY source_file, month),
+c AS (SELECT source_file, CAST(unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS DATE) AS month FROM m GROUP BY source_file)
+SELECT c.source_file, c.month, CAST(coalesce(any_value(own.km), 0) AS DECIMAL(18,2)) AS total_km,
+       CAST(coalesce(sum(m.km), 0) AS DECIMAL(18,2)) AS trailing_km, CAST(count(m.month) AS INTEGER) AS active_months
+FROM c LEFT JOIN m ON m.source_file = c.source_file AND m.month BETWEEN c.month - INTERVAL 11 MONTH AND c.month
+LEFT JOIN m own ON own.source_file = c.source_file AND own.month = c.month GROUP BY c.source_file, c.month
+"""

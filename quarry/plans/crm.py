@@ -45,7 +45,7 @@ DEFAULT_FIELD_LIST = " Id, OwnerId,,\tName ,"
 
 
 # DuckDB spelling of the stamp parser, shared by the SQL checks below.
-def _sql_stamp(c: str) -> str:
+def sql_stamp(c: str) -> str:
     return (f"(CASE WHEN regexp_matches({c}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}\\.[0-9]{{3}}\\+0000$') "
             f"THEN try_strptime({c}, '%Y-%m-%dT%H:%M:%S.%g%z') END)")
 
@@ -65,7 +65,7 @@ SELECT page_id, extract_id, load_mode, CAST(pos AS INTEGER) AS record_pos,
 FROM recs
 """
 
-SQL_MARK = f"""SELECT greatest(max({_sql_stamp('CreatedDate')}), max({_sql_stamp('LastModifiedDate')})) AS mark FROM crm_archive"""
+SQL_MARK = f"""SELECT greatest(max({sql_stamp('CreatedDate')}), max({sql_stamp('LastModifiedDate')})) AS mark FROM crm_archive"""
 
 
 # ---------------------------------------------------------------- pages
@@ -176,8 +176,8 @@ def changed_since_mark(spark: SparkSession, data_dir: str, mark: str = DEFAULT_C
 
 CHANGED_SINCE_MARK_SQL = f"""
 SELECT * FROM crm_archive
-WHERE {_sql_stamp('LastModifiedDate')} > TIMESTAMPTZ '{DEFAULT_CHANGE_MARK}+00'
-   OR {_sql_stamp('CreatedDate')} > TIMESTAMPTZ '{DEFAULT_CHANGE_MARK}+00'
+WHERE {sql_stamp('LastModifiedDate')} > TIMESTAMPTZ '{DEFAULT_CHANGE_MARK}+00'
+   OR {sql_stamp('CreatedDate')} > TIMESTAMPTZ '{DEFAULT_CHANGE_MARK}+00'
 """
 
 
@@ -271,7 +271,7 @@ FROM ({SQL_RECORDS}) WHERE upper(load_mode) = 'FULL'
 DELTA_EXTRACT_LOAD_SQL = f"""
 SELECT {_sql_masked(RECORD_FIELDS)}, '{DEFAULT_LOAD_TIME}' AS source_loaded_at
 FROM ({SQL_RECORDS}) r
-WHERE {_sql_stamp('LastModifiedDate')} > ({SQL_MARK}) OR {_sql_stamp('CreatedDate')} > ({SQL_MARK})
+WHERE {sql_stamp('LastModifiedDate')} > ({SQL_MARK}) OR {sql_stamp('CreatedDate')} > ({SQL_MARK})
 """
 
 
@@ -344,7 +344,7 @@ _ORDER_REST = ", ".join(f"{c} DESC NULLS LAST" for c in ARCHIVE_COLUMNS[1:])
 SQL_CURRENT = f"""
 SELECT {', '.join(ARCHIVE_COLUMNS)}, version_at FROM (
   SELECT *, row_number() OVER (PARTITION BY Id ORDER BY version_at DESC NULLS LAST, {_ORDER_REST}) AS rn
-  FROM (SELECT *, coalesce({_sql_stamp('LastModifiedDate')}, {_sql_stamp('CreatedDate')}) AS version_at FROM crm_archive))
+  FROM (SELECT *, coalesce({sql_stamp('LastModifiedDate')}, {sql_stamp('CreatedDate')}) AS version_at FROM crm_archive))
 WHERE rn = 1
 """
 CURRENT_RECORD_VERSIONS_SQL = SQL_CURRENT
@@ -427,7 +427,7 @@ WITH cand AS (
   SELECT {', '.join(RECORD_FIELDS)}, version_at, 0 AS origin, NULL AS extract_id, NULL AS page_id, NULL AS record_pos
   FROM ({SQL_CURRENT})
   UNION ALL
-  SELECT {', '.join(RECORD_FIELDS)}, coalesce({_sql_stamp('LastModifiedDate')}, {_sql_stamp('CreatedDate')}), 1,
+  SELECT {', '.join(RECORD_FIELDS)}, coalesce({sql_stamp('LastModifiedDate')}, {sql_stamp('CreatedDate')}), 1,
          extract_id, page_id, record_pos FROM ({SQL_RECORDS}))
 SELECT {', '.join(RECORD_FIELDS)}, version_at, CASE WHEN origin = 1 THEN 'extract' ELSE 'archive' END AS origin FROM (
   SELECT *, row_number() OVER (PARTITION BY Id ORDER BY version_at DESC NULLS LAST, origin DESC,
@@ -497,8 +497,8 @@ def late_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LATE_CHANGE_AUDIT_SQL = f"""
 WITH r AS (SELECT * FROM ({SQL_RECORDS})
-           WHERE greatest({_sql_stamp('CreatedDate')}, {_sql_stamp('LastModifiedDate')}) IS NOT NULL
-             AND greatest({_sql_stamp('CreatedDate')}, {_sql_stamp('LastModifiedDate')}) <= ({SQL_MARK}))
+           WHERE greatest({sql_stamp('CreatedDate')}, {sql_stamp('LastModifiedDate')}) IS NOT NULL
+             AND greatest({sql_stamp('CreatedDate')}, {sql_stamp('LastModifiedDate')}) <= ({SQL_MARK}))
 SELECT Id, CreatedDate, LastModifiedDate, min(extract_id) AS first_extract_id, count(*) AS copies
 FROM r WHERE NOT EXISTS (SELECT 1 FROM crm_archive a WHERE a.Id IS NOT DISTINCT FROM r.Id
    AND a.CreatedDate IS NOT DISTINCT FROM r.CreatedDate AND a.LastModifiedDate IS NOT DISTINCT FROM r.LastModifiedDate)
@@ -542,7 +542,7 @@ def owner_monthly_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 OWNER_MONTHLY_CHANGES_SQL = f"""
 SELECT OwnerId, CAST(date_trunc('month', ch AT TIME ZONE 'UTC') AS DATE) AS month,
        count(DISTINCT Id) AS changed_records, count(*) AS changes
-FROM (SELECT *, coalesce({_sql_stamp('LastModifiedDate')}, {_sql_stamp('CreatedDate')}) AS ch FROM ({SQL_RECORDS}))
+FROM (SELECT *, coalesce({sql_stamp('LastModifiedDate')}, {sql_stamp('CreatedDate')}) AS ch FROM ({SQL_RECORDS}))
 WHERE ch IS NOT NULL GROUP BY ALL
 """
 
@@ -577,7 +577,7 @@ def split_comma_list(spark: SparkSession, data_dir: str, fields: str = DEFAULT_F
 # greatest stamp among the rows that extract actually landed.
 REPLAY_DELTA_LOADS_SQL = f"""
 WITH RECURSIVE r AS (
-  SELECT extract_id, greatest({_sql_stamp('CreatedDate')}, {_sql_stamp('LastModifiedDate')}) AS stamp
+  SELECT extract_id, greatest({sql_stamp('CreatedDate')}, {sql_stamp('LastModifiedDate')}) AS stamp
   FROM ({SQL_RECORDS}) WHERE upper(load_mode) = 'DELTA'),
 ex AS (SELECT extract_id, row_number() OVER (ORDER BY extract_id) AS k
        FROM (SELECT DISTINCT extract_id FROM crm_pages WHERE upper(load_mode) = 'DELTA')),
@@ -616,7 +616,7 @@ def extract_freshness_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 EXTRACT_FRESHNESS_REPORT_SQL = f"""
 WITH f AS (SELECT extract_id, min(fetched_at) AS first_fetched_at FROM crm_pages GROUP BY extract_id),
-n AS (SELECT extract_id, max(greatest({_sql_stamp('CreatedDate')}, {_sql_stamp('LastModifiedDate')})) AS newest_stamp,
+n AS (SELECT extract_id, max(greatest({sql_stamp('CreatedDate')}, {sql_stamp('LastModifiedDate')})) AS newest_stamp,
              count(*) AS records FROM ({SQL_RECORDS}) GROUP BY extract_id)
 SELECT f.extract_id, f.first_fetched_at, n.newest_stamp, coalesce(n.records, 0) AS records,
        (epoch_us(f.first_fetched_at) - epoch_us(n.newest_stamp)) / 3.6e9 AS lag_hours

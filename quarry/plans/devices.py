@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.stamps import seconds_between
+from quarry.operators.periods import seconds_by_month, with_next_time
 from quarry.operators.runs import collapse_runs, run_signature, top_per_group
 from quarry.session import read_table
 
@@ -142,3 +143,30 @@ SELECT a.state AS from_state, b.state AS to_state, count(*) AS transitions, coun
 FROM r a JOIN r b ON a.device_id = b.device_id AND b.run_no = a.run_no + 1
 GROUP BY ALL
 """
+
+
+def monthly_state_time(readings: DataFrame) -> DataFrame:
+    """Per device, calendar month and state, how long the device was in that state.
+
+    A state holds from its reading until the next one, by reading time and then number,
+    and is split where months begin.  Copies of a reading follow each other at once, so
+    they add no time.  Readings without a time are ignored; NULL is a state of its own.
+    """
+    held = with_next_time(readings.select("device_id", "seq", "read_at", "state"), ["device_id"], "read_at", ["seq"])
+    return seconds_by_month(held, ["device_id", "state"], "read_at", "until").select("device_id", "month", "state", "seconds")
+
+
+def device_monthly_state_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each device spent in each state per calendar month."""
+    return monthly_state_time(read_table(spark, data_dir, "device_states"))
+
+
+DEVICE_MONTHLY_STATE_TIME_SQL = """
+WITH d AS (SELECT DISTINCT device_id, seq, read_at, state FROM device_states WHERE read_at IS NOT NULL),
+s AS (SELECT *, lead(read_at) OVER (PARTITION BY device_id ORDER BY read_at, seq) AS until FROM d),
+m AS (SELECT *, unnest(generate_series(date_trunc('month', read_at), date_trunc('month', until), INTERVAL 1 MONTH)) AS month
+      FROM s WHERE until > read_at)
+SELECT device_id, CAST(month AS DATE) AS month, state,
+       sum(epoch_us(least(until, month + INTERVAL 1 MONTH)) - epoch_us(greatest(read_at, month))) / 1e6 AS seconds
+FROM m GROUP BY ALL HAVING seconds > 0
+"""

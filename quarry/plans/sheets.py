@@ -265,3 +265,23 @@ SELECT cells[1].value AS key, count(*) AS rows, arg_min(row_id, row_pos) AS firs
        list(row_id ORDER BY row_pos) AS row_ids
 FROM sheet_rows WHERE cells[1].value IS NOT NULL GROUP BY 1 HAVING count(*) > 1
 """
+
+
+def changed_cells(before: DataFrame, after: DataFrame, titles) -> DataFrame:
+    """One row per sheet row and title whose text differs between two states of a sheet."""
+    new = after.select(F.col("row_id"), F.struct(*[F.col(quote(t)) for t in titles]).alias("after"))
+    cells = [F.struct(F.lit(t).alias("column_title"), F.col(quote(t)).alias("old_value"), F.col("after").getField(t).alias("new_value")) for t in titles]
+    cell = F.explode(F.filter(F.array(*cells), lambda x: ~x["old_value"].eqNullSafe(x["new_value"])))
+    return before.join(new, "row_id").select("row_id", "row_pos", cell.alias("cell")).select("row_id", "row_pos", "cell.*")
+
+
+def sheet_sync_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cells that a sync would really change, with old and new value; nothing is sent."""
+    source, rows, cols = _tables(spark, data_dir)
+    before = snapshot_to_table(rows, cols)
+    return changed_cells(before, apply_updates(before, match_rows(source, rows), cols), [title for _, title in cols])
+
+
+SHEET_SYNC_PREVIEW_SQL = " UNION ALL ".join(
+    f"SELECT b.row_id, b.row_pos, '{t}' AS column_title, b.{t} AS old_value, a.{t} AS new_value "
+    f"FROM ({SQL_SNAPSHOT}) b JOIN ({APPLY_SHEET_UPDATES_SQL}) a USING (row_id) WHERE b.{t} IS DISTINCT FROM a.{t}" for t in _TITLES)

@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import json
 import sys
+from collections.abc import Callable, Iterator
 
+import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
@@ -72,3 +74,19 @@ def extract_records(spark: SparkSession, fetch, fields, slices, since: str | Non
 
     spark.dataSource.register(SliceSource)
     return spark.read.format(name).load()
+
+
+def fetch_pages(requests: DataFrame, fetch: Callable[[dict], str], keep, answer: str = "payload") -> DataFrame:
+    """The ``keep`` columns of every request with the page that answers it, as text.
+
+    ``fetch`` gets one request's columns as a dictionary and runs in the tasks that hold
+    the requests.  A lost task calls it again, so a request may be sent more than once.
+    """
+    keep = list(keep)
+
+    def of_frames(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for row in frame.to_dict("records"):  # one at a time, as pages may be large
+                yield pd.DataFrame([[*[row[c] for c in keep], fetch(row)]], columns=[*keep, answer])
+
+    return requests.mapInPandas(of_frames, StructType([*requests.select(*keep).schema, StructField(answer, StringType())]))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarry.functions.stamps import version_time
 from quarry.operators.versions import latest_per_key
-from quarry.plans.crm import SQL_RECORDS, _sql_stamp
+from quarry.plans.crm import SQL_RECORDS, sql_stamp
 from quarry.session import scratch_path
 from quarry.sources.api_pages import RECORD_FIELDS, records_to_table
 from quarry.streaming.common import latest_updates, run_updates, stream_paths, table_stream
@@ -45,6 +45,6 @@ STREAM_DELTA_UPSERT_SQL = f"""
 SELECT {', '.join(RECORD_FIELDS)}, version_at FROM (
   SELECT *, row_number() OVER (PARTITION BY Id ORDER BY version_at DESC NULLS LAST, extract_id DESC, page_id DESC,
                                  record_pos DESC) AS rn
-  FROM (SELECT *, coalesce({_sql_stamp('LastModifiedDate')}, {_sql_stamp('CreatedDate')}) AS version_at FROM ({SQL_RECORDS})))
+  FROM (SELECT *, coalesce({sql_stamp('LastModifiedDate')}, {sql_stamp('CreatedDate')}) AS version_at FROM ({SQL_RECORDS})))
 WHERE rn = 1
 """

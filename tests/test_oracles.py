@@ -4,7 +4,7 @@ that SQL over the same Parquet tables, at sf0.01 and on the odd tables
 
 import pytest
 
-from quarry.plans import activity, bucket, crm, devices, sheets, staging, trips, workbooks
+from quarry.plans import activity, bucket, crm, devices, fetching, history, people, sheets, staging, trips, workbooks
 from quarry.streaming import crm_stream, device_stream, object_stream, trip_stream
 from tests.oracle import assert_same
 
@@ -75,6 +75,13 @@ CASES = [
     (bucket.bucket_prefix_summary, bucket.BUCKET_PREFIX_SUMMARY_SQL),
     (crm.extract_freshness_report, crm.EXTRACT_FRESHNESS_REPORT_SQL),
     (trips.trip_hourly_profile, trips.TRIP_HOURLY_PROFILE_SQL),
+    (devices.device_monthly_state_time, devices.DEVICE_MONTHLY_STATE_TIME_SQL),
+    (trips.peak_trips_under_way, trips.PEAK_TRIPS_UNDER_WAY_SQL),
+    (history.record_history, history.RECORD_HISTORY_SQL),
+    (fetching.fetch_crm_records, fetching.FETCH_CRM_RECORDS_SQL),
+    (activity.trailing_year_distance, activity.TRAILING_YEAR_DISTANCE_SQL),
+    (sheets.sheet_sync_preview, sheets.SHEET_SYNC_PREVIEW_SQL),
+    (people.person_data_inventory, people.PERSON_DATA_INVENTORY_SQL),
 ]
 
 

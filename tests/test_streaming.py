@@ -2,6 +2,7 @@
 restart in between: the final tables equal the batch answers."""
 
 import os
+from datetime import timedelta
 
 from pyspark.sql import functions as F
 
@@ -31,13 +32,18 @@ def test_trip_windows_over_batches_and_restart(spark, sf_tiny, tmp_path):
     hidden.mkdir()
     for f in files[2:]:
         os.rename(tmp_path / "in" / f, hidden / f)
-    trip_stream.run_trip_windows(spark, staged_stream(spark, str(tmp_path), trips.schema), root)
+    first = trip_stream.run_trip_windows(spark, staged_stream(spark, str(tmp_path), trips.schema), root, ended=False)
+    early = {tuple(r) for r in first.collect()}
     for f in files[2:]:
         os.rename(hidden / f, tmp_path / "in" / f)
-    result = trip_stream.run_trip_windows(spark, staged_stream(spark, str(tmp_path), trips.schema), root,
-                                          compact_every=3)
-    assert os.path.isdir(tmp_path / "job" / "output" / "snapshots")
+    result = trip_stream.run_trip_windows(spark, staged_stream(spark, str(tmp_path), trips.schema), root)
     assert_same(result, trip_stream.STREAM_TRIP_WINDOWS_SQL, sf_tiny)
+    # What the first run emitted was final, and only the last day was left for the end.
+    assert early and early < {tuple(r) for r in result.collect()}
+    last = trips.agg(F.max("tpep_pickup_datetime")).first()[0]
+    assert all(r.window_end > last - timedelta(days=1) for r in spark.read.parquet(f"{root}/output/open").collect())
+    again = trip_stream.run_trip_windows(spark, staged_stream(spark, str(tmp_path), trips.schema), root)
+    assert_same(again, trip_stream.STREAM_TRIP_WINDOWS_SQL, sf_tiny)
 
 
 def test_state_counts_and_late_readings_over_batches(spark, sf_tiny, tmp_path):
