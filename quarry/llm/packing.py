@@ -30,8 +30,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 CAPACITY = 4096
 END_ID = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
-#: Words a Python worker remembers the ids of before it starts anew.
-REMEMBERED_WORDS = 1 << 19
+#: Words a Python worker remembers the ids of before it forgets the rare ones.
+REMEMBERED_WORDS = 1 << 20
 #: Pieces of one length that are numbered in one place.
 NUMBERED_TOGETHER = 1_000_000
 PRICING_ROUNDS = 24
@@ -86,9 +86,10 @@ class WordEncoder:
 
     def __call__(self, texts: list[str]) -> Iterator[bytes]:
         words = [text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for text in texts]
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known = {}
-        new = [word for word in set().union(*words) if word not in self.known]
+        distinct = set().union(*words)
+        if len(self.known) > REMEMBERED_WORDS:  # common words are among these texts', too
+            self.known = {word: self.known[word] for word in distinct if word in self.known}
+        new = [word for word in distinct if word not in self.known]
         for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             self.known[word] = np.array(found.ids, "<u4").tobytes()
         return (b"".join(map(self.known.__getitem__, x)) for x in words)
