@@ -26,7 +26,7 @@ LEAST, USUAL, MOST = 8, 32, 128
 #: Leading zero bits of the hash that allow a cut before and after the usual size.
 RARE, COMMON = 7, 3
 #: Bytes of text hashed at once, unless one text is longer.
-AT_ONCE = 1 << 22
+AT_ONCE = 1 << 19
 #: Hexadecimal digits of a piece in a fingerprint: its digest, then its size.
 DIGITS = 10
 
