@@ -316,7 +316,8 @@ def trailing_year_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TRAILING_YEAR_DISTANCE_SQL = f"""
-WITH m AS (SELECT source_file, month, sum(total_km) AS km FROM ({ACTIVITY_TYPED_MONTHS_SQL}) WHERE month IS NOT NULL GROUP BY source_file, month),
+WITH t AS MATERIALIZED ({ACTIVITY_TYPED_MONTHS_SQL}),
+m AS (SELECT source_file, month, sum(total_km) AS km FROM t GROUP BY source_file, month),
 c AS (SELECT source_file, CAST(unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS DATE) AS month FROM m GROUP BY source_file)
 SELECT c.source_file, c.month, CAST(coalesce(any_value(own.km), 0) AS DECIMAL(18,2)) AS total_km,
        CAST(coalesce(sum(m.km), 0) AS DECIMAL(18,2)) AS trailing_km, CAST(count(m.month) AS INTEGER) AS active_months
