@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.stamps import version_time
+from quarry.functions.stamps import utc_wall_clock, version_time
 from quarry.operators.runs import collapse_runs
 from quarry.operators.versions import latest_per_key
 from quarry.plans.crm import ARCHIVE_COLUMNS, SQL_RECORDS, parse_api_pages, sql_stamp
@@ -71,3 +71,47 @@ p AS (SELECT Id, any_value(OwnerId) AS OwnerId, any_value(IsDeleted) AS IsDelete
       FROM n GROUP BY Id, period)
 SELECT Id, OwnerId, IsDeleted, Name, valid_from, lead(valid_from) OVER (PARTITION BY Id ORDER BY valid_from) AS valid_to, versions FROM p
 """
+
+
+def month_end_owners(periods: DataFrame) -> DataFrame:
+    """(month, OwnerId, records, gained, lost): the undeleted records each owner held when
+    the month (UTC) ended, and the change since the end of the month before.
+
+    A period counts if it was valid at the end of some month.  It then begins in its first
+    such month and stops after its last one; a stop and a start of the same record, month
+    and owner cancel out.  Only these changes are summed, never a row per record and month.
+    """
+    begins = {c: F.trunc(F.to_date(utc_wall_clock(c)), "month") for c in ("valid_from", "valid_to")}
+    deleted = F.coalesce(F.lower(F.trim("IsDeleted")) == "true", F.lit(False))
+    months = periods.select("Id", "OwnerId", deleted.alias("deleted"), *[month.alias(c) for c, month in begins.items()])
+    held = months.where(~F.col("deleted") & (F.col("valid_to").isNull() | (F.col("valid_from") < F.col("valid_to"))))
+    change = F.inline(F.array(F.struct(F.col("valid_from").alias("month"), F.lit(1).alias("change")), F.struct(F.col("valid_to").alias("month"), F.lit(-1).alias("change"))))
+    moves = held.select("Id", "OwnerId", change).where("month is not null").groupBy("Id", "OwnerId", "month").agg(F.sum("change").alias("change"))
+    totals = moves.where("change <> 0").groupBy("OwnerId", "month").agg(F.count_if(F.col("change") > 0).alias("gained"), F.count_if(F.col("change") < 0).alias("lost"))
+
+    by_month = Window.partitionBy("OwnerId").orderBy("month")
+    last = months.select(F.max("valid_from")).scalar()
+    until = F.coalesce(F.add_months(F.lead("month").over(by_month), -1), last)
+    steps = totals.select("*", F.sum(F.col("gained") - F.col("lost")).over(by_month).alias("records"), until.alias("until"))
+    filled = steps.select("*", F.posexplode(F.sequence("month", "until", F.expr("interval 1 month"))).alias("after", "at"))
+    changed = F.col("after") == 0
+    return (filled.where(changed | (F.col("records") > 0))
+            .select(F.col("at").alias("month"), "OwnerId", "records", *[F.when(changed, F.col(c)).otherwise(F.lit(0).cast("bigint")).alias(c) for c in ("gained", "lost")]))
+
+
+def owner_month_end_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many records each owner held at every month end, and how many came and went."""
+    return month_end_owners(record_history(spark, data_dir))
+
+
+OWNER_MONTH_END_RECORDS_SQL = f"""
+WITH h AS MATERIALIZED (SELECT Id, OwnerId, IsDeleted, CAST(valid_from AS TIMESTAMP) AS valid_from, CAST(valid_to AS TIMESTAMP) AS valid_to FROM ({RECORD_HISTORY_SQL})),
+m AS (SELECT unnest(generate_series(date_trunc('month', min(valid_from)), date_trunc('month', max(valid_from)), INTERVAL 1 MONTH)) AS month FROM h),
+held AS MATERIALIZED (SELECT month, Id, OwnerId FROM m JOIN h ON valid_from < month + INTERVAL 1 MONTH AND (valid_to IS NULL OR valid_to >= month + INTERVAL 1 MONTH)
+         WHERE lower(trim(IsDeleted)) IS DISTINCT FROM 'true'),
+c AS (SELECT month, OwnerId, 1 AS now, 0 AS before, Id FROM held
+      UNION ALL SELECT month + INTERVAL 1 MONTH, OwnerId, 0, 1, Id FROM held WHERE month < (SELECT max(month) FROM m)),
+r AS (SELECT month, OwnerId, Id, sum(now) AS now, sum(before) AS before FROM c GROUP BY ALL)
+SELECT CAST(month AS DATE) AS month, OwnerId, CAST(sum(now) AS BIGINT) AS records, count(*) FILTER (WHERE before = 0) AS gained, count(*) FILTER (WHERE now = 0) AS lost
+FROM r GROUP BY ALL
+"""

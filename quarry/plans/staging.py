@@ -4,7 +4,8 @@ padding.
 
 Jobs cleanse the dump into id, deleted flag, id hash and nine text
 attributes, profile the spellings of missing per column, conform columns to
-a typed target, and learn the risk category from the record's text.
+a typed target, publish a register with one row per risk, and learn the risk
+category from the record's text.
 """
 
 from __future__ import annotations
@@ -13,8 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.stamps import parse_crm_stamp
-from quarry.functions.text import empty_to_null, is_blank, null_sentinels, parse_bool, quote
-from quarry.session import read_table
+from quarry.functions.text import empty_to_null, is_blank, null_sentinels, parse_bool, quote, strip_white
+from quarry.operators.versions import latest_per_key
+from quarry.session import read_table, scratch_path
+from quarry.sinks.landing import overwrite_parquet
 
 # Cleansed attributes: source column and output name, in output order.
 ATTRIBUTES = [
@@ -103,11 +106,12 @@ FROM u, n GROUP BY column_name
 """
 
 
-def conform(df: DataFrame) -> DataFrame:
+def conform(df: DataFrame, **texts: str) -> DataFrame:
     """Rename, order and type staging columns for the typed target; values
-    that do not parse become NULL and nothing raises."""
+    that do not parse become NULL and nothing raises.  ``texts`` adds text
+    columns, by their name in the target."""
     source = ["Id", "OwnerId", "IsDeleted", "CreatedDate", "LastModifiedDate", "LastActivityDate",
-              "Major_Category__c", "Risk_Category__c"]
+              "Major_Category__c", "Risk_Category__c", *texts.values()]
     clean = null_sentinels(df.select(*source))
     clean = clean.select(*[empty_to_null(c).alias(c) for c in source])
     deleted = F.lower("IsDeleted")
@@ -119,7 +123,8 @@ def conform(df: DataFrame) -> DataFrame:
         parse_crm_stamp("CreatedDate").alias("created_at"),
         parse_crm_stamp("LastModifiedDate").alias("last_modified_at"),
         activity.alias("last_activity_date"),
-        F.col("Major_Category__c").alias("major_category"), F.col("Risk_Category__c").alias("risk_category"))
+        F.col("Major_Category__c").alias("major_category"), F.col("Risk_Category__c").alias("risk_category"),
+        *[F.col(c).alias(name) for name, c in texts.items()])
 
 
 def conform_to_target(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,6 +153,49 @@ FROM risk_staging
 """
 
 
+# ---------------------------------------------------------------- register
+
+def register_rows(df: DataFrame) -> DataFrame:
+    """One typed row per risk: the one modified last, then created last, then with the
+    greatest other columns.  Categories are trimmed and lower-cased; rows without an id
+    are left out."""
+    typed = conform(df, risk_title="Risk_Title__c").where(F.col("risk_id").isNotNull())
+    typed = typed.withColumns({c: F.lower(empty_to_null(strip_white(c))) for c in ("major_category", "risk_category")})
+    order = ["last_modified_at", "created_at"]
+    rest = [c for c in typed.columns if c not in ("risk_id", *order)]
+    return latest_per_key(typed, ["risk_id"], order, rest).select(typed.columns)
+
+
+def publish_register(df: DataFrame, root: str) -> tuple[str, str]:
+    """Write the register to ``root/register`` and the staging rows without an id, unchanged,
+    to ``root/quarantine``, replacing both."""
+    register, quarantine = f"{root}/register", f"{root}/quarantine"
+    overwrite_parquet(register_rows(df), register)
+    overwrite_parquet(df.where(F.col("Id").isNull() | F.col("Id").isin("", "None")), quarantine)
+    return register, quarantine
+
+
+def risk_register(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Publish the staging dump as a typed register with one current row per risk."""
+    register, _ = publish_register(staging(spark, data_dir), root or scratch_path(spark, "risk_register"))
+    return spark.read.parquet(register)
+
+
+def _sql_category(c: str) -> str:
+    return f"nullif(lower(regexp_replace({_sql_clean(c)}, '^[ \\t\\n\\r]+|[ \\t\\n\\r]+$', '', 'g')), '')"
+
+
+RISK_REGISTER_SQL = f"""
+WITH t AS (
+  SELECT * REPLACE ({_sql_category('major_category')} AS major_category, {_sql_category('risk_category')} AS risk_category)
+  FROM ({CONFORM_TO_TARGET_SQL.replace('FROM risk_staging', f", {_sql_clean('Risk_Title__c')} AS risk_title FROM risk_staging")}))
+SELECT * FROM t WHERE risk_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY risk_id ORDER BY last_modified_at DESC NULLS LAST, created_at DESC NULLS LAST,
+  owner_id DESC NULLS LAST, is_deleted DESC NULLS LAST, last_activity_date DESC NULLS LAST, major_category DESC NULLS LAST,
+  risk_category DESC NULLS LAST, risk_title DESC NULLS LAST) = 1
+"""
+
+
 # ---------------------------------------------------------------- classifier
 
 def category_rows(df: DataFrame) -> DataFrame:

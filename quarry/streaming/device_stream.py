@@ -1,9 +1,10 @@
 """Streaming summaries of device readings arriving in ingestion order, with
-resent readings dropped and state bounded by a six-day watermark."""
+resent readings dropped and state bounded by a six-day watermark; and silences
+of devices, which stay open to readings of any age."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.stamps import seconds_between, utc_instant, utc_wall_clock
@@ -81,3 +82,59 @@ l AS (SELECT *, (epoch_us(ingested_at) - epoch_us(read_at)) / 1e6 AS delay FROM
 SELECT device_id, CAST(read_at AS DATE) AS read_date, count(DISTINCT seq) AS late_readings, max(delay) AS max_delay_seconds
 FROM l WHERE delay > 3600 GROUP BY ALL
 """
+
+
+PAUSE_SECONDS = 14 * 24 * 3600
+STRETCH = ["device_id", "stretch"]
+
+
+def reading_stretches(readings: DataFrame, pause_seconds: int = PAUSE_SECONDS) -> DataFrame:
+    """(device_id, stretch, first_at, last_at): first and last reading of each device in
+    each stretch of time as long as the pause.
+
+    Readings within a stretch never lie more than a pause apart, so nothing else is needed
+    to find silences.  The state is one row per device and stretch, however many readings
+    arrive, and is kept for good, as a reading of any age may end a silence.
+    """
+    micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("read_at"))
+    start = micros - F.pmod(micros, F.lit(pause_seconds * 1_000_000))
+    return (readings.where(F.col("read_at").isNotNull()).groupBy("device_id", start.alias("stretch"))
+            .agg(F.min("read_at").alias("first_at"), F.max("read_at").alias("last_at")))
+
+
+def silences(stretches: DataFrame, pause_seconds: int = PAUSE_SECONDS) -> DataFrame:
+    """(device_id, silent_from, silent_until): gaps longer than the pause between a device's
+    readings, or since its last one (``silent_until`` is NULL) until the latest of all devices."""
+    after = F.lead("first_at").over(Window.partitionBy("device_id").orderBy("stretch"))
+    present = stretches.select(F.max("last_at")).scalar()
+    gaps = stretches.select("device_id", F.col("last_at").alias("silent_from"), after.alias("silent_until"))
+    lasted = F.timestamp_diff("MICROSECOND", F.col("silent_from"), F.coalesce("silent_until", present))
+    return gaps.where(lasted > pause_seconds * 1_000_000)
+
+
+def silences_so_far(spark: SparkSession, root: str, pause_seconds: int = PAUSE_SECONDS) -> DataFrame:
+    """Silences as known from all readings that the stream under ``root`` has taken in, also
+    while it runs: those that still last are included, and late readings have corrected them."""
+    _, output = stream_paths(root)
+    schema = "device_id bigint, stretch bigint, first_at timestamp_ntz, last_at timestamp_ntz"
+    return silences(latest_updates(spark, output, STRETCH, [*STRETCH, "first_at", "last_at"], schema), pause_seconds)
+
+
+def run_silences(spark: SparkSession, stream: DataFrame, root: str, pause_seconds: int = PAUSE_SECONDS, compact_every: int = 20) -> DataFrame:
+    """Take in the readings available now, from where the last run stopped, and return the silences."""
+    checkpoint, output = stream_paths(root)
+    run_updates(reading_stretches(stream, pause_seconds), output, checkpoint, STRETCH, compact_every=compact_every)
+    return silences_so_far(spark, root, pause_seconds)
+
+
+def stream_device_silences(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Streaming alerts for devices that sent nothing for over two weeks."""
+    root = root or scratch_path(spark, "stream_device_silences")
+    return run_silences(spark, table_stream(spark, data_dir, "device_states"), root)
+
+
+STREAM_DEVICE_SILENCES_SQL = """
+WITH g AS (SELECT device_id, read_at AS silent_from, lead(read_at) OVER (PARTITION BY device_id ORDER BY read_at) AS silent_until
+           FROM (SELECT DISTINCT device_id, read_at FROM device_states WHERE read_at IS NOT NULL))
+SELECT * FROM g WHERE coalesce(silent_until, (SELECT max(read_at) FROM device_states)) - silent_from > INTERVAL 14 DAY
+"""

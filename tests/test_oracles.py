@@ -4,7 +4,7 @@ that SQL over the same Parquet tables, at sf0.01 and on the odd tables
 
 import pytest
 
-from quarry.plans import activity, bucket, crm, devices, fetching, history, people, sheets, staging, trips, workbooks
+from quarry.plans import activity, bucket, crm, devices, fetching, history, join_keys, people, series, sheets, staging, trips, workbooks
 from quarry.streaming import crm_stream, device_stream, object_stream, trip_stream
 from tests.oracle import assert_same
 
@@ -82,6 +82,11 @@ CASES = [
     (activity.trailing_year_distance, activity.TRAILING_YEAR_DISTANCE_SQL),
     (sheets.sheet_sync_preview, sheets.SHEET_SYNC_PREVIEW_SQL),
     (people.person_data_inventory, people.PERSON_DATA_INVENTORY_SQL),
+    (staging.risk_register, staging.RISK_REGISTER_SQL),
+    (history.owner_month_end_records, history.OWNER_MONTH_END_RECORDS_SQL),
+    (series.indicator_yearly_series, series.INDICATOR_YEARLY_SERIES_SQL),
+    (join_keys.join_key_candidates, join_keys.JOIN_KEY_CANDIDATES_SQL),
+    (device_stream.stream_device_silences, device_stream.STREAM_DEVICE_SILENCES_SQL),
 ]
 
 
