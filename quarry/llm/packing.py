@@ -30,12 +30,14 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 CAPACITY = 4096
 END_ID = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
-#: Words a Python worker remembers the ids of before it forgets the rare ones.
-REMEMBERED_WORDS = 1 << 20
+#: New words after which a Python worker forgets those it has not met since the last time.
+REMEMBERED_WORDS = 1 << 18
 #: Pieces of one length that are numbered in one place.
 NUMBERED_TOGETHER = 1_000_000
 PRICING_ROUNDS = 24
-_TEXT_AT_ONCE = 1 << 22
+_TEXT_AT_ONCE = 1 << 20
+#: New words whose encodings, which take far more room than their ids, are held at once.
+_WORDS_AT_ONCE = 10_000
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text",
@@ -83,20 +85,25 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def __call__(self, texts: list[str]) -> Iterator[bytes]:
         words = [text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for text in texts]
         distinct = set().union(*words)
-        if len(self.known) > REMEMBERED_WORDS:  # common words are among these texts', too
-            self.known = {word: self.known[word] for word in distinct if word in self.known}
-        new = [word for word in distinct if word not in self.known]
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
+        if len(self.known) > REMEMBERED_WORDS:
+            self.older, self.known = self.known, {}
+        unseen = distinct.difference(self.known)
+        self.known.update((word, self.older[word]) for word in unseen if word in self.older)
+        new = [word for word in unseen if word not in self.known]
+        for at in range(0, len(new), _WORDS_AT_ONCE):
+            some = new[at:at + _WORDS_AT_ONCE]
+            for word, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                self.known[word] = np.array(found.ids, "<u4").tobytes()
         return (b"".join(map(self.known.__getitem__, x)) for x in words)
 
 
 def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """The batch in runs of rows with a few megabytes of text, one row at least."""
+    """The batch in runs of rows with about a megabyte of text, one row at least."""
     sizes = np.cumsum(batch.column(1).to_pandas().str.len().to_numpy(np.int64)) // _TEXT_AT_ONCE
     bounds = [0, *(np.flatnonzero(np.diff(sizes)) + 1).tolist(), batch.num_rows]
     return (batch.slice(low, high - low) for low, high in zip(bounds, bounds[1:]) if high > low)
