@@ -29,12 +29,20 @@ def flatten(df: DataFrame, sep: str = ".") -> DataFrame:
     return df.select(out)
 
 
-def parse_json(text: Column | str) -> Column:
-    """The text as a VARIANT, or NULL if it is not one whole JSON value.
+def is_json(text: Column | str) -> Column:
+    """Whether the text is one whole JSON value; false for NULL.
 
-    Spark's parser stops after the first value.  Text after it can't fit into an
-    array and into an object alike, so both are tried around the text.
+    Spark's parser stops after the first value.  So the text is parsed once, as the first
+    of two elements.  The second is the text's own hash, which the text can't hold itself.
     """
     text = F.col(text) if isinstance(text, str) else text
-    alone = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull() & F.try_parse_json(F.concat(F.lit('{"x":'), text, F.lit("}"))).isNotNull()
-    return F.when(alone, F.try_parse_json(text))
+    own = F.xxhash64(text)
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), own.cast("string"), F.lit("]")))
+    alone = (F.try_variant_get(pair, "$[1]", "bigint") == own) & F.try_variant_get(pair, "$[2]", "variant").isNull()
+    return F.coalesce(alone, F.lit(False))
+
+
+def parse_json(text: Column | str) -> Column:
+    """The text as a VARIANT, or NULL if it is not one whole JSON value."""
+    text = F.col(text) if isinstance(text, str) else text
+    return F.when(is_json(text), F.try_parse_json(text))

@@ -19,7 +19,7 @@ from quarry.functions.convert import to_text
 from quarry.functions.text import quote
 from quarry.operators.ordinal import with_ordinal
 from quarry.operators.versions import latest_per_key
-from quarry.session import read_table
+from quarry.session import materialize, read_table
 from quarry.sinks.delivery import request_id, run_delivery, accept_all
 
 log = logging.getLogger(__name__)
@@ -167,9 +167,10 @@ def sync_updates(updates: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE, send=
     """Deliver row updates in batches of ``batch_size`` (by source order) and
     return the updates with their ``batch``.  A batch is sent as one request with
     a repeatable id per group of sheet rows, and a group's batches one after the
-    other, so a row never gets an older update after a newer one.  The sheet service only overwrites rows: nothing is
-    inserted or deleted."""
+    other, so a row never gets an older update after a newer one.  The sheet service only
+    overwrites rows: nothing is inserted or deleted."""
     batched = updates.withColumn("batch", F.floor((F.col("source_pos") - 1) / F.lit(batch_size)).cast("bigint"))
+    batched = materialize(batched, "sheet_updates")
     payload = F.to_json(F.array_sort(F.collect_list(F.struct("source_pos", "row_id", "cells"))))
     group = F.pmod(F.xxhash64("row_id"), F.lit(SEND_GROUPS)).alias("group")
     requests = (batched.groupBy(group, "batch").agg(payload.alias("payload"), F.count(F.lit(1)).alias("updates"))

@@ -100,18 +100,12 @@ def requests_for(batches: DataFrame, configs: DataFrame) -> DataFrame:
     """One request per (config, batch): the config's options passed through and
     its data template with the placeholder replaced by the batch document.
 
-    The configs are settings that a person writes; they are attached to every
-    batch as a literal array and exploded, so the batches are never shuffled.
+    The configs are settings that a person writes.  A scalar subquery gathers them into
+    one array, which every batch explodes, so the batches are never shuffled.
     """
-    items = []
-    for r in configs.collect():
-        fields = [F.lit(r["config_id"]).alias("config_id"), F.lit(r["data_template"]).alias("data_template")]
-        fields += [F.lit(r[o]).cast("string").alias(o) for o in CONFIG_OPTIONS]
-        items.append(F.struct(*fields))
-    if not items:
-        return batches.select("source_file", *[F.lit(None).cast("string").alias(c) for c in
-                                              ["config_id"] + CONFIG_OPTIONS + ["payload"]]).limit(0)
-    exploded = batches.select("source_file", "rows", "xml", F.explode(F.array(*items)).alias("cfg"))
+    options = [F.col(o).cast("string").alias(o) for o in CONFIG_OPTIONS]
+    listed = configs.select(F.collect_list(F.struct("config_id", "data_template", *options))).scalar()
+    exploded = batches.select("source_file", "rows", "xml", F.explode(listed).alias("cfg"))
     return exploded.select(
         "cfg.config_id", "source_file", *[F.col("cfg." + o).alias(o) for o in CONFIG_OPTIONS],
         F.replace(F.col("cfg.data_template"), F.lit(PLACEHOLDER), F.col("xml")).alias("payload"), "rows")
@@ -138,7 +132,7 @@ def with_request_ids(requests: DataFrame) -> DataFrame:
 
 def deliver_requests(spark: SparkSession, data_dir: str, send=accept_all) -> DataFrame:
     """Deliver every import request at least once; report id and payload size."""
-    reqs = with_request_ids(requests_per_config(spark, data_dir))
+    reqs = materialize(with_request_ids(requests_per_config(spark, data_dir)), "import_requests")
     run_delivery(reqs, send)
     return reqs.select("config_id", "source_file", "request_id",
                        F.length("payload").cast("bigint").alias("payload_chars"))
@@ -159,8 +153,9 @@ FROM ({SQL_REQUESTS})
 
 
 def export_requests(rows: DataFrame, configs: DataFrame, send=accept_all) -> DataFrame:
-    """Export sheet rows as XML import requests per config and deliver them."""
-    reqs = with_request_ids(requests_for(export_batches(rows), configs))
+    """Export sheet rows as XML import requests per config and deliver them.  The requests
+    are written once, so those returned are those sent."""
+    reqs = materialize(with_request_ids(requests_for(export_batches(rows), configs)), "import_requests")
     run_delivery(reqs, send)
     return reqs.select("config_id", "source_file", "rows", "target_table", "payload", "request_id")
 

@@ -43,8 +43,7 @@ def xml_tags(names) -> list[str]:
 
 
 def escape_text(c: Column) -> Column:
-    """Text for an XML document; characters that XML 1.0 doesn't allow are left out."""
-    c = F.regexp_replace(c, FORBIDDEN, "")
+    """Text with the characters that mean something in XML as entities."""
     for raw, entity in ESCAPES:
         c = F.replace(c, F.lit(raw), F.lit(entity))
     return c
@@ -52,13 +51,13 @@ def escape_text(c: Column) -> Column:
 
 def row_element(columns, row_tag: str = "row") -> Column:
     """One row as an element with a child per column (text columns expected;
-    a NULL cell gives an empty element)."""
+    a NULL cell gives an empty element).  Characters that XML 1.0 doesn't allow are left out."""
     tags = xml_tags(columns)
     parts = [F.lit(f"<{row_tag}>")]
     for name, tag in zip(columns, tags):
         parts += [F.lit(f"<{tag}>"), F.coalesce(escape_text(F.col(quote(name))), F.lit("")), F.lit(f"</{tag}>")]
     parts.append(F.lit(f"</{row_tag}>"))
-    return F.concat(*parts)
+    return F.regexp_replace(F.concat(*parts), FORBIDDEN, "")
 
 
 def xml_batches(df: DataFrame, batch_by, order_by: str, columns, root: str = "data",

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
-from quarry.functions.json import parse_json
+from quarry.functions.json import is_json
 
 # Fields extracted from every CRM record, in landing order.
 RECORD_FIELDS = ["Id", "OwnerId", "IsDeleted", "Name", "CreatedDate",
@@ -29,7 +29,7 @@ def page_schema() -> StructType:
 def parse_payload(payload: Column | str) -> Column:
     """The payload as a struct; a payload that is not valid JSON gives NULL fields."""
     payload = F.col(payload) if isinstance(payload, str) else payload
-    return F.when(parse_json(payload).isNotNull(), F.from_json(payload, page_schema()))
+    return F.when(is_json(payload), F.from_json(payload, page_schema()))
 
 
 def records_to_table(pages: DataFrame, fields=RECORD_FIELDS,
@@ -39,13 +39,15 @@ def records_to_table(pages: DataFrame, fields=RECORD_FIELDS,
 
     Pages with an empty or unparsable records array give no rows; a record that is
     not an object gives a row of NULLs.  The explode
-    runs inside the scan's stage, so no shuffle is needed.
+    runs inside the scan's stage, so no shuffle is needed.  Records are read before it, so that
+    later filters don't read them again, and it is an outer one, as Spark would parse each
+    page again to leave out empty arrays before any other.
     """
-    parsed = pages.select(*keep, parse_payload("payload").alias("page"))
     record = StructType([StructField(f, StringType()) for f in fields])
-    exploded = parsed.select(*keep, F.posexplode(F.col("page.records")).alias("record_pos", "text")).withColumn("r", F.from_json("text", record))
-    return exploded.select(*keep, F.col("record_pos").cast("int").alias("record_pos"),
-                           *[F.col("r").getField(f).alias(f) for f in fields])
+    read = F.transform(parse_payload("payload").getField("records"), lambda text: F.from_json(text, record))
+    rows = pages.select(*keep, F.posexplode_outer(read).alias("record_pos", "r")).where("record_pos is not null")
+    return rows.select(*keep, F.col("record_pos").cast("int").alias("record_pos"),
+                       *[F.col("r").getField(f).alias(f) for f in fields])
 
 
 def records_per_page(pages: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ one row saying what it holds and how many records load from it."""
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,10 @@ from pyspark.sql import functions as F
 from quarry.sources.json_objects import as_array, classify, people_array
 
 
+#: Start of the names of files that only end a run; they are never ingested.
+END_MARKER = "quarry-end-of-run-"
+
+
 def key_below(folder: str) -> Column:
     """The path of the file that a row was read from, relative to ``folder``."""
     # url_decode would turn a plus sign into a space.
@@ -37,14 +42,31 @@ def ingest_objects(spark: SparkSession, landing: str, archive: str, checkpoint:
 
     Files are read whole, from all sub-folders; an object's key is its file's path
     below ``landing``.  The summary rows go to a Parquet file sink, whose commit log
-    makes the output exactly-once.  Processed files are archived to ``archive`` when
-    the next micro-batch begins, so those of the last one stay until more arrive.
+    makes the output exactly-once.
+
+    Spark moves a micro-batch's files to ``archive`` when the next one begins.  So that
+    the last ones are moved too, the run ends with a marker file of its own, which it
+    puts into ``landing`` and removes again.
     """
+    run = (spark, landing, archive, checkpoint, output, max_files_per_trigger)
+    _ingest_available(*run)
+    marker = f"{landing.rstrip('/')}/{END_MARKER}{uuid.uuid4().hex}"
+    spark.range(1).select(F.lit("end").alias("value")).write.text(marker)
+    try:
+        _ingest_available(*run)
+    finally:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(marker)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def _ingest_available(spark: SparkSession, landing: str, archive: str, checkpoint: str, output: str,
+                      max_files_per_trigger: int | None) -> None:
     reader = (spark.readStream.format("text").option("wholetext", True).option("recursiveFileLookup", True)
               .option("cleanSource", "archive").option("sourceArchiveDir", archive))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.load(landing).select(key_below(landing).alias("object_key"), F.col("value").alias("body"))
+    stream = stream.where(~F.startswith("object_key", F.lit(END_MARKER)))
     query = (object_summary(stream).writeStream.format("parquet").outputMode("append")
              .option("checkpointLocation", checkpoint).option("path", output)
              .trigger(availableNow=True).start())

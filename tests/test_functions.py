@@ -6,6 +6,7 @@ import hashlib
 import pytest
 from pyspark.sql import functions as F
 
+from quarry.functions.json import is_json
 from quarry.functions.masking import mask_columns
 from quarry.functions.numbers import century, integer_text, plain_number, to_int_truncating
 from quarry.functions.stamps import batch_label, parse_crm_stamp, version_time
@@ -100,3 +101,10 @@ def test_xml_tags():
     assert xml_tag("1st") == "_1st"
     with pytest.raises(ValueError):
         xml_tags(["a b", "a_b"])
+
+
+def test_is_json_takes_one_whole_value(spark):
+    whole = ["1", ' {"a": [1]} ', "null", '"x"', "[]"]
+    broken = ["", "1,2", "1],[2", "1,0]", '{"a":1} x', '{"a":1}{"b":2}', "[1", "1}", "1,\"y\":2", None]
+    rows = spark.createDataFrame([(text,) for text in whole + broken], "text string")
+    assert [r[0] for r in rows.select(is_json("text")).collect()] == [True] * len(whole) + [False] * len(broken)

@@ -86,4 +86,5 @@ def test_object_ingestion_exactly_once(spark, tmp_path):
     assert got == [("indicators/2024/a b+c%41é.json", "indicators", True, 2), ("misc/m.json", "other", False, 0),
                    ("people/bad.json", "people", False, 0), ("people/p.json", "people", True, 1)]
     archived = {path.name for path in archive.rglob("*.json")}
-    assert archived >= {"a b+c%41é.json", "p.json"}
+    assert archived == {"a b+c%41é.json", "p.json", "bad.json", "m.json"}
+    assert not [path for path in landing.rglob("*") if path.is_file()]
