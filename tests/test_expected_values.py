@@ -147,3 +147,26 @@ def test_streams_read_folders_of_part_files(spark, data_root, tmp_path, job, tab
         spark.read.parquet(f"{source}/{name}.parquet").repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
     one, many = (sorted(map(str, job(spark, folder).collect())) for folder in (source, str(tmp_path)))
     assert one == many and one
+
+
+def test_staging_rows_are_cleansed_and_their_ids_hashed(spark):
+    columns = ["Id", "IsDeleted"] + [source for source, _ in staging.ATTRIBUTES]
+    rows = [("abc", "True", *["text"] * 9), ("", "true", *[""] * 9), ("None", "False", *["None"] * 9)]
+    got = staging.cleanse(spark.createDataFrame(rows, ", ".join(f"`{c}` string" for c in columns))).collect()
+    assert [tuple(r) for r in got] == [("abc", True, "900150983cd24fb0d6963f7d28e17f72", *["text"] * 9),
+                                       (None, None, "d41d8cd98f00b204e9800998ecf8427e", *[None] * 9),
+                                       (None, False, None, *[None] * 9)]
+
+
+def test_centuries_start_with_their_first_year(spark, tmp_path):
+    body = "[" + ", ".join('{"Year": "%s"}' % year for year in (1900, 1901, 2000, 2001, 2001, "x")) + "]"
+    objects = [("indicators/a.json", datetime(2025, 1, 1), len(body), body), ("indicators/empty.json", datetime(2025, 1, 1), 2, "[]")]
+    spark.createDataFrame(objects, "object_key string, last_modified timestamp_ntz, size_bytes long, body string").write.parquet(f"{tmp_path}/bucket_objects.parquet")
+    assert {r["century"] for r in bucket.distinct_centuries(spark, str(tmp_path)).collect()} == {19, 20, 21, None}
+
+
+def test_exported_documents_leave_out_the_key(spark):
+    rows = [("b.xlsx", "Sheet2", 2, "k2", "late", None), ("b.xlsx", "Sheet2", 1, "k1", "a<b", 5), ("b.xlsx", "Sheet1", 1, "k3", "other sheet", 1)]
+    df = spark.createDataFrame(rows, "source_file string, sheet_name string, row_num int, row_key string, title string, qty int")
+    assert [tuple(r) for r in workbooks.export_batches(df).collect()] == [
+        ("b.xlsx", 2, "<data><row><title>a&lt;b</title><qty>5</qty></row><row><title>late</title><qty> </qty></row></data>")]
