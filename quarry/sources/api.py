@@ -11,11 +11,10 @@ from __future__ import annotations
 
 import json
 import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -83,10 +82,11 @@ def fetch_pages(requests: DataFrame, fetch: Callable[[dict], str], keep, answer:
     the requests.  A lost task calls it again, so a request may be sent more than once.
     """
     keep = list(keep)
+    schema = StructType([*requests.select(*keep).schema, StructField(answer, StringType())])
 
-    def of_frames(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for row in frame.to_dict("records"):  # one at a time, as pages may be large
-                yield pd.DataFrame([[*[row[c] for c in keep], fetch(row)]], columns=[*keep, answer])
+    def answered(request: Row) -> tuple:
+        return *(request[c] for c in keep), fetch(request.asDict())
 
-    return requests.mapInPandas(of_frames, StructType([*requests.select(*keep).schema, StructField(answer, StringType())]))
+    # Pages may be large, and a worker holds an Arrow batch of them several times over.  Rows
+    # of an RDD come and go in batches of a few megabytes.
+    return requests.sparkSession.createDataFrame(requests.rdd.map(answered), schema)

@@ -8,7 +8,7 @@ from pyspark.sql.types import (ArrayType, LongType, StringType, StructField, Str
 
 from quarry.functions.json import flatten
 from quarry.operators.sql import run_sql
-from quarry.sources.api import extract_records
+from quarry.sources.api import extract_records, fetch_pages
 from quarry.sources.files import read_json_objects, read_json_records, read_parquet
 
 
@@ -58,6 +58,21 @@ def test_extract_records_runs_slices_on_executors(spark):
     assert sorted(r["Id"] for r in since.collect()) == ["b", "c"]
 
 
+def test_large_pages_are_fetched_a_few_at_a_time(spark):
+    def megabytes(request):
+        with open("/proc/self/statm") as file:
+            return str(int(file.read().split()[1]) * 4096 >> 20)
+
+    def most(size):
+        requests = spark.range(0, 400, 1, 1).select("id", F.repeat(F.lit("page"), size).alias("body"))
+        rows = fetch_pages(requests, megabytes, ["id"]).collect()
+        assert sorted(r["id"] for r in rows) == list(range(400))
+        return max(int(r["payload"]) for r in rows)
+
+    few = most(1)
+    assert most(250_000) - few < 64
+
+
 def test_run_sql(spark):
     trips = spark.createDataFrame([("1", 2.0), ("2", 3.0), ("1", 4.0)], "VendorID string, fare double")
     out = run_sql(spark, "SELECT VendorID, sum(fare) AS s FROM t GROUP BY VendorID ORDER BY VendorID", t=trips)
