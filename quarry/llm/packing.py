@@ -14,6 +14,8 @@ from __future__ import annotations
 import os
 import sys
 from collections.abc import Iterator
+from contextlib import contextmanager
+from threading import Timer
 from types import ModuleType
 
 import numpy as np
@@ -23,6 +25,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.llm.batches import slices
 from quarry.session import materialize, read_table
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -32,10 +35,11 @@ END_ID = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
 #: New words after which a Python worker forgets those it has not met since the last time.
 REMEMBERED_WORDS = 1 << 18
+#: How long a Python worker without such tasks keeps its words.
+KEPT_SECONDS = 5
 #: Pieces of one length that are numbered in one place.
 NUMBERED_TOGETHER = 1_000_000
 PRICING_ROUNDS = 24
-_TEXT_AT_ONCE = 1 << 20
 #: New words whose encodings, which take far more room than their ids, are held at once.
 _WORDS_AT_ONCE = 10_000
 
@@ -55,25 +59,35 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
         definition = file.read()
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder_of_worker(definition)
-        for batch in batches:
-            for some in _slices(batch):
+        with encoder_of_worker(definition) as encode:
+            for some in slices(batches, 1):
                 yield _pieces(some.column(0), encode(some.column(1).to_pylist()), id_col, capacity, end_id)
 
     rows = docs.select(F.col(f"`{id_col}`").cast("long").alias(id_col), F.coalesce(F.col(f"`{text_col}`").cast("string"), F.lit("")).alias("text"))
     return rows.mapInArrow(of_batches, f"`{id_col}` long, piece int, start long, length long, ids_crc32 long")
 
 
-def encoder_of_worker(definition: str) -> WordEncoder:
+@contextmanager
+def encoder_of_worker(definition: str) -> Iterator[WordEncoder]:
     """The encoder that this Python worker keeps from task to task, with the words it knows.
+    Once no task has used it for a while, it makes room for the worker's other work.
 
     Tasks bring this module along, so its own variables don't outlive them; a module that
     the worker has registered does.
     """
     kept = vars(sys.modules.setdefault("quarry_worker_state", ModuleType("quarry_worker_state")))
-    if kept.get("definition") != definition:
-        kept.update(definition=definition, encoder=WordEncoder(definition))
-    return kept["encoder"]
+    if "timer" in kept:
+        kept.pop("timer").cancel()
+    known, encoder = kept.pop("encoder", (None, None))
+    if known != definition:
+        encoder = WordEncoder(definition)
+    try:
+        yield encoder
+    finally:
+        kept["encoder"] = definition, encoder
+        kept["timer"] = timer = Timer(KEPT_SECONDS, kept.pop, ("encoder", None))
+        timer.daemon = True
+        timer.start()
 
 
 class WordEncoder:
@@ -102,13 +116,6 @@ class WordEncoder:
         return (b"".join(map(self.known.__getitem__, x)) for x in words)
 
 
-def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """The batch in runs of rows with about a megabyte of text, one row at least."""
-    sizes = np.cumsum(batch.column(1).to_pandas().str.len().to_numpy(np.int64)) // _TEXT_AT_ONCE
-    bounds = [0, *(np.flatnonzero(np.diff(sizes)) + 1).tolist(), batch.num_rows]
-    return (batch.slice(low, high - low) for low, high in zip(bounds, bounds[1:]) if high > low)
-
-
 def _pieces(keys: pa.Array, texts: Iterator[bytes], id_col: str, capacity: int, end_id: int) -> pa.RecordBatch:
     from zlib import crc32
 

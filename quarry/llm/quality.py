@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from quarry.llm.batches import slices
 from quarry.session import materialize, read_table
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -175,7 +176,7 @@ def score_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     model = CoTrained(sample["text"].tolist(), sample["metadata"].tolist(), sample["label"].to_numpy(float), sample["held"].to_numpy(bool), rounds)
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, 0):
             text, metadata = _encode(batch.column(0), batch.column(1))
             arrays = [pa.array(x) for x in model.scores(text, metadata)]
             yield pa.RecordBatch.from_arrays([batch.column(2), *arrays], names=["row", *SCORES])
@@ -205,7 +206,7 @@ def _sample(rows: DataFrame, known: DataFrame, max_labelled: int, max_pool: int)
     picked = picked.join(F.broadcast(chosen), "_id").select("_id", "label", "held", "_text", "_metadata")
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, 3):
             encoded = [pa.array(x, pa.list_(pa.int32())) for x in _encode(batch.column(3), batch.column(4))]
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], *encoded], names=["_id", "label", "held", "text", "metadata"])
 

@@ -1,12 +1,16 @@
 """Sequence packing: token ids against the tokenizer itself, and whole, gapless sequences."""
 
 import os
+import time
+import weakref
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from quarry.llm import packing
+from quarry.llm.batches import slices
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE)
 
@@ -27,6 +31,27 @@ def test_pieces_hold_the_tokenizers_ids(spark):
     check_sequences([(r.sequence_id, r.offset, r.length) for r in rows], 4096)
 
 
+def test_worker_lets_its_words_go(monkeypatch):
+    monkeypatch.setattr(packing, "KEPT_SECONDS", 0.2)
+    with open(TOKENIZER, encoding="utf-8") as file:
+        definition = file.read()
+    with packing.encoder_of_worker(definition) as encoder:
+        pass
+    with packing.encoder_of_worker(definition) as again:
+        assert again is encoder
+    gone = weakref.ref(encoder)
+    del encoder, again
+    time.sleep(1)
+    assert gone() is None
+
+
+def test_slices_hold_all_rows_and_little_text():
+    texts = ["a" * 300_000] * 20 + ["", "b" * 3_000_000, ""]
+    parts = [x.column(0).to_pylist() for x in slices(iter([pa.RecordBatch.from_pydict({"text": texts})]), 0)]
+    assert sum(parts, []) == texts
+    assert all(len(part) == 1 or sum(map(len, part[1:])) <= 1 << 20 for part in parts)
+
+
 def check_sequences(places, capacity):
     ends = {}
     for sequence, offset, length in sorted(places):
