@@ -12,11 +12,15 @@ The plan then says for the k-th piece of each length where it goes.
 from __future__ import annotations
 
 import os
+import re
+import struct
 import sys
 from collections.abc import Iterator
 from contextlib import contextmanager
+from string import ascii_letters, punctuation
 from threading import Timer
 from types import ModuleType
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pandas as pd
@@ -28,6 +32,9 @@ from pyspark.sql import functions as F
 from quarry.llm.batches import slices
 from quarry.session import materialize, read_table
 
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 CAPACITY = 4096
@@ -41,7 +48,7 @@ KEPT_SECONDS = 5
 NUMBERED_TOGETHER = 1_000_000
 PRICING_ROUNDS = 24
 #: New words whose encodings, which take far more room than their ids, are held at once.
-_WORDS_AT_ONCE = 10_000
+_WORDS_AT_ONCE = 1_000
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text",
@@ -91,13 +98,20 @@ def encoder_of_worker(definition: str) -> Iterator[WordEncoder]:
 
 
 class WordEncoder:
-    """Token ids of texts, as bytes of little-endian 32-bit numbers."""
+    """Token ids of texts, as bytes of little-endian 32-bit numbers.
+
+    Most words are ASCII letters with marks such as commas after them.  Where the tokenizer
+    only lower-cases the letters and cuts the marks off, its model gets the letters at once,
+    which takes a fraction of the time of a whole encoding.
+    """
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
+        self.model = self.tokenizer.model
+        self.cuts_plainly = cuts_plainly(self.tokenizer)
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
@@ -109,12 +123,47 @@ class WordEncoder:
         unseen = distinct.difference(self.known)
         self.known.update((word, self.older[word]) for word in unseen if word in self.older)
         new = [word for word in unseen if word not in self.known]
+        if self.cuts_plainly:
+            new = [word for word in new if not self.learn_letters(word)]
         for at in range(0, len(new), _WORDS_AT_ONCE):
-            some = new[at:at + _WORDS_AT_ONCE]
-            for word, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self.known[word] = np.array(found.ids, "<u4").tobytes()
+            self.learn(new[at:at + _WORDS_AT_ONCE])
         return (b"".join(map(self.known.__getitem__, x)) for x in words)
 
+    def learn(self, words: list[str]) -> None:
+        for word, found in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False)):
+            self.known[word] = _as_bytes(found.ids)
+
+    def learn_letters(self, word: str) -> bool:
+        """Whether the word is letters with or without marks after them, and so known now."""
+        letters = word.rstrip(punctuation)
+        if not (letters.isascii() and letters.isalpha()):
+            return False
+        ids = _as_bytes([token.id for token in self.model.tokenize(letters.lower())])
+        if marks := word[len(letters):]:
+            if marks not in self.known:
+                self.learn([marks])
+            ids += self.known[marks]
+        self.known[word] = ids
+        return True
+
+
+def cuts_plainly(tokenizer: Tokenizer) -> bool:
+    """Whether the tokenizer lower-cases ASCII letters, keeps them together, cuts marks after
+    them off, and has no added token that could be part of such a word."""
+    normalizer, cutter = tokenizer.normalizer, tokenizer.pre_tokenizer
+    if normalizer is None or cutter is None:
+        return False
+
+    def pieces(text: str) -> list[str]:
+        return [piece for piece, _ in cutter.pre_tokenize_str(normalizer.normalize_str(text))]
+
+    return (all(pieces(ascii_letters + marks) == [ascii_letters.lower(), *pieces(marks)] for marks in ["", *punctuation, punctuation])
+            and all(re.search("[^A-Za-z][A-Za-z]", token.content) for token in tokenizer.get_added_tokens_decoder().values()))
+
+
+def _as_bytes(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
 
 def _pieces(keys: pa.Array, texts: Iterator[bytes], id_col: str, capacity: int, end_id: int) -> pa.RecordBatch:
     from zlib import crc32

@@ -31,6 +31,19 @@ def test_pieces_hold_the_tokenizers_ids(spark):
     check_sequences([(r.sequence_id, r.offset, r.length) for r in rows], 4096)
 
 
+def test_plain_words_skip_the_whole_encoding():
+    from tokenizers import Tokenizer
+
+    with open(TOKENIZER, encoding="utf-8") as file:
+        encoder = packing.WordEncoder(file.read())
+    asked, learn = [], encoder.learn
+    encoder.learn = lambda words: learn(asked.extend(words) or words)
+    text = "The cat, THE CAT... isn't (here)! It's' <|ENDOFTEXT|> x<|endoftext|>. a1. İ. é, don't's?! _a_ %. ok% Σ."
+    want = Tokenizer.from_file(TOKENIZER).encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(next(encoder([text])), "<u4").tolist() == want
+    assert not {"The", "cat,", "THE", "CAT...", "ok%"} & set(asked)
+
+
 def test_worker_lets_its_words_go(monkeypatch):
     monkeypatch.setattr(packing, "KEPT_SECONDS", 0.2)
     with open(TOKENIZER, encoding="utf-8") as file:
