@@ -15,9 +15,9 @@ import os
 import re
 import struct
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
-from string import ascii_letters, punctuation
+from string import punctuation
 from threading import Timer
 from types import ModuleType
 from typing import TYPE_CHECKING
@@ -25,6 +25,7 @@ from typing import TYPE_CHECKING
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -49,6 +50,9 @@ NUMBERED_TOGETHER = 1_000_000
 PRICING_ROUNDS = 24
 #: New words whose encodings, which take far more room than their ids, are held at once.
 _WORDS_AT_ONCE = 1_000
+#: Latin letters but for the dotted capital I, which becomes two characters in lower case.
+_LETTERS = "".join(x for x in map(chr, range(0x250)) if x.isalpha() and x not in "ªºİ")
+_ONLY_LETTERS = re.compile(f"[{_LETTERS}]+")
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text",
@@ -100,56 +104,84 @@ def encoder_of_worker(definition: str) -> Iterator[WordEncoder]:
 class WordEncoder:
     """Token ids of texts, as bytes of little-endian 32-bit numbers.
 
-    Most words are ASCII letters with marks such as commas after them.  Where the tokenizer
-    only lower-cases the letters and cuts the marks off, its model gets the letters at once,
-    which takes a fraction of the time of a whole encoding.
+    Arrow splits the texts, finds their distinct words and puts the words' ids together.
+    Most words are Latin letters with marks such as commas after them, and most new ones
+    differ from a known word in capitals or marks only.  Where the tokenizer lower-cases the
+    letters and cuts the marks off, letters and marks are encoded once each, and many
+    letters in one text, which takes a fraction of the time of an encoding for each word.
     """
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.model = self.tokenizer.model
-        self.cuts_plainly = cuts_plainly(self.tokenizer)
+        #: The same model for letters in lower case, which need no other preparation.
+        self.of_letters = Tokenizer(self.tokenizer.model)
+        self.of_letters.pre_tokenizer = pre_tokenizers.Sequence([
+            pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        self.cuts_plainly = cuts_plainly(self.tokenizer, self.of_letters)
+        self.ends_word = _ends_word(self.tokenizer) if self.cuts_plainly else None
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
     def __call__(self, texts: list[str]) -> Iterator[bytes]:
-        words = [text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for text in texts]
-        distinct = set().union(*words)
+        spaced = [text.replace("\n", " ").replace("\t", " ").replace("\r", " ") for text in texts]
+        words = pc.split_pattern(pa.array(spaced, pa.large_string()), " ")
+        numbered = words.values.dictionary_encode()
+        distinct = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.known) > REMEMBERED_WORDS:
             self.older, self.known = self.known, {}
-        unseen = distinct.difference(self.known)
-        self.known.update((word, self.older[word]) for word in unseen if word in self.older)
-        new = [word for word in unseen if word not in self.known]
+        new = self.unknown(distinct)
         if self.cuts_plainly:
-            new = [word for word in new if not self.learn_letters(word)]
+            new = self.learn_plain(new)
         for at in range(0, len(new), _WORDS_AT_ONCE):
             self.learn(new[at:at + _WORDS_AT_ONCE])
-        return (b"".join(map(self.known.__getitem__, x)) for x in words)
+        ids = pa.array([self.known[word] for word in distinct], pa.large_binary()).take(numbered.indices)
+        return iter(pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), pa.scalar(b"", ids.type)).to_pylist())
+
+    def unknown(self, words: Iterable[str]) -> list[str]:
+        known, older, new = self.known, self.older, []
+        for word in words:
+            if word not in known:
+                if word in older:
+                    known[word] = older[word]
+                else:
+                    new.append(word)
+        return new
 
     def learn(self, words: list[str]) -> None:
         for word, found in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False)):
             self.known[word] = _as_bytes(found.ids)
 
-    def learn_letters(self, word: str) -> bool:
-        """Whether the word is letters with or without marks after them, and so known now."""
-        letters = word.rstrip(punctuation)
-        if not (letters.isascii() and letters.isalpha()):
-            return False
-        ids = _as_bytes([token.id for token in self.model.tokenize(letters.lower())])
-        if marks := word[len(letters):]:
-            if marks not in self.known:
-                self.learn([marks])
-            ids += self.known[marks]
-        self.known[word] = ids
-        return True
-
-
-def cuts_plainly(tokenizer: Tokenizer) -> bool:
-    """Whether the tokenizer lower-cases ASCII letters, keeps them together, cuts marks after
-    them off, and has no added token that could be part of such a word."""
+    def learn_plain(self, words: list[str]) -> list[str]:
+        """Learn the words that are letters with or without marks after them; return the others."""
+        plain = {word: letters.lower() for word in words if _ONLY_LETTERS.fullmatch(letters := word.rstrip(punctuation))}
+        new = self.unknown(set(plain.values()))
+        for at in range(0, len(new), _WORDS_AT_ONCE):
+            self.learn_letters(new[at:at + _WORDS_AT_ONCE])
+        self.learn(self.unknown({word[len(letters):] for word, letters in plain.items()}))
+        known = self.known
+        for word, letters in plain.items():
+            if word != letters:
+                known[word] = known[letters] + known[word[len(letters):]]
+        return [word for word in words if word not in plain]
+
+    def learn_letters(self, words: list[str]) -> None:
+        """Encode all words as one text, or each alone if the tokens don't show where each ends."""
+        found = np.array(self.of_letters.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, "<u4")
+        ends = np.flatnonzero(self.ends_word[found]) + 1
+        if len(ends) != len(words):
+            return self.learn(words)
+        ids, start = found.tobytes(), 0
+        for word, end in zip(words, (4 * ends).tolist()):
+            self.known[word] = ids[start:end]
+            start = end
+
+
+def cuts_plainly(tokenizer: Tokenizer, of_letters: Tokenizer) -> bool:
+    """Whether the tokenizer lower-cases Latin letters, keeps them together as ``of_letters``
+    does, cuts marks after them off, and has no added token that could be part of such words."""
     normalizer, cutter = tokenizer.normalizer, tokenizer.pre_tokenizer
     if normalizer is None or cutter is None:
         return False
@@ -157,8 +189,18 @@ def cuts_plainly(tokenizer: Tokenizer) -> bool:
     def pieces(text: str) -> list[str]:
         return [piece for piece, _ in cutter.pre_tokenize_str(normalizer.normalize_str(text))]
 
-    return (all(pieces(ascii_letters + marks) == [ascii_letters.lower(), *pieces(marks)] for marks in ["", *punctuation, punctuation])
-            and all(re.search("[^A-Za-z][A-Za-z]", token.content) for token in tokenizer.get_added_tokens_decoder().values()))
+    whole = [piece for piece, _ in of_letters.pre_tokenizer.pre_tokenize_str(_LETTERS.lower())]
+    return (all(pieces(_LETTERS + marks) == [*whole, *pieces(marks)] for marks in ["", *punctuation, punctuation])
+            and all(re.search(f"[^{_LETTERS}][{_LETTERS}]", token.content) for token in tokenizer.get_added_tokens_decoder().values()))
+
+
+def _ends_word(tokenizer: Tokenizer) -> np.ndarray:
+    """For every token id, whether the model uses it at the end of words only."""
+    suffix, vocabulary = getattr(tokenizer.model, "end_of_word_suffix", None), tokenizer.get_vocab()
+    ends = np.zeros(1 + max(vocabulary.values()), bool)
+    if suffix:
+        ends[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+    return ends
 
 
 def _as_bytes(ids: list[int]) -> bytes:

@@ -44,6 +44,20 @@ def test_plain_words_skip_the_whole_encoding():
     assert not {"The", "cat,", "THE", "CAT...", "ok%"} & set(asked)
 
 
+def test_accented_words_skip_the_whole_encoding_and_forms_of_a_word_share_one():
+    from tokenizers import Tokenizer
+
+    with open(TOKENIZER, encoding="utf-8") as file:
+        encoder = packing.WordEncoder(file.read())
+    asked, learn = [], encoder.learn
+    encoder.learn = lambda words: learn(asked.extend(words) or words)
+    texts = ["École, ÉCOLE école... Straße!", "", "señor (señor) Ŝipo; ŉ ǅ école?", "école e\u0301cole Ÿ ÿ, İİ ªº"]
+    tokenizer = Tokenizer.from_file(TOKENIZER)
+    want = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder(texts)] == want
+    assert set(asked) == {"", ",", "...", "!", ";", "?", "(señor)", "e\u0301cole", "İİ", "ªº"}
+
+
 def test_worker_lets_its_words_go(monkeypatch):
     monkeypatch.setattr(packing, "KEPT_SECONDS", 0.2)
     with open(TOKENIZER, encoding="utf-8") as file:
