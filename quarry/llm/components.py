@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from quarry.session import materialize
 
+#: Links to a file; more files than that take are slow to write and read.
+LINKS_PER_FILE = 50_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of ``links`` (long columns a, b), where
@@ -29,7 +32,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         larger = _tidy(both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")))
         parent = larger.groupBy("u").agg(F.min("v").alias("m"))
         smaller = larger.join(parent, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        edges, after = _store(_tidy(smaller.union(parent)))
+        edges, after = _store(_tidy(smaller.union(parent)).coalesce(4 + state[0] // LINKS_PER_FILE))
         if after == state:
             break
         state = after

@@ -30,7 +30,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.batches import slices
+from quarry.llm.batches import give_back_memory, slices
 from quarry.session import materialize, read_table
 
 if TYPE_CHECKING:
@@ -96,11 +96,16 @@ def encoder_of_worker(definition: str) -> Iterator[WordEncoder]:
         yield encoder
     finally:
         kept["encoder"] = definition, encoder
-        kept["timer"] = timer = Timer(KEPT_SECONDS, kept.pop, ("encoder", None))
+        kept["timer"] = timer = Timer(KEPT_SECONDS, _forget, (kept,))
         timer.daemon = True
         timer.start()
 
 
+def _forget(kept: dict) -> None:
+    kept.pop("encoder", None)
+    give_back_memory()
+
+
 class WordEncoder:
     """Token ids of texts, as bytes of little-endian 32-bit numbers.
 

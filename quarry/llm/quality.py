@@ -175,14 +175,22 @@ def score_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
         return docs.select(*[F.col(f"`{c}`") for c in carry], *[F.lit(float(known[0]) if len(known) else None).cast("double").alias(c) for c in SCORES])
     model = CoTrained(sample["text"].tolist(), sample["metadata"].tolist(), sample["label"].to_numpy(float), sample["held"].to_numpy(bool), rounds)
 
+    # A carried text is read where it is, so that it travels once.
+    place = carry.index(text_col) if text_col in carry and dict(docs.dtypes)[text_col] == "string" else None
+
+    def with_text(batch: pa.RecordBatch) -> pa.RecordBatch:
+        text = batch.column(2) if place is None else batch.column(1).field(place).fill_null("")
+        return pa.RecordBatch.from_arrays([text, *batch.columns[:2]], names=["text", "metadata", "row"])
+
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 0):
+        for batch in slices(map(with_text, batches), 0):
             text, metadata = _encode(batch.column(0), batch.column(1))
             arrays = [pa.array(x) for x in model.scores(text, metadata)]
             yield pa.RecordBatch.from_arrays([batch.column(2), *arrays], names=["row", *SCORES])
 
     # Carried columns travel in one struct, so that their names can't clash with others.
-    rows = docs.select(*inputs[1:], F.struct(*[F.col(f"`{c}`") for c in carry]).alias("row") if carry else F.lit(0).alias("row"))
+    row = F.struct(*[F.col(f"`{c}`") for c in carry]) if carry else F.lit(0)
+    rows = docs.select(inputs[2].alias("metadata"), row.alias("row"), *([inputs[1]] if place is None else []))
     scored = rows.mapInArrow(of_batches, StructType([rows.schema["row"], *[StructField(c, DoubleType()) for c in SCORES]]))
     return scored.select(*[F.col(f"row.`{c}`").alias(c) for c in carry], *SCORES)
 

@@ -80,3 +80,16 @@ def test_components_of_a_chain_and_a_star(spark):
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     want = {i: 1 for i in range(1, 61)} | {x: 200 for x in [*range(200, 400), 1000]} | {500: 500, 501: 500}
     assert got == want
+
+
+def test_few_links_take_few_files(spark):
+    kept = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")}
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", 40)
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        found = connected_components(spark.range(1, 400).selectExpr("id as a", "id % 7 as b"))
+        assert found.count() == 400
+        assert len(found.inputFiles()) <= 5
+    finally:
+        for key, value in kept.items():
+            spark.conf.set(key, value)
