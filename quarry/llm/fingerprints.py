op13_document_fingerprints: cut texts into pieces with less CPU

Symptom: Python workers used 365 CPU seconds per GB of documents, and a second run over 0.51 GB was stopped at 3151 MB of an executor's memory.
Evidence: In a profile of 21 MB of texts, two thirds of the time went into finding cuts: one pass of small array searches for each piece of the longest text, mostly for one or two texts at a time.
Fix: Look up where a piece would end for every byte at once, then hop from piece to piece; hash texts together and correct only their first 31 bytes; compare fingerprints in parts, not a whole batch at once. Fingerprints and shares are unchanged.
Effect: at 0.6 GB of input CPU 653 -> 450 s, shuffle 0.68 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 41 -> 25 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 3859 -> 2436 s, shuffle 6.83 -> 6.83 GB, spill 0.00 -> 0.00 GB, read 12.14 -> 12.14 GB, longest task 46 -> 32 s, peak JVM execution memory of a task 138 -> 138 MB; with hot keys, at 0.6 GB of input CPU 300 -> 276 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -10,7 +10,9 @@ pieces, weighted by size, that another one has.
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 from hashlib import md5
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -31,34 +33,51 @@ AT_ONCE = 1 << 19
 DIGITS = 10
 
 GEAR = np.array([int.from_bytes(md5(bytes([byte])).digest()[:4]) for byte in range(256)], np.uint32)
-#: Odd powers of the golden ratio's fraction: a piece's digest weighs its bytes by place.
-WEIGHTS = np.cumprod(np.full(MOST, 0x9E3779B97F4A7C15, np.uint64))
+#: The golden ratio's fraction, an odd number: a piece's digest weighs its bytes by its powers.
+GOLDEN = 0x9E3779B97F4A7C15
+#: Its inverse in 64 bits, which turns a power into the one before.
+INVERSE = np.uint64(pow(GOLDEN, -1, 1 << 64))
 
 
-def gear_hashes(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+def gear_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The hash of the last 32 bytes at each byte, none from before its text's start.
-    ``places`` are the bytes' places in their text."""
+    ``starts`` and ``ends`` are those of the texts, none of them empty."""
     hashes = GEAR[data]
     for step in (1, 2, 4, 8, 16):
-        hashes[step:] += np.where(places[step:] >= step, hashes[:-step] << np.uint32(step), np.uint32(0))
+        hashes[step:] += hashes[:-step] << np.uint32(step)
+    # Take back what the first bytes of a text got from the text before.
+    starts, ends = starts[1:], ends[1:]
+    before = hashes[starts - 1]
+    for place in range(31):
+        inside = starts + place < ends
+        hashes[starts[inside] + place] -= before[inside] << np.uint32(place + 1)
     return hashes
 
 
+def _next(hits: np.ndarray, far: int) -> np.ndarray:
+    """For each byte, the first cut that is not before it: behind a hit or ``far`` away."""
+    places = np.append(hits + 1, far).astype(np.int32)
+    return np.repeat(places, np.diff(places, prepend=np.int32(-1)))
+
+
 def cuts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Where pieces begin, in order; ``starts`` and ``ends`` are those of the texts."""
-    places = np.arange(len(data)) - np.repeat(starts, ends - starts)
-    hashes = gear_hashes(data, places)
-    far = len(data) + MOST
-    rare, common = (np.append(np.flatnonzero(hashes >> np.uint32(32 - bits) == 0) + 1, far) for bits in (RARE, COMMON))
-    at, end = starts[ends > starts], ends[ends > starts]
-    found = []
-    while len(at):  # one piece of every text that goes on
-        found.append(at)
-        early = rare[np.searchsorted(rare, at + LEAST)]
-        late = common[np.searchsorted(common, at + USUAL)]
-        at = np.where(early < at + USUAL, early, np.minimum(late, at + MOST))
-        at, end = at[at < end], end[at < end]
-    return np.sort(np.concatenate([*found, np.zeros(0, np.int64)]))
+    starts, ends = starts[ends > starts], ends[ends > starts]
+    hashes = gear_hashes(data, starts, ends)
+    common = np.flatnonzero(hashes < 1 << 32 - COMMON)
+    rare = common[hashes[common] < 1 << 32 - RARE]
+    del hashes
+    # The end of a piece depends on its beginning only, so it is found for all bytes at once.
+    size, far = len(data), len(data) + MOST
+    upto = np.minimum(_next(common, far)[USUAL:size + USUAL], np.arange(MOST, far, dtype=np.int32))
+    early = _next(rare, far)[LEAST:size + LEAST]
+    np.copyto(upto, early, where=early < np.arange(USUAL, size + USUAL, dtype=np.int32))
+    upto, found = memoryview(upto), []
+    for at, end in zip(starts.tolist(), ends.tolist()):
+        while at < end:
+            found.append(at)
+            at = upto[at]
+    return np.array(found, np.int64)
 
 
 def pieces(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -70,12 +89,14 @@ def pieces(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data = np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0]:offsets[-1]]
     starts, ends = offsets[:-1] - offsets[0], offsets[1:] - offsets[0]
     begins = cuts(data, starts, ends)
-    sizes = np.diff(np.append(begins, len(data)))
-    weights = WEIGHTS[np.arange(len(data)) - np.repeat(begins, sizes)]
-    digests = np.add.reduceat((GEAR[data].astype(np.uint64) + np.uint64(1)) * weights, begins)
-    digests = (digests ^ digests >> np.uint64(29)) * WEIGHTS[0] >> np.uint64(32)
+    sizes = np.diff(begins, append=len(data)).astype(np.uint64)
+    # Each byte is weighed by its place in ``data``; a piece's sum is then brought back to its own places.
+    weighed = np.cumprod(np.full(len(data), GOLDEN, np.uint64))
+    weighed *= GEAR[data] + np.uint64(1)
+    digests = np.add.reduceat(weighed, begins) * INVERSE ** begins.astype(np.uint64)
+    digests = (digests ^ digests >> np.uint64(29)) * np.uint64(GOLDEN) >> np.uint64(32)
     owners = np.searchsorted(ends, begins, "right")
-    return _distinct(owners, digests << np.uint64(8) | sizes.astype(np.uint64))
+    return _distinct(owners, digests << np.uint64(8) | sizes)
 
 
 def _distinct(owners: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -85,18 +106,21 @@ def _distinct(owners: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.nd
     return owners[new], values[new]
 
 
+def _parts(*columns: pa.Array) -> Iterator[list[pa.Array]]:
+    """The columns' rows in parts of ``AT_ONCE`` bytes, unless one row is longer."""
+    sizes = sum(pc.fill_null(pc.binary_length(c), 0).to_numpy(zero_copy_only=False).astype(np.int64) for c in columns)
+    firsts = np.flatnonzero(np.diff(np.cumsum(sizes + 1) // AT_ONCE)) + 1
+    for first, last in pairwise([0, *firsts.tolist(), len(sizes)]):
+        yield [c.slice(first, last - first) for c in columns]
+
+
 def _fingerprints(texts: pa.Array) -> pa.Array:
-    sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
-    edges = np.searchsorted(sizes, np.arange(AT_ONCE, (sizes[-1] if len(sizes) else 0) + AT_ONCE, AT_ONCE), "right")
-    found, first = [], 0
-    for last in [*np.unique(edges[edges > 0]), len(texts)]:
-        if last > first:
-            part = texts.slice(first, last - first)
-            owners, values = pieces(part)
-            digits = values.astype(">u8").view(np.uint8).reshape(-1, 8)[:, 3:].tobytes().hex()
-            at = DIGITS * np.searchsorted(owners, np.arange(len(part) + 1))
-            found += [digits[a:b] for a, b in zip(at[:-1], at[1:])]
-            first = last
+    found = []
+    for part, in _parts(texts):
+        owners, values = pieces(part)
+        digits = values.astype(">u8").view(np.uint8).reshape(-1, 8)[:, 3:].tobytes().hex()
+        at = DIGITS * np.searchsorted(owners, np.arange(len(part) + 1))
+        found += [digits[a:b] for a, b in pairwise(at.tolist())]
     return pa.array(found, pa.string())
 
 
@@ -108,7 +132,7 @@ def _parsed(prints: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return owners, padded.view(">u8").ravel().astype(np.uint64)
 
 
-def _containment(prints: pa.Array, others: pa.Array) -> pa.Array:
+def _shares(prints: pa.Array, others: pa.Array) -> np.ndarray:
     (own, mine), (other, theirs) = _parsed(prints), _parsed(others)
     owners, values = np.append(own, other), np.append(mine, theirs)
     order = np.lexsort((values, owners))
@@ -116,7 +140,11 @@ def _containment(prints: pa.Array, others: pa.Array) -> pa.Array:
     both = np.flatnonzero((owners[1:] == owners[:-1]) & (values[1:] == values[:-1]))
     shared, total = (np.bincount(o, (v & np.uint64(255)).astype(float), len(prints)) for o, v in ((owners[both], values[both]), (own, mine)))
     neither = (total == 0) & (np.bincount(other, minlength=len(prints)) == 0)
-    return pa.array(np.where(neither, 1.0, shared / np.maximum(total, 1)))
+    return np.where(neither, 1.0, shared / np.maximum(total, 1))
+
+
+def _containment(prints: pa.Array, others: pa.Array) -> pa.Array:
+    return pa.array(np.concatenate([_shares(*part) for part in _parts(prints, others)]))
 
 
 def fingerprint(text: Column) -> Column:

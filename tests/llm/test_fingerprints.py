@@ -1,6 +1,7 @@
 """Content-defined pieces against a byte-by-byte version, and what edits do to them."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +45,28 @@ def test_pieces_follow_the_rule():
     assert np.bincount(owners, minlength=len(TEXTS)).tolist() == [len(set(piece_by_piece(x))) for x in TEXTS]
 
 
+def test_neighbouring_short_texts_are_cut_on_their_own():
+    texts = [None, ""] + [prose(RNG.randrange(12)) for _ in range(400)] + [" " * 300, None]
+    known = [x or "" for x in texts]
+    owners, _ = prints.pieces(pa.array(texts))
+    assert np.bincount(owners, minlength=len(texts)).tolist() == [len(set(piece_by_piece(x))) for x in known]
+    assert prints._fingerprints(pa.array(texts)).to_pylist() == [prints._fingerprints(pa.array([x]))[0].as_py() for x in known]
+
+
+def test_a_known_fingerprint_stays_the_same():
+    text = "Fingerprints are stored, so a text's own must not change between versions of this module."
+    assert prints._fingerprints(pa.array(["before", text]))[1].as_py() == "a761a8a120ae88b7e51dea3494141c"
+
+
+def test_containment_takes_little_memory_at_once():
+    some = prints._fingerprints(pa.array([prose(300) for _ in range(50)] * 40))
+    tracemalloc.start()
+    shares = prints._containment(some, some)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert shares.to_pylist() == [1.0] * 2000 and peak < 8 * prints.AT_ONCE
+
+
 def test_batches_make_no_difference(monkeypatch):
     whole = prints._fingerprints(pa.array([*TEXTS, None])).to_pylist()
     monkeypatch.setattr(prints, "AT_ONCE", 300)
