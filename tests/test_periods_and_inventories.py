@@ -39,6 +39,17 @@ def test_peaks_over_midnight_and_touching_trips(spark):
                    (date(2025, 1, 1), None, 2, day("2025-01-01 05:00"))}
 
 
+def test_trips_that_differ_in_any_column_are_not_repeated(spark):
+    def trip(**texts):
+        base = dict.fromkeys(trips.TRIP_COLUMNS) | {"VendorID": "1", trips.PICKUP: day("2025-01-01 08:00"), trips.DROPOFF: day("2025-01-01 09:00")} | texts
+        return tuple(base[c] for c in trips.TRIP_COLUMNS)
+
+    different = [trip(), trip(VendorID="01"), trip(extra=""), trip(mta_tax=""), trip(extra="1"), trip(mta_tax="1"), trip(extra="1", mta_tax="2"),
+                 trip(extra="1,", mta_tax="2"), trip(extra="1", mta_tax=",2"), trip(extra="12"), trip(extra="12 "), trip(extra="-1")]
+    got = trips.peak_under_way(spark.createDataFrame(different * 2, trips.TRIP_SCHEMA)).collect()
+    assert [tuple(r) for r in got] == [(date(2025, 1, 1), 1, len(different), day("2025-01-01 08:00"))]
+
+
 def test_history_merges_equal_neighbours(spark):
     def stamp(month):
         return f"2025-{month:02d}-01T00:00:00.000+0000"

@@ -42,6 +42,12 @@ def test_runs_windows_are_keyed(spark, sf_small):
             raise AssertionError("window without the device key: " + line)
 
 
+def test_peak_trips_shuffle_trips_and_events_once(spark, sf_tiny):
+    shuffles = [line for line in plan(trips.peak_trips_under_way(spark, sf_tiny)).splitlines() if "Exchange hashpartitioning" in line]
+    # Distinct trips, their starts and ends by hour, and one row for each hour.
+    assert len(shuffles) == 3 and not any("fare_amount" in line for line in shuffles)
+
+
 def test_json_jobs_have_no_python(spark, sf_small):
     for df in (bucket.load_country_values(spark, sf_small), crm.parse_api_pages(spark, sf_small)):
         assert "Python" not in plan(df)
