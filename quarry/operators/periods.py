@@ -1,15 +1,13 @@
 """Time between consecutive rows of a key, without a whole key on one task.
 
 A key may hold a third of all rows, so rows are put in order within (key, day) only.
-The last row of a day is followed by the first one of the key's next day that has any;
-those edges, one row for each key and day, are linked on their own.
+The last row of a day is followed by the first one of the key's next day that has any.
+These times, one for each key and day, are linked on their own and then put at the end of
+the day before, so the rows themselves are shuffled once and not joined.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,16 +17,13 @@ from quarry.functions.text import quote
 def with_next_time(df: DataFrame, keys, time: str, ties=(), name: str = "until") -> DataFrame:
     """Add ``name``: the ``time`` of the key's next row in order of ``time``, then
     ``ties``; NULL for its last row.  Rows without a time are dropped."""
-    keys = list(keys)
-    dated = df.where(F.col(quote(time)).isNotNull()).withColumn("_day", F.to_date(quote(time)))
-    in_day = Window.partitionBy(*map(quote, keys), "_day").orderBy(quote(time), *map(quote, ties))
-    ordered = dated.withColumn("_near", F.lead(quote(time)).over(in_day))
-    names = {k: f"_key_{i}" for i, k in enumerate([*keys, "_day"])}
-    edges = dated.groupBy(*[F.col(quote(k)).alias(n) for k, n in names.items()]).agg(F.min(quote(time)).alias("_first"))
-    by_day = Window.partitionBy(*[names[k] for k in keys]).orderBy(names["_day"])
-    edges = edges.withColumn("_far", F.lead("_first").over(by_day)).drop("_first")
-    same = reduce(and_, [F.col(quote(k)).eqNullSafe(F.col(n)) for k, n in names.items()])
-    return ordered.join(edges, same).withColumn(name, F.coalesce("_near", "_far")).drop("_near", "_far", "_day", *names.values())
+    keys, at = [quote(k) for k in keys], quote(time)
+    dated = df.where(F.col(at).isNotNull()).withColumn("_day", F.to_date(at))
+    firsts = dated.groupBy(*keys, "_day").agg(F.min(at).alias(time))
+    ends = firsts.withColumn(time, F.lead(at).over(Window.partitionBy(*keys).orderBy("_day"))).where(F.col(at).isNotNull())
+    in_day = Window.partitionBy(*keys, "_day").orderBy(at, *map(quote, ties))
+    linked = dated.unionByName(ends, allowMissingColumns=True).withColumn(name, F.lead(at).over(in_day))
+    return linked.where(F.to_date(at) == F.col("_day")).drop("_day")
 
 
 def seconds_by_month(df: DataFrame, keys, start: str, end: str, month: str = "month", seconds: str = "seconds") -> DataFrame:

@@ -2,12 +2,13 @@
 written out by hand."""
 
 import json
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
 
+from quarry.operators.periods import with_next_time
 from quarry.plans import activity, bucket, devices, fetching, history, people, sheets, trips
 from quarry.plans.crm import ARCHIVE_COLUMNS
 
@@ -39,6 +40,21 @@ def test_peaks_over_midnight_and_touching_trips(spark):
                    (date(2025, 1, 1), None, 2, day("2025-01-01 05:00"))}
 
 
+def test_next_time_over_days_without_rows(spark):
+    rows = [("a", None, "2025-01-01 00:00:00", "first"), ("a", None, "2025-01-01 23:59:59.999999", "late"), ("a", None, "2025-01-02 00:00:00", "midnight"),
+            ("a", None, "2025-03-05 07:00:00", "same time"), ("a", None, "2025-03-05 07:00:00", "same time"), ("a", "b", "2025-01-01 12:00:00", "only one"),
+            (None, None, "2025-01-01 10:00:00", None), (None, None, "2025-01-09 10:00:00", None), ("a", None, None, "no time")]
+    df = spark.createDataFrame([(k, o, t and day(t), x) for k, o, t, x in rows], "`key.1` string, other string, `at.1` timestamp_ntz, note string")
+    found = with_next_time(df, ["key.1", "other"], "at.1", ["note"])
+    assert found.columns == ["key.1", "other", "at.1", "note", "until"]
+    got = Counter((k, o, str(t), x, until and str(until)) for k, o, t, x, until in found.collect())
+    assert got == Counter([("a", None, "2025-01-01 00:00:00", "first", "2025-01-01 23:59:59.999999"), ("a", None, "2025-01-01 23:59:59.999999", "late", "2025-01-02 00:00:00"),
+                           ("a", None, "2025-01-02 00:00:00", "midnight", "2025-03-05 07:00:00"), ("a", None, "2025-03-05 07:00:00", "same time", "2025-03-05 07:00:00"),
+                           ("a", None, "2025-03-05 07:00:00", "same time", None), ("a", "b", "2025-01-01 12:00:00", "only one", None),
+                           (None, None, "2025-01-01 10:00:00", None, "2025-01-09 10:00:00"), (None, None, "2025-01-09 10:00:00", None, None)])
+    assert with_next_time(df.where("note = 'no time'"), ["key.1"], "at.1").collect() == []
+
+
 def test_trips_that_differ_in_any_column_are_not_repeated(spark):
     def trip(**texts):
         base = dict.fromkeys(trips.TRIP_COLUMNS) | {"VendorID": "1", trips.PICKUP: day("2025-01-01 08:00"), trips.DROPOFF: day("2025-01-01 09:00")} | texts

@@ -48,6 +48,12 @@ def test_peak_trips_shuffle_trips_and_events_once(spark, sf_tiny):
     assert len(shuffles) == 3 and not any("fare_amount" in line for line in shuffles)
 
 
+def test_readings_are_shuffled_once_and_not_joined(spark, sf_tiny):
+    p = plan(devices.device_monthly_state_time(spark, sf_tiny))
+    # First times by day, those by device, the readings with them, and the sums.
+    assert p.count("Exchange hashpartitioning") == 4 and "Join" not in p
+
+
 def test_json_jobs_have_no_python(spark, sf_small):
     for df in (bucket.load_country_values(spark, sf_small), crm.parse_api_pages(spark, sf_small)):
         assert "Python" not in plan(df)
